@@ -213,6 +213,70 @@ FROM dispatch_trips WHERE status = 'cancelled'"""
 LOAD_TRIP_STAGING_SQL = f"""{WITH_TRIPS}
 SELECT * FROM trips WHERE CAST(timezone('UTC', landed_at) AS DATE) = DATE '2024-03-15'"""
 
+_TRIMMED = "trim(body, ' ' || chr(9) || chr(10) || chr(13))"
+# The trimmed line when it is valid JSON, else null, so JSON functions never see bad text.
+_LINE = f"CASE WHEN json_valid({_TRIMMED}) THEN {_TRIMMED} END"
+
+
+def _json_field(path: str, kind: str) -> str:
+    """A partner field typed only when its JSON kind fits the declared type."""
+    jt = f"json_type(t, '{path}')"
+    if kind == "string":
+        return f"CASE WHEN {jt} = 'VARCHAR' THEN json_extract_string(t, '{path}') END"
+    if kind == "timestamp":
+        return (f"CASE WHEN {jt} = 'VARCHAR' THEN timezone('UTC', coalesce("
+                f"try_strptime(json_extract_string(t, '{path}'), '%Y-%m-%dT%H:%M:%S'), "
+                f"try_strptime(json_extract_string(t, '{path}'), '%Y-%m-%d %H:%M:%S'))) END")
+    if kind == "double":
+        return f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(t, '{path}') AS DOUBLE) END"
+    if kind == "int":
+        return f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '{path}') AS INTEGER) END"
+    return f"CASE WHEN {jt} = 'BOOLEAN' THEN CAST(json_extract(t, '{path}') AS BOOLEAN) END"
+
+
+_RIDE_FIELDS = [("ride_id", "$.ride_id", "string"), ("vendor", "$.vendor", "string"),
+                ("start_time", "$.start_time", "timestamp"), ("end_time", "$.end_time", "timestamp"),
+                ("miles", "$.miles", "double"), ("fare", "$.fare", "double"),
+                ("payment_type", "$.payment.type", "string"), ("tip", "$.payment.tip", "double"),
+                ("total", "$.payment.total", "double"), ("pickup_area", "$.pickup_area", "int"),
+                ("dropoff_area", "$.dropoff_area", "int"), ("shared", "$.shared", "boolean"),
+                ("driver_rating", "$.driver_rating", "double"), ("notes", "$.notes", "string")]
+
+_WELL_FORMED = "coalesce(json_type(t) = 'OBJECT', false)"
+
+PARTNER_RIDES = f"""
+WITH lines AS (SELECT *, {_LINE} AS t FROM partner_rides_json),
+rides AS (
+  SELECT file_path, line_no, landed_at,
+         {", ".join(f"{_json_field(p, k)} AS {n}" for n, p, k in _RIDE_FIELDS)}
+  FROM lines WHERE {_WELL_FORMED})"""
+
+READ_PARTNER_JSON_SQL = f"{PARTNER_RIDES} SELECT * FROM rides"
+
+MALFORMED_PARTNER_LINES_SQL = f"""
+WITH lines AS (SELECT *, {_LINE} AS t FROM partner_rides_json)
+SELECT file_path, line_no, landed_at, body FROM lines WHERE NOT coalesce({_WELL_FORMED}, false)"""
+
+DISTINCT_PARTNER_RIDES_SQL = f"""{PARTNER_RIDES}
+SELECT DISTINCT ON (ride_id) * FROM rides WHERE ride_id IS NOT NULL
+ORDER BY ride_id, landed_at, file_path, line_no"""
+
+LIST_LAKE_FILES_SQL = "SELECT * FROM lake_objects WHERE ends_with(path, '.xlsx')"
+
+LAKE_FILE_INVENTORY_SQL = r"""
+SELECT regexp_extract(path, '^(?:.*/)?lake/raw/other/(.+)/[^/]+/[^/]+$', 1) AS folder,
+       regexp_extract(path, '\.([^./]*)$', 1) AS extension,
+       CAST(count(*) AS BIGINT) AS files, CAST(sum(length) AS BIGINT) AS total_bytes,
+       CAST(count_if(length = 0) AS BIGINT) AS empty_files, max(modified_at) AS last_modified
+FROM lake_objects GROUP BY ALL"""
+
+READ_DISPATCH_TABLE_SQL = "SELECT * FROM dispatch_trips"
+
+COMBINE_TRIP_SOURCES_SQL = f"""{PARTNER_RIDES}, {TYPED_TRIPS.replace("SELECT", "trips AS (SELECT", 1)})
+SELECT *, 'portal' AS source FROM trips
+UNION ALL BY NAME SELECT *, 'partner' AS source FROM rides
+UNION ALL BY NAME SELECT *, 'dispatch' AS source FROM dispatch_trips"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -245,4 +309,11 @@ EXPECTED_SQL = {
     "upsert_trip_changes": UPSERT_TRIP_CHANGES_SQL,
     "drop_null_columns": DROP_NULL_COLUMNS_SQL,
     "load_trip_staging": LOAD_TRIP_STAGING_SQL,
+    "read_partner_json": READ_PARTNER_JSON_SQL,
+    "malformed_partner_lines": MALFORMED_PARTNER_LINES_SQL,
+    "distinct_partner_rides": DISTINCT_PARTNER_RIDES_SQL,
+    "list_lake_files": LIST_LAKE_FILES_SQL,
+    "lake_file_inventory": LAKE_FILE_INVENTORY_SQL,
+    "read_dispatch_table": READ_DISPATCH_TABLE_SQL,
+    "combine_trip_sources": COMBINE_TRIP_SOURCES_SQL,
 }

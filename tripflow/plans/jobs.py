@@ -12,10 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import cleaning, enrich, profiling, reports, versions
+from tripflow.operators.combine import combine_sources
 from tripflow.operators.merge import upsert_changes
 from tripflow.plans import lake, pipeline
-from tripflow.schemas import CHANGED_TRIP_COLUMNS, DISPATCH_SCHEMA, TRIP_CHANGE_SCHEMA
+from tripflow.schemas import (
+    CHANGED_TRIP_COLUMNS,
+    DISPATCH_SCHEMA,
+    FLEET_FILE_SCHEMA,
+    LAKE_OBJECT_SCHEMA,
+    PARTNER_LINE_SCHEMA,
+    TRIP_CHANGE_SCHEMA,
+)
 from tripflow.session import job_dir, table_path
+from tripflow.sources import fleet, partner
+from tripflow.sources import lake as lake_files
+from tripflow.sources.database import read_export_in_ranges
 from tripflow.sources.trips import read_raw_trips, read_trip_files
 
 WAREHOUSE_TABLE = "warehouse_trips"
@@ -261,3 +272,92 @@ def drop_null_columns_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cancelled dispatch bookings without the columns none of them fills."""
     dispatch = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
     return profiling.drop_null_columns(dispatch.filter(F.col("status") == "cancelled"))
+
+
+# Partner rides, fleet registry, dispatch bookings and other lake files.
+
+def _partner_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.schema(PARTNER_LINE_SCHEMA).parquet(table_path(sf_dir, "partner_rides_json"))
+
+
+def _vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    files = spark.read.schema(FLEET_FILE_SCHEMA).parquet(table_path(sf_dir, "fleet_registry_xml"))
+    return fleet.vehicles_from_xml(files)
+
+
+def _lake_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.schema(LAKE_OBJECT_SCHEMA).parquet(table_path(sf_dir, "lake_objects"))
+
+
+def read_partner_json_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed partner rides; malformed lines are written to a quarantine folder."""
+    parsed = partner.with_parsed_lines(_partner_lines(spark, sf_dir))
+    pipeline.write_zone(partner.malformed_lines(parsed), job_dir(spark, "partner", "quarantine"))
+    return pipeline.write_zone(partner.typed_rides(parsed), job_dir(spark, "partner", "rides"))
+
+
+def malformed_partner_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Partner lines that are not exactly one JSON object."""
+    return partner.malformed_partner_lines(_partner_lines(spark, sf_dir))
+
+
+def discover_json_schema_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Field paths, value kinds and null counts found in the partner lines."""
+    return partner.discover_json_schema(partner.with_parsed_lines(_partner_lines(spark, sf_dir)))
+
+
+def distinct_partner_rides_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per partner ride: its first landing."""
+    rides = partner.read_partner_json(_partner_lines(spark, sf_dir))
+    return versions.first_landing_per_key(rides, "ride_id", ["landed_at", "file_path", "line_no"])
+
+
+def read_fleet_xml_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per vehicle element of the registry exports."""
+    return _vehicles(spark, sf_dir)
+
+
+def current_fleet_registry_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each taxi's record from the latest export."""
+    return fleet.current_fleet_registry(_vehicles(spark, sf_dir))
+
+
+def fleet_snapshot_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Inserts, updates and deletes between consecutive registry exports."""
+    return fleet.fleet_snapshot_diff(_vehicles(spark, sf_dir))
+
+
+def list_lake_files_job(spark: SparkSession, sf_dir: str, suffix: str = ".xlsx") -> DataFrame:
+    """Undecoded lake files with the given name suffix (default spreadsheets)."""
+    return lake_files.files_with_suffix(_lake_objects(spark, sf_dir), suffix)
+
+
+def lake_file_inventory_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files, bytes and empty files per lake folder and file type."""
+    return lake_files.lake_file_inventory(_lake_objects(spark, sf_dir))
+
+
+# Range bounds of the dispatch key and the number of parallel reads.
+DISPATCH_KEY_BOUNDS = (10_000_000_000, 10_000_200_000)
+DISPATCH_RANGES = 8
+
+
+def _dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    export = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
+    lower, upper = DISPATCH_KEY_BOUNDS
+    return read_export_in_ranges(export, "dispatch_id", lower, upper, DISPATCH_RANGES)
+
+
+def read_dispatch_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every dispatch booking, read as parallel ranges of dispatch_id."""
+    return _dispatch(spark, sf_dir)
+
+
+def combine_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Portal trips, partner rides and dispatch bookings in one raw layer."""
+    combined = combine_sources({
+        "portal": _trips(spark, sf_dir),
+        "partner": partner.read_partner_json(_partner_lines(spark, sf_dir)),
+        "dispatch": _dispatch(spark, sf_dir),
+    })
+    return pipeline.write_zone(combined, job_dir(spark, "lake", "combined_raw"))
