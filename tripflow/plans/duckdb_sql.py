@@ -277,6 +277,16 @@ SELECT *, 'portal' AS source FROM trips
 UNION ALL BY NAME SELECT *, 'partner' AS source FROM rides
 UNION ALL BY NAME SELECT *, 'dispatch' AS source FROM dispatch_trips"""
 
+FARE_LINEAR_MODEL_SQL = f"""{CURATED},
+s AS (SELECT count(*) AS n, avg(trip_miles) AS m1, avg(trip_seconds) AS m2, avg(fare) AS my,
+             var_pop(trip_miles) AS v11, var_pop(trip_seconds) AS v22,
+             covar_pop(trip_miles, trip_seconds) AS v12, covar_pop(trip_miles, fare) AS c1,
+             covar_pop(trip_seconds, fare) AS c2, var_pop(fare) AS vy FROM curated),
+b AS (SELECT *, (c1 * v22 - c2 * v12) / (v11 * v22 - v12 * v12) AS b1,
+                (c2 * v11 - c1 * v12) / (v11 * v22 - v12 * v12) AS b2 FROM s)
+SELECT my - b1 * m1 - b2 * m2 AS intercept, b1 AS per_mile, b2 AS per_second,
+       (b1 * c1 + b2 * c2) / vy AS r2, CAST(n AS BIGINT) AS n_rows FROM b"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -316,4 +326,5 @@ EXPECTED_SQL = {
     "lake_file_inventory": LAKE_FILE_INVENTORY_SQL,
     "read_dispatch_table": READ_DISPATCH_TABLE_SQL,
     "combine_trip_sources": COMBINE_TRIP_SOURCES_SQL,
+    "fare_linear_model": FARE_LINEAR_MODEL_SQL,
 }

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, enrich, profiling, reports, versions
+from tripflow.operators import cleaning, enrich, estimates, profiling, reports, versions
 from tripflow.operators.combine import combine_sources
 from tripflow.operators.merge import upsert_changes
+from tripflow.operators.regression import fare_linear_model
+from tripflow.operators.sigma_clip import sigma_clip
 from tripflow.plans import lake, pipeline
 from tripflow.schemas import (
     CHANGED_TRIP_COLUMNS,
@@ -361,3 +363,49 @@ def combine_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "dispatch": _dispatch(spark, sf_dir),
     })
     return pipeline.write_zone(combined, job_dir(spark, "lake", "combined_raw"))
+
+
+# Estimates and models over cleaned trips.
+
+def approx_distinct_taxis_per_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct taxis per company over cleaned trips."""
+    return estimates.approx_distinct_taxis_per_company(cleaning.clean_trips(_trips(spark, sf_dir)))
+
+
+def approx_distinct_trips_per_day_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct trips per start date over the raw feed."""
+    return estimates.approx_distinct_trips_per_day(_trips(spark, sf_dir))
+
+
+def approx_fare_per_mile_quantiles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of fare per mile per company."""
+    return estimates.approx_fare_per_mile_quantiles(enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir))))
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20240301
+
+
+def sample_trips_job(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE_FRACTION,
+                     seed: int = SAMPLE_SEED) -> DataFrame:
+    """A one-percent random sample of cleaned trips."""
+    return estimates.sample_rows(cleaning.clean_trips(_trips(spark, sf_dir)), fraction, seed)
+
+
+def sigma_clip_fare_per_mile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fare-per-mile outliers removed per company by repeated three-sigma clipping."""
+    curated = enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir)))
+    clipped = sigma_clip(curated, "company", reports.fare_per_mile(curated), 3.0)
+    return clipped.select(
+        "company",
+        F.col("kept").alias("kept_trips"),
+        F.col("removed").alias("removed_trips"),
+        F.col("mean").alias("mean_fare_per_mile"),
+        F.col("stddev").alias("stddev_fare_per_mile"),
+        "rounds",
+    )
+
+
+def fare_linear_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Least-squares fare on distance and reported duration over curated trips."""
+    return fare_linear_model(enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir))))
