@@ -287,6 +287,13 @@ b AS (SELECT *, (c1 * v22 - c2 * v12) / (v11 * v22 - v12 * v12) AS b1,
 SELECT my - b1 * m1 - b2 * m2 AS intercept, b1 AS per_mile, b2 AS per_second,
        (b1 * c1 + b2 * c2) / vy AS r2, CAST(n AS BIGINT) AS n_rows FROM b"""
 
+_HOUR = "timezone('UTC', date_trunc('hour', timezone('UTC', start_timestamp)))"
+
+HOURLY_PICKUPS_SQL = f"""{CLEANED}
+SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS trips
+FROM cleaned GROUP BY 1, 2"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -327,4 +334,12 @@ EXPECTED_SQL = {
     "read_dispatch_table": READ_DISPATCH_TABLE_SQL,
     "combine_trip_sources": COMBINE_TRIP_SOURCES_SQL,
     "fare_linear_model": FARE_LINEAR_MODEL_SQL,
+    # Streaming jobs end with the same rows as their batch counterparts.
+    "ingest_new_trip_files": READ_TRIP_FILES_SQL,
+    "stream_clean_enrich_trips": ENRICH_TRIPS_SQL,
+    "stream_rides_per_company": RIDES_PER_COMPANY_SQL.replace("FROM curated", "FROM cleaned"),
+    "stream_hourly_pickups": HOURLY_PICKUPS_SQL,
+    "stream_upsert_trip_changes": UPSERT_TRIP_CHANGES_SQL,
+    "stream_partner_rides": READ_PARTNER_JSON_SQL,
+    "incremental_staging_upsert": LATEST_TRIP_VERSIONS_SQL,
 }
