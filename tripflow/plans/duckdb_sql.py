@@ -148,7 +148,8 @@ CONFLICTING_TRIP_VERSIONS_SQL = """
 WITH v AS (SELECT DISTINCT trip_id, record_updated_at, fare FROM trip_records)
 SELECT trip_id, CAST(count(*) AS BIGINT) AS versions,
        min(record_updated_at) AS first_updated_at, max(record_updated_at) AS last_updated_at,
-       (arg_min(fare, record_updated_at) IS DISTINCT FROM arg_max(fare, record_updated_at)) AS fare_changed
+       (arg_min({'v': fare}, record_updated_at).v
+          IS DISTINCT FROM arg_max({'v': fare}, record_updated_at).v) AS fare_changed
 FROM v GROUP BY trip_id HAVING count(*) >= 2"""
 
 PARTITIONS_TOUCHED_BY_BATCH_SQL = f"""{WITH_TRIPS}
