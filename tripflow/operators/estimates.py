@@ -19,7 +19,7 @@ from tripflow.operators.reports import fare_per_mile
 # Relative standard deviations of the distinct-count sketches: about a fifth
 # of the error each report tolerates, so the bound holds with a wide margin.
 TAXI_COUNT_RSD = 0.01
-TRIP_COUNT_RSD = 0.004
+TRIP_COUNT_RSD = 0.005
 
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

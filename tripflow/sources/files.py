@@ -44,8 +44,14 @@ def discover_schema(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header line.  Overwrite replaces a previous run's files."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header line.  Overwrite replaces a previous run's files.
+
+    Text is written as is: the writer's default trimming of leading and
+    trailing white space is turned off, so padded values survive.
+    """
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -70,15 +76,40 @@ def read_raw_files(spark: SparkSession, path: str, glob: str | None = None) -> D
     """Any files of the lake, one row per file with path, modified_at, length, content.
 
     Contents stay undecoded bytes, so spreadsheets and other formats Spark
-    cannot parse are still taken in.
+    cannot parse are still taken in.  Spark's file scan skips files of
+    length zero, so those are added from a listing of file metadata.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.option("recursiveFileLookup", True).load(path)
-    return df.select(
+    files = df.select(
         F.col("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"),
         F.col("content"),
     )
+    empty = _empty_files(spark, path, glob)
+    if not empty:
+        return files
+    listed = spark.createDataFrame(empty, "path string, modified_ms long").select(
+        "path", F.timestamp_millis("modified_ms").alias("modified_at"),
+        F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    return files.unionByName(listed)
+
+
+def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[tuple[str, int]]:
+    """(path, modification millis) of the zero-length files under a folder."""
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith((".", "_")) and (glob is None or fnmatch.fnmatch(name, glob)):
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return found

@@ -57,8 +57,10 @@ def json_kind(v: Column) -> Column:
     """The JSON kind of a variant value: string, integer, number, boolean,
     object, array, or null for JSON null and missing values.
 
-    integer is number text without '.', 'e' or 'E', which the parser keeps
-    as an integer or as a decimal of scale 0.
+    integer is number text without '.', 'e' or 'E'.  The parser keeps such
+    text as an integer type, or as a decimal of scale 0 when it is too wide
+    for a long; a narrower decimal of scale 0 comes from text such as
+    ``50.0`` and is a number.
     """
     t = F.schema_of_variant(v)
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None))
@@ -66,7 +68,7 @@ def json_kind(v: Column) -> Column:
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"), F.lit("integer"))
+            .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-9]\d),0\))$"), F.lit("integer"))
             .otherwise(F.lit("number")))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.timestamps import parse_utc_wall_time
 from tripflow.operators.columns import rename_columns
@@ -77,12 +78,13 @@ def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     each of its names is matched to the declared type; an unknown column is
     read as text and passes through.
     """
-    from tripflow.sources.files import read_csv, schema_for_header
+    from tripflow.sources.files import read_csv
 
     header = spark.read.option("header", True).csv(path).columns
     snake = [PORTAL_HEADER_NAMES.get(h, h) for h in header]
-    raw = read_csv(spark, path, schema=schema_for_header(snake, RAW_TRIP_SCHEMA))
-    raw = rename_columns(raw, dict(zip(raw.columns, snake)))
+    types = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
+    declared = T.StructType([T.StructField(h, types.get(s, T.StringType())) for h, s in zip(header, snake)])
+    raw = rename_columns(read_csv(spark, path, schema=declared), dict(zip(header, snake)))
     extra = [c for c in raw.columns if c not in RAW_TRIP_COLUMNS]
     missing = {
         c: F.lit(None).cast(RAW_TRIP_SCHEMA[c].dataType)
