@@ -266,8 +266,8 @@ DEFAULT_LANDING_DATE = "2024-03-15"
 
 def load_trip_staging_job(spark: SparkSession, sf_dir: str, landing_date: str = DEFAULT_LANDING_DATE) -> DataFrame:
     """One landing date's typed rows, without empty columns, loaded into staging."""
-    batch = profiling.drop_null_columns(lake.landing_batch(_trips(spark, sf_dir), landing_date))
-    return pipeline.overwrite_table(batch, STAGING_TABLE, job_dir(spark, "staging", STAGING_TABLE))
+    batch = lake.landing_batch(_trips(spark, sf_dir), landing_date)
+    return pipeline.load_staging(batch, STAGING_TABLE, job_dir(spark, "staging", STAGING_TABLE))
 
 
 def drop_null_columns_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import clean_trips, quarantine_invalid_trips
+from tripflow.operators.columns import cast_columns
+from tripflow.operators.profiling import drop_null_columns
 from tripflow.operators.enrich import add_load_ts, enrich_trips
 from tripflow.operators.reports import avg_fare_per_mile_by_company, rides_per_company, top_pickup_areas
 from tripflow.sources.files import write_csv, write_json
@@ -48,6 +50,20 @@ def overwrite_table(df: DataFrame, table: str, location: str | None = None,
     return spark.table(table)
 
 
+def load_staging(batch: DataFrame, table: str, location: str | None = None,
+                 types: Mapping[str, str] | None = None,
+                 jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace the staging table with one batch: cast, without empty columns.
+
+    ``types`` optionally casts columns first (values that do not convert
+    become null); columns that no row of the batch fills are then left
+    out.  The table is replaced per batch, so loading a batch again gives
+    the same table.
+    """
+    typed = cast_columns(batch, types) if types else batch
+    return overwrite_table(drop_null_columns(typed), table, location, jdbc_options)
+
+
 def load_trip_warehouse(curated: DataFrame, table: str, location: str | None = None,
                         at: dt.datetime | None = None,
                         jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
