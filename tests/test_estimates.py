@@ -139,3 +139,18 @@ def test_linear_fit_recovers_exact_plane(spark):
     assert math.isclose(fit["coef_a"], 3, abs_tol=1e-9)
     assert math.isclose(fit["coef_b"], -0.5, abs_tol=1e-9)
     assert math.isclose(fit["r2"], 1.0, abs_tol=1e-9)
+
+
+def test_trips_by_fuel_type_matches_pandas_join(spark, trips):
+    from tripflow.operators.reports import trips_by_fuel_type
+
+    # Made-up registry: one taxi of the data with a fuel, one unknown taxi.
+    cleaned = cleaning.clean_trips(trips)
+    some_taxi = cleaned.select("taxi_id").first()[0]
+    registry = spark.createDataFrame([(some_taxi, "electric", True), ("not-a-taxi", "gas", None)],
+                                     "taxi_id string, fuel string, accessible boolean")
+    got = {(r.fuel, r.accessible): (r.trips, r.taxis) for r in trips_by_fuel_type(cleaned, registry).collect()}
+    pdf = cleaned.select("taxi_id").toPandas()
+    mine = pdf["taxi_id"] == some_taxi
+    assert got == {("electric", True): (int(mine.sum()), 1),
+                   (None, None): (int((~mine).sum()), int(pdf.loc[~mine, "taxi_id"].nunique()))}

@@ -1,0 +1,22 @@
+"""Joins whose small side is broadcast only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of a lookup side that is copied to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left",
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large frame with a lookup frame.
+
+    The lookup side is counted first (one number reaches the driver); it is
+    broadcast only when it has at most ``max_broadcast_rows`` rows, so the
+    large side is never shuffled for it.  Above that bound both sides are
+    shuffled on the key, and adaptive execution splits skewed keys.
+    """
+    small = lookup.count() <= max_broadcast_rows
+    return facts.join(F.broadcast(lookup) if small else lookup, on, how)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import safe_ratio
 from tripflow.functions.timestamps import utc_date
+from tripflow.operators.cleaning import reject_reason
+from tripflow.operators.joins import join_lookup
 
 # Full English day names, Sunday first: the order of the weekday report.
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -50,13 +52,10 @@ def avg_fare_by_weekday(df: DataFrame) -> DataFrame:
     The weekday is that of the start's UTC date; days without trips are
     absent; rows come Sunday to Saturday.
     """
-    day = utc_date("start_timestamp")
     rows = df.filter(F.col("start_timestamp").isNotNull() & (F.col("fare") > 0))
-    by_day = rows.groupBy(
-        F.dayofweek(day).alias("day_number"),
-        F.date_format(day, "EEEE").alias("day_of_week"),
-    ).agg(F.avg("fare").alias("avg_fare"))
-    return by_day.orderBy("day_number").select("day_of_week", "avg_fare")
+    by_day = rows.groupBy(F.date_format(utc_date("start_timestamp"), "EEEE").alias("day_of_week")).agg(
+        F.avg("fare").alias("avg_fare"))
+    return order_by_labels(by_day, "day_of_week", WEEKDAYS)
 
 
 def avg_fare_per_mile_by_company(df: DataFrame) -> DataFrame:
@@ -100,6 +99,38 @@ def table_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def daily_counts(df: DataFrame, ts_column: str, name: str = "row_count") -> DataFrame:
-    """Rows per UTC date of a timestamp column."""
-    return df.groupBy(utc_date(ts_column).alias("date")).agg(F.count(F.lit(1)).alias(name))
+def rejects_by_company(trips: DataFrame) -> DataFrame:
+    """(company, outcome, row_count): rows kept or rejected per first failing rule, per company."""
+    outcome = F.coalesce(reject_reason(trips), F.lit("kept"))
+    return trips.groupBy("company", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def trips_by_fuel_type(trips: DataFrame, registry: DataFrame) -> DataFrame:
+    """(fuel, accessible, trips, taxis): trips per fuel type and accessibility of the taxi.
+
+    Each trip is matched to its taxi's current registry record; trips whose
+    taxi is not in the registry form the group with null fuel and
+    accessibility.  The registry holds one row per taxi and is joined as a
+    lookup (see ``join_lookup``).
+    """
+    vehicles = registry.select("taxi_id", "fuel", "accessible")
+    joined = join_lookup(trips.select("taxi_id"), vehicles, "taxi_id", "left")
+    return joined.groupBy("fuel", "accessible").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("taxi_id").alias("taxis"))
+
+
+def partner_vs_portal_daily(portal: DataFrame, partner: DataFrame) -> DataFrame:
+    """(start_date, portal_trips, partner_rides): rows per UTC start date from each source.
+
+    Both sides are aggregated per date before they meet, so the join only
+    sees one row per date and source.
+    """
+    p = portal.filter(F.col("start_timestamp").isNotNull()).groupBy(
+        utc_date("start_timestamp").alias("start_date")).agg(F.count(F.lit(1)).alias("portal_trips"))
+    q = partner.filter(F.col("start_time").isNotNull()).groupBy(
+        utc_date("start_time").alias("start_date")).agg(F.count(F.lit(1)).alias("partner_rides"))
+    return p.join(q, "start_date", "full_outer").select(
+        "start_date",
+        F.coalesce("portal_trips", F.lit(0)).alias("portal_trips"),
+        F.coalesce("partner_rides", F.lit(0)).alias("partner_rides"),
+    )

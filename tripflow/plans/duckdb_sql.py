@@ -295,6 +295,21 @@ SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end,
        CAST(count(*) AS BIGINT) AS trips
 FROM cleaned GROUP BY 1, 2"""
 
+REJECTS_BY_COMPANY_SQL = f"""{WITH_TRIPS}
+SELECT company, coalesce({REASON}, 'kept') AS outcome, CAST(count(*) AS BIGINT) AS row_count
+FROM trips GROUP BY ALL"""
+
+PARTNER_VS_PORTAL_DAILY_SQL = f"""{PARTNER_RIDES}, {TYPED_TRIPS.replace("SELECT", "trips AS (SELECT", 1)}),
+first_rides AS (SELECT DISTINCT ON (ride_id) * FROM rides WHERE ride_id IS NOT NULL
+                ORDER BY ride_id, landed_at, file_path, line_no),
+p AS (SELECT CAST(timezone('UTC', start_timestamp) AS DATE) AS start_date, count(*) AS n
+      FROM trips WHERE start_timestamp IS NOT NULL GROUP BY 1),
+q AS (SELECT CAST(timezone('UTC', start_time) AS DATE) AS start_date, count(*) AS n
+      FROM first_rides WHERE start_time IS NOT NULL GROUP BY 1)
+SELECT coalesce(p.start_date, q.start_date) AS start_date,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS portal_trips, CAST(coalesce(q.n, 0) AS BIGINT) AS partner_rides
+FROM p FULL OUTER JOIN q ON p.start_date = q.start_date"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -335,6 +350,8 @@ EXPECTED_SQL = {
     "read_dispatch_table": READ_DISPATCH_TABLE_SQL,
     "combine_trip_sources": COMBINE_TRIP_SOURCES_SQL,
     "fare_linear_model": FARE_LINEAR_MODEL_SQL,
+    "rejects_by_company": REJECTS_BY_COMPANY_SQL,
+    "partner_vs_portal_daily": PARTNER_VS_PORTAL_DAILY_SQL,
     # Streaming jobs end with the same rows as their batch counterparts.
     "ingest_new_trip_files": READ_TRIP_FILES_SQL,
     "stream_clean_enrich_trips": ENRICH_TRIPS_SQL,

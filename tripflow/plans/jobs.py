@@ -409,3 +409,23 @@ def sigma_clip_fare_per_mile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fare_linear_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least-squares fare on distance and reported duration over curated trips."""
     return fare_linear_model(enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir))))
+
+
+# Cross-source reports.
+
+def rejects_by_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows kept and rejected per cleaning rule for every company."""
+    return reports.rejects_by_company(_trips(spark, sf_dir))
+
+
+def trips_by_fuel_type_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips per fuel type and accessibility of the taxi's current registry record."""
+    registry = fleet.current_fleet_registry(_vehicles(spark, sf_dir))
+    return reports.trips_by_fuel_type(cleaning.clean_trips(_trips(spark, sf_dir)), registry)
+
+
+def partner_vs_portal_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Portal trips and distinct partner rides per start date."""
+    rides = partner.read_partner_json(_partner_lines(spark, sf_dir))
+    distinct = versions.first_landing_per_key(rides, "ride_id", ["landed_at", "file_path", "line_no"])
+    return reports.partner_vs_portal_daily(_trips(spark, sf_dir), distinct)
