@@ -24,12 +24,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
-def schema_for_header(header: list[str], known: T.StructType) -> T.StructType:
-    """A CSV schema in header order: known columns get their declared type, others text."""
-    types = {f.name: f.dataType for f in known.fields}
-    return T.StructType([T.StructField(h, types.get(h, T.StringType())) for h in header])
-
-
 def discover_schema(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Column types found by a distributed inference pass over the files.
 

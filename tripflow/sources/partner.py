@@ -53,17 +53,16 @@ ACCEPTED_KINDS = {
 }
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON kind of a variant value: string, integer, number, boolean,
-    object, array, or null for JSON null and missing values.
-
-    integer is number text without '.', 'e' or 'E'.  The parser keeps such
-    text as an integer type, or as a decimal of scale 0 when it is too wide
-    for a long; a narrower decimal of scale 0 comes from text such as
-    ``50.0`` and is a number.
+def kind_of_type(t: Column) -> Column:
+    """The JSON kind named by a ``schema_of_variant`` type string.
+
+    Kinds: string, integer, number, boolean, object, array, or null for
+    JSON null.  integer is number text without '.', 'e' or 'E'.  The parser
+    keeps such text as an integer type, or as a decimal of scale 0 when it
+    is too wide for a long; a narrower decimal of scale 0 comes from text
+    such as ``50.0`` and is a number.
     """
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None))
+    return (F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(t.startswith("OBJECT"), F.lit("object"))
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t == "STRING", F.lit("string"))
@@ -72,6 +71,11 @@ def json_kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def json_kind(v: Column) -> Column:
+    """The JSON kind of a variant value (see ``kind_of_type``); null when missing."""
+    return kind_of_type(F.schema_of_variant(v))
+
+
 def parse_object(body: Column) -> Column:
     """The line as a VARIANT object, or null unless it is exactly one JSON object."""
     text = F.trim(body, F.lit(JSON_WHITESPACE))
@@ -82,15 +86,13 @@ def parse_object(body: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 
-def typed_field(obj: Column, path: str, dtype: str) -> Column:
-    """One declared field: null when missing, JSON null, or of another kind."""
-    v = F.try_variant_get(obj, path, "variant")
-    accepted = json_kind(v).isin(*ACCEPTED_KINDS[dtype])
+def typed_value(v: Column, kind: Column, dtype: str) -> Column:
+    """A field value of the declared type: null when missing, JSON null, or of another kind."""
     if dtype == "timestamp":
         value = parse_utc_wall_time(F.try_variant_get(v, "$", "string"), PARTNER_TIME_PATTERNS)
     else:
         value = F.try_variant_get(v, "$", dtype)
-    return F.when(accepted, value)
+    return F.when(kind.isin(*ACCEPTED_KINDS[dtype]), value)
 
 
 def with_parsed_lines(lines: DataFrame) -> DataFrame:
@@ -100,11 +102,19 @@ def with_parsed_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rides(parsed: DataFrame) -> DataFrame:
     """Typed ride rows of the well-formed lines of ``with_parsed_lines``."""
+    keep = ["file_path", "line_no", "landed_at"]
     good = parsed.filter(F.col("__obj").isNotNull())
-    return good.select(
-        "file_path", "line_no", "landed_at",
-        *[typed_field(F.col("__obj"), path, dtype).alias(name) for name, path, dtype in RIDE_FIELDS],
-    )
+    # Each field is extracted and its kind found once, in a projection of its
+    # own, before the typed values are derived from them.
+    fields = good.select(*keep, *[
+        F.try_variant_get(F.col("__obj"), path, "variant").alias(f"__v_{name}")
+        for name, path, _ in RIDE_FIELDS])
+    kinds = fields.select(*keep, *[
+        c for name, _, _ in RIDE_FIELDS
+        for c in (F.col(f"__v_{name}"), json_kind(F.col(f"__v_{name}")).alias(f"__k_{name}"))])
+    return kinds.select(*keep, *[
+        typed_value(F.col(f"__v_{name}"), F.col(f"__k_{name}"), dtype).alias(name)
+        for name, _, dtype in RIDE_FIELDS])
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
