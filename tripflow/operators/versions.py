@@ -54,5 +54,14 @@ def latest_change_per_trip(changes: DataFrame) -> DataFrame:
 
 
 def first_landing_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-null key: the first by ``order`` ascending."""
-    return pick_per_key(df.filter(F.col(key).isNotNull()), [key], order, latest=False)
+    """One row per non-null key: the first by ``order`` ascending.
+
+    Rows with a null key form one group that is removed after the
+    aggregation, by a condition on an aggregate.  A filter on the key itself
+    would be pushed below the projections that derive the key and evaluate
+    their expressions again inside the predicate, which is costly when the
+    key comes from parsing text.
+    """
+    present = F.count(F.col(key)).alias("__key_rows")
+    picked = pick_per_key(df, [key], order, latest=False, extra=[present])
+    return picked.filter(F.col("__key_rows") > 0).drop("__key_rows")

@@ -78,7 +78,7 @@ def json_kind(v: Column) -> Column:
 
 def parse_object(body: Column) -> Column:
     """The line as a VARIANT object, or null unless it is exactly one JSON object."""
-    text = F.trim(body, F.lit(JSON_WHITESPACE))
+    text = F.btrim(body, F.lit(JSON_WHITESPACE))
     tag = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
