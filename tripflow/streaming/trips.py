@@ -10,9 +10,12 @@ nothing new adds nothing.
   visible exactly once, even when a batch is replayed after a failure.
 * Running counts keep their state in the checkpoint and rewrite their
   small result table after every batch.
-* Merges run in ``foreachBatch``: batch N reads the production version
-  that batch N-1 wrote and writes version N, so replaying a batch rewrites
-  the same version with the same rows.
+* Merges run in ``foreachBatch`` against a production table stored in
+  hash buckets of the trip id (``bucket=<n>`` folders).  A batch reads only
+  the buckets its keys fall in, merges them, and replaces just those
+  buckets (dynamic partition overwrite); all other buckets are untouched.
+  Both merges are idempotent, so a batch replayed after a failure,
+  even one that had already replaced some buckets, ends in the same table.
 """
 
 from __future__ import annotations
@@ -31,9 +34,6 @@ from tripflow.schemas import CHANGED_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_CHANGE_
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
 from tripflow.sources.trips import type_trip_rows
 
-VERSION_COL = "batch_id"
-
-
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder (searched recursively) as a stream of files, oldest first."""
@@ -148,62 +148,98 @@ def stream_partner_rides(spark: SparkSession, landing_dir: str, rides_sink: str,
     return rides, quarantine
 
 
-def latest_version(spark: SparkSession, versions_dir: str) -> DataFrame:
-    """The newest version of a table kept as ``<dir>/batch_id=<n>`` folders."""
-    versions = spark.read.parquet(versions_dir)
-    newest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return versions.filter(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+BUCKET_COL = "bucket"
+
+# Hash buckets of a production table; size them so that one bucket holds
+# roughly a gigabyte (a 10 TB table wants about ten thousand).
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(key: str, buckets: int) -> F.Column:
+    """The bucket of a key: a stable hash of it modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _version_path(versions_dir: str, batch_id: int) -> str:
-    return f"{versions_dir}/{VERSION_COL}={batch_id}"
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int, replace_all: bool = False) -> None:
+    """Write rows into their key buckets, replacing only the buckets present
+    (or, with ``replace_all``, the whole table)."""
+    (df.withColumn(BUCKET_COL, key_bucket(key, buckets))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy(BUCKET_COL)
+     .parquet(path))
 
 
-def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFrame, versions_dir: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """A bucketed table, or only some of its buckets (the others are not read)."""
+    stored = T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])
+    table = spark.read.schema(stored).parquet(path)
+    if buckets is not None:
+        table = table.filter(F.col(BUCKET_COL).isin(buckets))
+    return table.drop(BUCKET_COL)
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """The buckets a batch's keys fall in; at most ``buckets`` numbers reach the driver."""
+    return [r[0] for r in keys.select(key_bucket(key, buckets).alias("b")).distinct().collect()]
+
+
+def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFrame, production_dir: str,
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply the change feed batch by batch to a production table that starts as ``target``.
 
     A change applies only when its change_seq is greater than the last one
-    applied to its trip, so redelivered and superseded changes do nothing;
-    deleted trips are kept as tombstones in the versions and left out of
-    the returned table.
+    applied to its trip, so redelivered and superseded changes do nothing.
+    Deleted trips stay in the table as tombstones (with their last change)
+    and are left out of the returned rows.
     """
     from tripflow.operators.merge import start_change_state
 
     initial = start_change_state(target)
+    state_schema = initial.schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = initial if batch_id == 0 else spark.read.parquet(_version_path(versions_dir, batch_id - 1))
-        state = apply_changes(previous, batch, update_columns=CHANGED_TRIP_COLUMNS)
-        state.write.mode("overwrite").parquet(_version_path(versions_dir, batch_id))
+        if batch_id == 0:
+            write_buckets(initial, production_dir, "trip_id", buckets, replace_all=True)
+        touched = touched_buckets(batch, "trip_id", buckets)
+        if not touched:
+            return
+        current = read_buckets(spark, production_dir, state_schema, touched)
+        merged = apply_changes(current, batch, update_columns=CHANGED_TRIP_COLUMNS)
+        write_buckets(merged, production_dir, "trip_id", buckets)
 
     changes = file_stream(spark, landing_dir, TRIP_CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     run_available(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return finish_change_state(latest_version(spark, versions_dir))
+    return finish_change_state(read_buckets(spark, production_dir, state_schema))
 
 
-def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_dir: str, versions_dir: str,
-                               checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_dir: str, production_dir: str,
+                               checkpoint: str, max_files_per_trigger: int | None = None,
+                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load each batch of newly landed trip files through staging into production.
 
     Per batch: the typed rows, minus columns that no row of the batch
-    fills, replace the staging table; staging is then merged into
-    production by trip_id, a row replacing the production row only when
-    its record_updated_at is greater.  Returns the production table.
+    fills, replace the staging table; staging is then merged into the
+    production buckets it touches by trip_id, a row replacing the
+    production row only when its record_updated_at is greater.  Returns the
+    production table.
     """
     stream = trip_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    full_schema = stream.schema
+    schema = stream.schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         drop_null_columns(batch).write.mode("overwrite").parquet(staging_dir)
-        staged = spark.read.parquet(staging_dir)
+        staged = spark.createDataFrame([], schema).unionByName(
+            spark.read.parquet(staging_dir), allowMissingColumns=True)
+        touched = touched_buckets(staged, "trip_id", buckets)
+        if not touched:
+            return
         if batch_id == 0:
-            previous = spark.createDataFrame([], full_schema)
+            current = spark.createDataFrame([], schema)
         else:
-            previous = spark.read.parquet(_version_path(versions_dir, batch_id - 1))
-        staged = previous.limit(0).unionByName(staged, allowMissingColumns=True)
-        merged = merge_newer_versions(previous, staged)
-        merged.write.mode("overwrite").parquet(_version_path(versions_dir, batch_id))
+            current = read_buckets(spark, production_dir, schema, touched)
+        write_buckets(merge_newer_versions(current, staged), production_dir, "trip_id", buckets)
 
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return latest_version(spark, versions_dir)
+    return read_buckets(spark, production_dir, schema)
