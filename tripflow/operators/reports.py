@@ -134,3 +134,16 @@ def partner_vs_portal_daily(portal: DataFrame, partner: DataFrame) -> DataFrame:
         F.coalesce("portal_trips", F.lit(0)).alias("portal_trips"),
         F.coalesce("partner_rides", F.lit(0)).alias("partner_rides"),
     )
+
+
+def taxi_utilisation_daily(curated: DataFrame) -> DataFrame:
+    """(taxi_id, start_date, trips, hours_driven, miles) per taxi and UTC start date.
+
+    Hours come from the trip durations derived from the timestamps.  One
+    hash aggregation; a busy taxi is combined in the tasks that read it.
+    """
+    return curated.groupBy("taxi_id", utc_date("start_timestamp").alias("start_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("trip_duration") / 3600).alias("hours_driven"),
+        F.sum("trip_miles").alias("miles"),
+    )

@@ -310,6 +310,11 @@ SELECT coalesce(p.start_date, q.start_date) AS start_date,
        CAST(coalesce(p.n, 0) AS BIGINT) AS portal_trips, CAST(coalesce(q.n, 0) AS BIGINT) AS partner_rides
 FROM p FULL OUTER JOIN q ON p.start_date = q.start_date"""
 
+TAXI_UTILISATION_DAILY_SQL = f"""{CURATED}
+SELECT taxi_id, CAST(timezone('UTC', start_timestamp) AS DATE) AS start_date, CAST(count(*) AS BIGINT) AS trips,
+       sum(trip_duration) / 3600 AS hours_driven, sum(trip_miles) AS miles
+FROM curated GROUP BY 1, 2"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -352,6 +357,7 @@ EXPECTED_SQL = {
     "fare_linear_model": FARE_LINEAR_MODEL_SQL,
     "rejects_by_company": REJECTS_BY_COMPANY_SQL,
     "partner_vs_portal_daily": PARTNER_VS_PORTAL_DAILY_SQL,
+    "taxi_utilisation_daily": TAXI_UTILISATION_DAILY_SQL,
     # Streaming jobs end with the same rows as their batch counterparts.
     "ingest_new_trip_files": READ_TRIP_FILES_SQL,
     "stream_clean_enrich_trips": ENRICH_TRIPS_SQL,

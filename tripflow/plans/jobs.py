@@ -429,3 +429,8 @@ def partner_vs_portal_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     rides = partner.read_partner_json(_partner_lines(spark, sf_dir))
     distinct = versions.first_landing_per_key(rides, "ride_id", ["landed_at", "file_path", "line_no"])
     return reports.partner_vs_portal_daily(_trips(spark, sf_dir), distinct)
+
+
+def taxi_utilisation_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips, hours driven and miles per taxi and start date over curated trips."""
+    return reports.taxi_utilisation_daily(enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir))))
