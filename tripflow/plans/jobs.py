@@ -47,9 +47,9 @@ def _curated(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.write_zone(enrich.enrich_trips(_cleaned(spark, sf_dir)), job_dir(spark, "zones", "curated"))
 
 
-def _warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _warehouse(spark: SparkSession, sf_dir: str, quarantine: bool = False) -> DataFrame:
     return pipeline.run_pipeline(spark, table_path(sf_dir, "trip_records"), job_dir(spark, "etl"),
-                                 WAREHOUSE_TABLE)
+                                 WAREHOUSE_TABLE, quarantine=quarantine)
 
 
 def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def load_trip_warehouse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_daily_trip_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily ETL end to end; returns the warehouse table it leaves."""
-    return _warehouse(spark, sf_dir)
+    """The daily ETL end to end, quarantine included; returns the warehouse table it leaves."""
+    return _warehouse(spark, sf_dir, quarantine=True)
 
 
 def quarantine_invalid_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:

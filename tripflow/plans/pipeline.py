@@ -73,16 +73,18 @@ def load_trip_warehouse(curated: DataFrame, table: str, location: str | None = N
 
 def run_pipeline(spark: SparkSession, source: str, root: str, table: str,
                  extra_steps: Iterable[Step] = (), at: dt.datetime | None = None,
-                 jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
+                 jdbc_options: Mapping[str, str] | None = None, quarantine: bool = True) -> DataFrame:
     """Run the daily ETL over the landed export at ``source``.
 
-    Writes the cleaned zone, the quarantine of rejected rows and the curated
-    zone under ``root``, applies caller-supplied steps to the curated rows,
-    and replaces the warehouse table.  Rerunning replaces every output, so
-    the schedule can simply retry a failed run.  Returns the warehouse table.
+    Writes the cleaned zone, the quarantine of rejected rows (unless
+    ``quarantine`` is false) and the curated zone under ``root``, applies
+    caller-supplied steps to the curated rows, and replaces the warehouse
+    table.  Rerunning replaces every output, so the schedule can simply
+    retry a failed run.  Returns the warehouse table.
     """
     raw = read_trip_files(spark, source)
-    write_zone(quarantine_invalid_trips(raw), f"{root}/quarantine")
+    if quarantine:
+        write_zone(quarantine_invalid_trips(raw), f"{root}/quarantine")
     cleaned = write_zone(clean_trips(raw), f"{root}/cleaned")
     curated = write_zone(enrich_trips(cleaned), f"{root}/curated")
     for step in extra_steps:
