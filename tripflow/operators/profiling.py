@@ -86,17 +86,19 @@ def conflicting_versions(df: DataFrame, key: str = "trip_id", version: str = "re
     (key, versions, first_updated_at, last_updated_at, <value>_changed):
     the value of the last version is compared with that of the first; two
     nulls or two NaNs count as equal.  Exact repeats of a version are
-    combined in the first aggregation, before the rows of a key meet.
+    combined in the first aggregation, before the rows of a key meet.  Both
+    steps are hash aggregations with fixed-size buffers (``min_by`` keeps a
+    null value when it belongs to the earliest version).
     """
     per_version = df.groupBy(key, version).agg(F.first(value).alias(value))
     per_key = per_version.groupBy(key).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(version).alias("first_updated_at"),
         F.max(version).alias("last_updated_at"),
-        F.min_by(F.struct(F.col(value).alias("v")), version).alias("first_value"),
-        F.max_by(F.struct(F.col(value).alias("v")), version).alias("last_value"),
+        F.min_by(value, version).alias("first_value"),
+        F.max_by(value, version).alias("last_value"),
     )
     return per_key.filter(F.col("versions") >= 2).select(
         key, "versions", "first_updated_at", "last_updated_at",
-        null_safe_differs(F.col("first_value.v"), F.col("last_value.v")).alias(f"{value}_changed"),
+        null_safe_differs(F.col("first_value"), F.col("last_value")).alias(f"{value}_changed"),
     )
