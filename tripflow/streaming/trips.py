@@ -162,8 +162,13 @@ def key_bucket(key: str, buckets: int) -> F.Column:
 
 def write_buckets(df: DataFrame, path: str, key: str, buckets: int, replace_all: bool = False) -> None:
     """Write rows into their key buckets, replacing only the buckets present
-    (or, with ``replace_all``, the whole table)."""
+    (or, with ``replace_all``, the whole table).
+
+    Rows are first shuffled by bucket, so each bucket is written by one
+    task as one file instead of a file from every task.
+    """
     (df.withColumn(BUCKET_COL, key_bucket(key, buckets))
+     .repartition(F.col(BUCKET_COL))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .partitionBy(BUCKET_COL)
