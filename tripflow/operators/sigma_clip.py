@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import work_dir
+
 # Largest number of groups whose state is broadcast to every task.
 BROADCAST_MAX_GROUPS = 200_000
 
@@ -35,6 +37,7 @@ def sigma_clip(df: DataFrame, group: str, value: Column, k: float = 3.0,
     stddev are those of the final kept values.  Rows whose value is null
     or NaN take no part.
     """
+    work_dir(df.sparkSession)
     values = (df.select(F.col(group).alias("g"), value.alias("x"))
               .filter(F.col("x").isNotNull() & ~F.isnan("x"))
               .checkpoint())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.timestamps import parse_utc_wall_time
 from tripflow.schemas import PARTNER_LINE_SCHEMA
+from tripflow.session import work_dir
 
 JSON_WHITESPACE = " \t\r\n"
 
@@ -162,6 +163,7 @@ def discover_json_schema(parsed: DataFrame, max_depth: int = 32) -> DataFrame:
     checkpointed so that the next step does not parse the lines again.
     The per-step results are combined in one aggregation.
     """
+    work_dir(parsed.sparkSession)
     level = parsed.filter(F.col("__obj").isNotNull()).select(
         F.lit(None).cast("string").alias("prefix"), F.col("__obj").alias("value"))
     found = None
