@@ -28,7 +28,7 @@ from tripflow.schemas import (
 from tripflow.session import job_dir, table_path
 from tripflow.sources import fleet, partner
 from tripflow.sources import lake as lake_files
-from tripflow.sources.database import read_export_in_ranges
+from tripflow.sources.database import read_export_in_ranges, read_warehouse_query
 from tripflow.sources.trips import read_raw_trips, read_trip_files
 
 WAREHOUSE_TABLE = "warehouse_trips"
@@ -222,8 +222,6 @@ GROUP BY company
 
 def remote_report_query_job(spark: SparkSession, sf_dir: str, sql: str = REMOTE_REPORT_SQL) -> DataFrame:
     """Send report SQL to the warehouse that holds the loaded trips and read the result."""
-    from tripflow.sources.database import read_warehouse_query
-
     _warehouse(spark, sf_dir)
     return read_warehouse_query(spark, sql)
 

@@ -8,7 +8,7 @@ white space removed by the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,17 +66,17 @@ def fleet_snapshot_diff(vehicles: DataFrame) -> DataFrame:
     exports = rows.select("exported_at").distinct()
     order = exports.select(
         "exported_at",
-        F.lag("exported_at").over(_export_order()).alias("previous_at"),
+        F.lag("exported_at").over(Window.orderBy("exported_at")).alias("previous_at"),
     )
     later = rows.join(order.filter(F.col("previous_at").isNotNull()), "exported_at")
     earlier = rows.withColumnRenamed("exported_at", "previous_at").join(
         order.filter(F.col("previous_at").isNotNull()), "previous_at")
     attrs = [c for c in VEHICLE_COLUMNS if c != "taxi_id"]
-    l = later.select("exported_at", "taxi_id", *[F.col(c).alias(f"new_{c}") for c in attrs],
-                     F.lit(True).alias("in_new"))
-    e = earlier.select("exported_at", "taxi_id", *[F.col(c).alias(f"old_{c}") for c in attrs],
-                       F.lit(True).alias("in_old"))
-    both = l.join(e, ["exported_at", "taxi_id"], "full_outer")
+    newer = later.select("exported_at", "taxi_id", *[F.col(c).alias(f"new_{c}") for c in attrs],
+                         F.lit(True).alias("in_new"))
+    older = earlier.select("exported_at", "taxi_id", *[F.col(c).alias(f"old_{c}") for c in attrs],
+                           F.lit(True).alias("in_old"))
+    both = newer.join(older, ["exported_at", "taxi_id"], "full_outer")
     changed = F.lit(False)
     for c in attrs:
         changed = changed | null_safe_differs(F.col(f"new_{c}"), F.col(f"old_{c}"))
@@ -85,8 +85,3 @@ def fleet_snapshot_diff(vehicles: DataFrame) -> DataFrame:
               .when(changed, F.lit("update")))
     return both.select("exported_at", "taxi_id", change.alias("change")).filter(F.col("change").isNotNull())
 
-
-def _export_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("exported_at")

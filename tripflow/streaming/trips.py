@@ -22,18 +22,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips
-from tripflow.operators.merge import apply_changes, finish_change_state, merge_newer_versions
+from tripflow.operators.merge import (
+    apply_changes,
+    finish_change_state,
+    merge_newer_versions,
+    start_change_state,
+)
 from tripflow.operators.profiling import drop_null_columns
-from tripflow.schemas import CHANGED_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
+from tripflow.schemas import CHANGED_TRIP_COLUMNS, PARTNER_LINE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
 from tripflow.sources.trips import type_trip_rows
 
+
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder (searched recursively) as a stream of files, oldest first."""
@@ -137,8 +143,6 @@ def stream_partner_rides(spark: SparkSession, landing_dir: str, rides_sink: str,
     Two streams over the same landing folder, each with its own checkpoint
     and exactly-once file sink.  Returns (rides, quarantine).
     """
-    from tripflow.schemas import PARTNER_LINE_SCHEMA
-
     def lines() -> DataFrame:
         return with_parsed_lines(file_stream(spark, landing_dir, PARTNER_LINE_SCHEMA,
                                              max_files_per_trigger=max_files_per_trigger))
@@ -155,7 +159,7 @@ BUCKET_COL = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def key_bucket(key: str, buckets: int) -> F.Column:
+def key_bucket(key: str, buckets: int) -> Column:
     """The bucket of a key: a stable hash of it modulo the bucket count."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -199,8 +203,6 @@ def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFra
     Deleted trips stay in the table as tombstones (with their last change)
     and are left out of the returned rows.
     """
-    from tripflow.operators.merge import start_change_state
-
     initial = start_change_state(target)
     state_schema = initial.schema
 
