@@ -147,3 +147,11 @@ def taxi_utilisation_daily(curated: DataFrame) -> DataFrame:
         (F.sum("trip_duration") / 3600).alias("hours_driven"),
         F.sum("trip_miles").alias("miles"),
     )
+
+
+def company_daily_revenue(trips: DataFrame) -> DataFrame:
+    """(company, start_date, trips, fare, tips, extras, trip_total): sums per company and UTC start date."""
+    return trips.groupBy("company", utc_date("start_timestamp").alias("start_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.sum(c).alias(c) for c in ("fare", "tips", "extras", "trip_total")],
+    )

@@ -315,6 +315,11 @@ SELECT taxi_id, CAST(timezone('UTC', start_timestamp) AS DATE) AS start_date, CA
        sum(trip_duration) / 3600 AS hours_driven, sum(trip_miles) AS miles
 FROM curated GROUP BY 1, 2"""
 
+COMPANY_DAILY_REVENUE_SQL = f"""{CLEANED}
+SELECT company, CAST(timezone('UTC', start_timestamp) AS DATE) AS start_date, CAST(count(*) AS BIGINT) AS trips,
+       sum(fare) AS fare, sum(tips) AS tips, sum(extras) AS extras, sum(trip_total) AS trip_total
+FROM cleaned GROUP BY 1, 2"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -358,6 +363,7 @@ EXPECTED_SQL = {
     "rejects_by_company": REJECTS_BY_COMPANY_SQL,
     "partner_vs_portal_daily": PARTNER_VS_PORTAL_DAILY_SQL,
     "taxi_utilisation_daily": TAXI_UTILISATION_DAILY_SQL,
+    "company_daily_revenue": COMPANY_DAILY_REVENUE_SQL,
     # Streaming jobs end with the same rows as their batch counterparts.
     "ingest_new_trip_files": READ_TRIP_FILES_SQL,
     "stream_clean_enrich_trips": ENRICH_TRIPS_SQL,

@@ -432,3 +432,8 @@ def partner_vs_portal_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def taxi_utilisation_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, hours driven and miles per taxi and start date over curated trips."""
     return reports.taxi_utilisation_daily(enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir))))
+
+
+def company_daily_revenue_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fares, tips, extras and totals per company and start date over cleaned trips."""
+    return reports.company_daily_revenue(cleaning.clean_trips(_trips(spark, sf_dir)))
