@@ -49,7 +49,9 @@ def read_export_in_ranges(df: DataFrame, column: str, lower: int, upper: int,
 
     Each range is its own scan with its predicate pushed into the file
     reader, so row groups outside a range are skipped; the union holds
-    every row exactly once.
+    every row exactly once.  The skipping needs an export ordered by the
+    key, as a dump by primary key is; an unordered export is better read
+    with a single scan, since every range would then read every row group.
     """
     preds = [p.replace(f'"{column}"', f"`{column}`") for p in range_predicates(column, lower, upper, num_ranges)]
     return reduce(DataFrame.unionByName, [df.where(p) for p in preds])
