@@ -168,3 +168,26 @@ def test_raw_files_and_inventory(spark, scratch):
     inv = {(r.folder, r.extension): r for r in lake_file_inventory(files).collect()}
     assert inv[("finance/fares", "XLSX")].empty_files == 1
     assert inv[("finance/fares", "pdf")].total_bytes == 4
+
+
+def test_xml_round_trip(spark, scratch):
+    from tripflow.sources.files import write_xml
+    from tripflow.schemas import VEHICLE_XML_SCHEMA
+
+    # Made-up vehicle rows, one with an entity-worthy company name.
+    rows = [("active", "t1", "A & B", "P1", "2021", "hybrid", "true"),
+            ("retired", "t2", None, "P2", None, "gas", None)]
+    df = spark.createDataFrame(rows, VEHICLE_XML_SCHEMA)
+    path = os.path.join(scratch, "fleet_xml")
+    write_xml(df, path, "vehicle", "fleet")
+    back = read_xml(spark, path, "vehicle", VEHICLE_XML_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_parquet_zone_round_trip(spark, scratch):
+    from tripflow.plans.pipeline import write_zone
+
+    df = spark.createDataFrame([(1, float("nan"), None), (2, 1.5, "x")], "k int, x double, s string")
+    back = write_zone(df, os.path.join(scratch, "zone"))
+    got = sorted((r.k, repr(r.x), r.s) for r in back.collect())
+    assert got == [(1, "nan", None), (2, "1.5", "x")]

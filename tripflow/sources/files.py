@@ -66,6 +66,15 @@ def read_xml(spark: SparkSession, path: str, row_tag: str,
     return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
+def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str = "rows",
+              mode: str = "overwrite") -> None:
+    """XML files with one ``row_tag`` element per row inside a ``root_tag`` element.
+
+    Element names cannot hold spaces, so name columns accordingly first.
+    """
+    df.write.mode(mode).format("xml").option("rowTag", row_tag).option("rootTag", root_tag).save(path)
+
+
 def read_raw_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Any files of the lake, one row per file with path, modified_at, length, content.
 
