@@ -137,6 +137,9 @@ GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 10"""
 RIDES_PER_COMPANY_SQL = f"""{CURATED}
 SELECT company, CAST(count(*) AS BIGINT) AS total_rides FROM curated GROUP BY company"""
 
+CLEANED_RIDES_PER_COMPANY_SQL = f"""{CLEANED}
+SELECT company, CAST(count(*) AS BIGINT) AS total_rides FROM cleaned GROUP BY company"""
+
 RIDES_FOR_ONE_COMPANY_SQL = f"""{CURATED}
 SELECT company, CAST(count(*) AS BIGINT) AS total_rides FROM curated
 WHERE company = 'Lakefront Checker Cab Association' GROUP BY company"""
@@ -364,12 +367,4 @@ EXPECTED_SQL = {
     "partner_vs_portal_daily": PARTNER_VS_PORTAL_DAILY_SQL,
     "taxi_utilisation_daily": TAXI_UTILISATION_DAILY_SQL,
     "company_daily_revenue": COMPANY_DAILY_REVENUE_SQL,
-    # Streaming jobs end with the same rows as their batch counterparts.
-    "ingest_new_trip_files": READ_TRIP_FILES_SQL,
-    "stream_clean_enrich_trips": ENRICH_TRIPS_SQL,
-    "stream_rides_per_company": RIDES_PER_COMPANY_SQL.replace("FROM curated", "FROM cleaned"),
-    "stream_hourly_pickups": HOURLY_PICKUPS_SQL,
-    "stream_upsert_trip_changes": UPSERT_TRIP_CHANGES_SQL,
-    "stream_partner_rides": READ_PARTNER_JSON_SQL,
-    "incremental_staging_upsert": LATEST_TRIP_VERSIONS_SQL,
 }
