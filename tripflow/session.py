@@ -57,8 +57,13 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's outputs under the shared working folder."""
-    return "/".join([work_dir(spark), "tripflow", *parts])
+    """A folder for one job's outputs under the shared working folder.
+
+    The folder is specific to the Spark application, so concurrent sessions
+    never write into each other's outputs, while a rerun in the same
+    session replaces its own.
+    """
+    return "/".join([work_dir(spark), "tripflow", spark.sparkContext.applicationId, *parts])
 
 
 def table_path(sf_dir: str, name: str) -> str:
