@@ -191,3 +191,23 @@ def test_parquet_zone_round_trip(spark, scratch):
     back = write_zone(df, os.path.join(scratch, "zone"))
     got = sorted((r.k, repr(r.x), r.s) for r in back.collect())
     assert got == [(1, "nan", None), (2, "1.5", "x")]
+
+
+def test_json_lines_numbering_across_file_splits(spark, scratch):
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    bodies = {name: [GOOD.replace("R-1", f"R-{name}-{i}") for i in range(1, n + 1)]
+              for name, n in [("a.jsonl", 60), ("b.jsonl", 7)]}
+    for name, lines in bodies.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = partner.lines_from_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 2
+        got = {(os.path.basename(r.file_path), r.line_no): r.body for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(name, i + 1): body for name, lines in bodies.items() for i, body in enumerate(lines)}
+    assert got == want

@@ -14,7 +14,7 @@ breaks the array or displaces the hash, and the line is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,19 +137,29 @@ def malformed_partner_lines(lines: DataFrame) -> DataFrame:
 def lines_from_files(spark, path: str) -> DataFrame:
     """JSON-lines files as (file_path, line_no, landed_at, body) rows.
 
-    Line numbers are counted within each file; landed_at is the file's
-    modification time.  Each file is read whole by one task so that its
-    lines can be numbered.
+    Files are read as text in splits, so a large file is read by many
+    tasks.  Line numbers are counted per file without gathering a file:
+    every split's line count and first row id are aggregated (one small row
+    per split), a running sum over a file's splits gives each split's first
+    line number, and a line's number is that plus its position within the
+    split.  landed_at is the file's modification time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.posexplode(F.split(F.regexp_replace(text, r"\r?\n$", ""), r"\r?\n")).alias("pos", "body"),
+    text = spark.read.text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    return lines.select("file_path", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_no"),
-                        "landed_at", "body")
+    blocks = text.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("block_lines"), F.min("row_id").alias("first_row_id"))
+    in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_path", "block_start", "first_row_id",
+        F.coalesce(F.sum("block_lines").over(in_file), F.lit(0)).alias("lines_before"))
+    numbered = text.join(offsets, ["file_path", "block_start"])
+    line_no = F.col("lines_before") + (F.col("row_id") - F.col("first_row_id")) + 1
+    return numbered.select("file_path", line_no.cast(T.IntegerType()).alias("line_no"), "landed_at", "body")
 
 
 def discover_json_schema(parsed: DataFrame, max_depth: int = 32) -> DataFrame:
