@@ -37,7 +37,15 @@ from tripflow.operators.merge import (
 from tripflow.operators.profiling import drop_null_columns
 from tripflow.schemas import CHANGED_TRIP_COLUMNS, PARTNER_LINE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
-from tripflow.sources.trips import type_trip_rows
+from tripflow.operators.columns import rename_columns
+from tripflow.sources.trips import PORTAL_HEADER_NAMES, type_trip_rows
+
+
+# The portal's CSV export: the declared trip types under the export's header names.
+PORTAL_CSV_SCHEMA = T.StructType([
+    T.StructField({v: k for k, v in PORTAL_HEADER_NAMES.items()}.get(f.name, f.name), f.dataType)
+    for f in RAW_TRIP_SCHEMA.fields
+])
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
@@ -45,7 +53,7 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt
     """A landing folder (searched recursively) as a stream of files, oldest first."""
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", True)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir).select(*schema.fieldNames())
@@ -53,8 +61,17 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt
 
 def trip_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed trip rows of the trip files as they land."""
-    return type_trip_rows(file_stream(spark, landing_dir, RAW_TRIP_SCHEMA, fmt, max_files_per_trigger))
+    """Typed trip rows of the trip files as they land.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV files are the portal's export,
+    whose header names are mapped to the project's names.
+    """
+    if fmt == "csv":
+        raw = file_stream(spark, landing_dir, PORTAL_CSV_SCHEMA, fmt, max_files_per_trigger)
+        raw = rename_columns(raw, {h: s for h, s in PORTAL_HEADER_NAMES.items()})
+    else:
+        raw = file_stream(spark, landing_dir, RAW_TRIP_SCHEMA, fmt, max_files_per_trigger)
+    return type_trip_rows(raw)
 
 
 def run_available(writer) -> None:
