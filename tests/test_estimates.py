@@ -154,3 +154,15 @@ def test_trips_by_fuel_type_matches_pandas_join(spark, trips):
     mine = pdf["taxi_id"] == some_taxi
     assert got == {("electric", True): (int(mine.sum()), 1),
                    (None, None): (int((~mine).sum()), int(pdf.loc[~mine, "taxi_id"].nunique()))}
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    first = sorted(map(tuple, jobs.sample_trips_job(spark, data_dir()).collect()), key=str)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        again = jobs.sample_trips_job(spark, data_dir())
+        assert again.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, again.collect()), key=str) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

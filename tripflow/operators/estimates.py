@@ -63,10 +63,26 @@ def approx_fare_per_mile_quantiles(trips: DataFrame) -> DataFrame:
                                       ["p50", "p90", "p99"])
 
 
+# A prime modulus for turning a 64-bit hash into a uniform draw.
+SAMPLE_MODULUS = 1_000_000_007
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    Sampling runs inside each task without a shuffle; the same seed on the
-    same input files gives the same rows.
+    Spark's own sampler: the same seed gives the same rows as long as the
+    input is split into the same partitions.
     """
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def sample_rows_by_key(df: DataFrame, key: Sequence[str], fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row with probability ``fraction``, decided by a hash of its key.
+
+    ``key`` must identify an input row, such as its file and row index; the
+    decision then depends only on the seed and the row, never on how the
+    input is split, so reruns and retries keep the same rows.  Narrow: no
+    shuffle.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(SAMPLE_MODULUS))
+    return df.filter(draw < F.lit(int(fraction * SAMPLE_MODULUS)))

@@ -29,7 +29,7 @@ from tripflow.session import job_dir, table_path
 from tripflow.sources import fleet, partner
 from tripflow.sources import lake as lake_files
 from tripflow.sources.database import read_export_in_ranges, read_warehouse_query
-from tripflow.sources.trips import read_raw_trips, read_trip_files
+from tripflow.sources.trips import read_raw_trips, read_trip_files, type_trip_rows
 
 WAREHOUSE_TABLE = "warehouse_trips"
 STAGING_TABLE = "staging_trips"
@@ -386,8 +386,16 @@ SAMPLE_SEED = 20240301
 
 def sample_trips_job(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE_FRACTION,
                      seed: int = SAMPLE_SEED) -> DataFrame:
-    """A one-percent random sample of cleaned trips."""
-    return estimates.sample_rows(cleaning.clean_trips(_trips(spark, sf_dir)), fraction, seed)
+    """A one-percent random sample of cleaned trips.
+
+    Each row is drawn by a hash of the seed and its position in the landed
+    files (file path and row index), so every occurrence of a repeated row
+    is drawn separately and the sample does not depend on partitioning.
+    """
+    raw = read_raw_trips(spark, table_path(sf_dir, "trip_records")).select(
+        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    cleaned = cleaning.clean_trips(type_trip_rows(raw))
+    return estimates.sample_rows_by_key(cleaned, ["__file", "__row"], fraction, seed).drop("__file", "__row")
 
 
 def sigma_clip_fare_per_mile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
