@@ -114,3 +114,30 @@ def test_partitioned_rewrite_replaces_only_touched_dates(spark, scratch):
     update = spark.createDataFrame([(9, d(2024, 3, 2))], "id int, start_date date")
     after = write_partitioned(update, path, "start_date")
     assert rows(after) == sorted([(1, d(2024, 3, 1)), (2, d(2024, 3, 1)), (9, d(2024, 3, 2)), (4, None)], key=str)
+
+
+def test_fare_per_mile_is_a_mean_of_ratios(spark):
+    from tripflow.operators.reports import avg_fare_per_mile_by_company
+
+    df = spark.createDataFrame([("c", 10.0, 1.0), ("c", 10.0, 5.0), ("c", 10.0, 0.0)],
+                               "company string, fare double, trip_miles double")
+    assert avg_fare_per_mile_by_company(df).first().avg_fare_per_mile == 6.0
+
+
+def test_combine_sources_aligns_by_name(spark):
+    from tripflow.operators.combine import combine_sources
+
+    a = spark.createDataFrame([(1, "x1")], "k int, x string")
+    b = spark.createDataFrame([(2, "y2")], "k int, y string")
+    out = combine_sources({"a": a, "b": b})
+    assert out.columns == ["k", "x", "y", "source"]
+    assert rows(out) == [(1, "x1", None, "a"), (2, None, "y2", "b")]
+
+
+def test_rides_per_company_sum_to_the_row_count(spark):
+    from conftest import data_dir
+    from tripflow.operators.reports import rides_per_company
+    from tripflow.sources.trips import read_trip_files
+
+    trips = read_trip_files(spark, data_dir() + "/trip_records.parquet")
+    assert rides_per_company(trips).agg(F.sum("total_rides")).first()[0] == trips.count()
