@@ -28,10 +28,9 @@ def spark():
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="tripflow-test-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
