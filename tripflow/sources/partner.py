@@ -14,7 +14,7 @@ breaks the array or displaces the hash, and the line is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,7 +134,7 @@ def malformed_partner_lines(lines: DataFrame) -> DataFrame:
     return malformed_lines(with_parsed_lines(lines))
 
 
-def lines_from_files(spark, path: str) -> DataFrame:
+def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as (file_path, line_no, landed_at, body) rows.
 
     Files are read as text in splits, so a large file is read by many
