@@ -183,8 +183,7 @@ GROUP BY payment_type
 
 
 def adhoc_view_query_job(spark: SparkSession, sf_dir: str, sql: str = ADHOC_SQL) -> DataFrame:
-    """Name the typed trips ``trips`` and run ad-hoc SQL on them (default:
-    trips and average fare per payment type)."""
+    """Ad-hoc SQL over the typed trips, named ``trips`` (default: trips and average fare per payment type)."""
     return reports.query_view(_trips(spark, sf_dir), "trips", sql)
 
 
