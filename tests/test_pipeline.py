@@ -79,3 +79,12 @@ def test_views_and_load_stamp(spark):
     stamped = add_load_ts(df, dt.datetime(2024, 1, 1))
     assert stamped.select("load_ts").distinct().count() == 1
     assert add_load_ts(df).select("load_ts").distinct().count() == 1
+
+
+def test_job_runner_writes_a_result(spark, scratch):
+    from tripflow.plans import run_job
+
+    assert "top_pickup_areas" in run_job.available_jobs()
+    out = os.path.join(scratch, "top")
+    assert run_job.run("top_pickup_areas", data_dir("sf0.001"), out) == 10
+    assert spark.read.parquet(out).count() == 10
