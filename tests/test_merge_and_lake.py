@@ -141,3 +141,24 @@ def test_rides_per_company_sum_to_the_row_count(spark):
 
     trips = read_trip_files(spark, data_dir() + "/trip_records.parquet")
     assert rides_per_company(trips).agg(F.sum("total_rides")).first()[0] == trips.count()
+
+
+def test_generic_upsert_by_version_with_delete_flag(spark):
+    from tripflow.operators.merge import upsert
+
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    staged = spark.createDataFrame(
+        [(2, "x", 1, False), (2, "y", 2, False), (3, None, 1, True), (4, "d", 1, False), (5, None, 1, True)],
+        "k int, v string, version int, is_deleted boolean")
+    merged = upsert(target, staged, "k", "version", "is_deleted")
+    assert rows(merged) == [(1, "a"), (2, "y"), (4, "d")]
+    assert rows(upsert(merged, staged, "k", "version", "is_deleted")) == rows(merged)
+
+
+def test_generic_upsert_matches_composite_keys_null_safely(spark):
+    from tripflow.operators.merge import upsert
+
+    target = spark.createDataFrame([("a", None, 1), ("a", "x", 2)], "k1 string, k2 string, v int")
+    staged = spark.createDataFrame([("a", None, 9)], "k1 string, k2 string, v int")
+    assert rows(upsert(target, staged, ["k1", "k2"])) == rows(spark.createDataFrame(
+        [("a", None, 9), ("a", "x", 2)], "k1 string, k2 string, v int"))

@@ -1,16 +1,18 @@
 """Merging changes into a production table: update, delete and insert.
 
-Plain Parquet has no MERGE statement, so a merge is a keyed full outer
-join of the production rows with the staged changes, written to a new
-location by the caller.  Two forms are provided:
+Plain Parquet has no MERGE statement, so a merge is a keyed join of the
+production rows with the staged changes, written to a new location by the
+caller.  Three forms are provided:
 
 * ``upsert_changes`` applies a change feed: per key only the change with
   the greatest sequence number counts; deletes remove, upserts replace
   the changed columns or insert a new row.
 * ``merge_newer_versions`` merges a batch of full rows: a row replaces the
   production row only when its version is greater.
+* ``upsert`` replaces whole rows by the newest staged version per key, with
+  an optional delete flag and composite keys.
 
-Both are idempotent: applying the same batch again changes nothing.
+All are idempotent: applying the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -93,3 +95,31 @@ def merge_newer_versions(production: DataFrame, batch: DataFrame, key: str = "tr
     rows, so replaying a batch changes nothing.
     """
     return pick_per_key(production.unionByName(batch), [key], [version])
+
+
+def upsert(target: DataFrame, staged: DataFrame, keys: str | Sequence[str], version_col: str | None = None,
+           delete_col: str | None = None) -> DataFrame:
+    """Merge staged rows into a target table by whole-row replacement.
+
+    Per key (one or several columns, matched null-safely) the staged row with
+    the greatest ``version_col`` counts; without a version column the
+    staged keys must be unique.  A counted row whose ``delete_col`` is true
+    removes the key; any other counted row replaces the target row or is
+    inserted.  Target columns missing from the staged rows become null.
+
+    Planned as an anti join of the target with the staged keys plus a union
+    of the staged rows, so target rows are only filtered, never combined.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    latest = staged if version_col is None else pick_per_key(staged, keys, [version_col])
+    staged_keys = latest.select(*[F.col(k).alias(f"__staged_{k}") for k in keys])
+    match = None
+    for k in keys:
+        cond = target[k].eqNullSafe(staged_keys[f"__staged_{k}"])
+        match = cond if match is None else match & cond
+    untouched = target.join(staged_keys, match, "left_anti")
+    kept = latest if delete_col is None else latest.filter(~F.coalesce(F.col(delete_col), F.lit(False)))
+    replacements = kept.select(*[
+        F.col(c) if c in latest.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
+        for c in target.columns])
+    return untouched.unionByName(replacements)
