@@ -53,6 +53,7 @@ def test_export_reports_manifest(spark, scratch):
 
 
 def test_staging_casts_and_drops_empty_columns(spark, scratch):
+    # Made-up batch: one convertible row, one row of junk text, and a column that is always empty.
     batch = spark.createDataFrame([("1", "2024-03-01 10:00:00", None), ("x", "junk", None)],
                                   "n string, ts string, empty string")
     staged = pipeline.load_staging(batch, "staging_test", os.path.join(scratch, "stg"),

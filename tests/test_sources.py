@@ -159,6 +159,7 @@ def test_json_round_trip(spark, scratch):
 def test_raw_files_and_inventory(spark, scratch):
     base = os.path.join(scratch, "lake", "raw", "other", "finance", "fares", "2024-03-01")
     os.makedirs(base)
+    # Made-up file contents: only the magic bytes of a spreadsheet and a PDF, and an empty file.
     for name, data in [("a.xlsx", b"PK\x03\x04"), ("b.XLSX", b""), ("c.pdf", b"%PDF")]:
         with open(os.path.join(base, name), "wb") as f:
             f.write(data)
