@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import safe_ratio
@@ -155,3 +155,15 @@ def company_daily_revenue(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         *[F.sum(c).alias(c) for c in ("fare", "tips", "extras", "trip_total")],
     )
+
+
+def payment_mix_by_area(trips: DataFrame) -> DataFrame:
+    """(pickup_community_area, payment_type, trips, share): trips per area and payment type,
+    and that type's share of the area's trips.
+
+    The share comes from a window over the aggregated rows (one per area and
+    payment type), never over the trips themselves.
+    """
+    counts = trips.groupBy("pickup_community_area", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
+    area_total = F.sum("trips").over(Window.partitionBy("pickup_community_area"))
+    return counts.withColumn("share", F.col("trips") / area_total)

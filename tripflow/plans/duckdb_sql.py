@@ -323,6 +323,12 @@ SELECT company, CAST(timezone('UTC', start_timestamp) AS DATE) AS start_date, CA
        sum(fare) AS fare, sum(tips) AS tips, sum(extras) AS extras, sum(trip_total) AS trip_total
 FROM cleaned GROUP BY 1, 2"""
 
+PAYMENT_MIX_BY_AREA_SQL = f"""{CLEANED},
+c AS (SELECT pickup_community_area, payment_type, count(*) AS trips FROM cleaned GROUP BY 1, 2)
+SELECT pickup_community_area, payment_type, CAST(trips AS BIGINT) AS trips,
+       trips / sum(trips) OVER (PARTITION BY pickup_community_area) AS share
+FROM c"""
+
 # Query name to the statement of its result.
 EXPECTED_SQL = {
     "read_trip_files": READ_TRIP_FILES_SQL,
@@ -367,4 +373,5 @@ EXPECTED_SQL = {
     "partner_vs_portal_daily": PARTNER_VS_PORTAL_DAILY_SQL,
     "taxi_utilisation_daily": TAXI_UTILISATION_DAILY_SQL,
     "company_daily_revenue": COMPANY_DAILY_REVENUE_SQL,
+    "payment_mix_by_area": PAYMENT_MIX_BY_AREA_SQL,
 }

@@ -444,3 +444,8 @@ def taxi_utilisation_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_daily_revenue_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fares, tips, extras and totals per company and start date over cleaned trips."""
     return reports.company_daily_revenue(cleaning.clean_trips(_trips(spark, sf_dir)))
+
+
+def payment_mix_by_area_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips per pickup area and payment type, with each type's share of the area."""
+    return reports.payment_mix_by_area(cleaning.clean_trips(_trips(spark, sf_dir)))
