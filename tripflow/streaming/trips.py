@@ -34,7 +34,6 @@ from tripflow.operators.merge import (
     merge_newer_versions,
     start_change_state,
 )
-from tripflow.operators.profiling import drop_null_columns
 from tripflow.schemas import CHANGED_TRIP_COLUMNS, PARTNER_LINE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
 from tripflow.operators.columns import rename_columns
@@ -253,16 +252,26 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
     schema = stream.schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        drop_null_columns(batch).write.mode("overwrite").parquet(staging_dir)
+        batch = batch.persist()
+        try:
+            # One pass finds the batch's empty columns and the buckets it touches.
+            profile = batch.agg(
+                F.count(F.lit(1)).alias("__rows"),
+                *[F.count(F.col(c)).alias(c) for c in batch.columns],
+                F.collect_set(key_bucket("trip_id", buckets)).alias("__buckets"),
+            ).first()
+            if profile["__rows"] == 0:
+                return
+            empty = [c for c in batch.columns if profile[c] == 0]
+            batch.drop(*empty).write.mode("overwrite").parquet(staging_dir)
+        finally:
+            batch.unpersist()
         staged = spark.createDataFrame([], schema).unionByName(
             spark.read.parquet(staging_dir), allowMissingColumns=True)
-        touched = touched_buckets(staged, "trip_id", buckets)
-        if not touched:
-            return
         if batch_id == 0:
             current = spark.createDataFrame([], schema)
         else:
-            current = read_buckets(spark, production_dir, schema, touched)
+            current = read_buckets(spark, production_dir, schema, sorted(profile["__buckets"]))
         write_buckets(merge_newer_versions(current, staged), production_dir, "trip_id", buckets)
 
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
