@@ -162,3 +162,27 @@ def test_generic_upsert_matches_composite_keys_null_safely(spark):
     staged = spark.createDataFrame([("a", None, 9)], "k1 string, k2 string, v int")
     assert rows(upsert(target, staged, ["k1", "k2"])) == rows(spark.createDataFrame(
         [("a", None, 9), ("a", "x", 2)], "k1 string, k2 string, v int"))
+
+
+def test_change_without_op_is_an_upsert_and_keyless_changes_are_ignored(spark):
+    target = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    changes = spark.createDataFrame([("a", None, 5, 9.0), (None, "upsert", 6, 7.0)],
+                                    "k string, op string, seq int, v double")
+    merged = upsert_changes(target, changes, "k", "seq", "op", ["v"])
+    assert rows(merged) == [("a", 9.0), ("b", 2.0)]
+    assert rows(upsert_changes(merged, changes, "k", "seq", "op", ["v"])) == rows(merged)
+
+
+def test_range_predicates_for_a_span_of_one():
+    from tripflow.sources.database import range_predicates
+
+    assert range_predicates("k", 0, 1, 4) == ["1 = 1"]
+    assert range_predicates("k", 5, 5, 3) == ["1 = 1"]
+
+
+def test_sigma_clip_keeps_equal_values(spark):
+    from tripflow.operators.sigma_clip import sigma_clip
+
+    df = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 0.7)] * 7, "g string, x double")
+    got = {r.g: (r.kept, r.removed, r.rounds) for r in sigma_clip(df, "g", F.col("x")).collect()}
+    assert got == {"a": (3, 0, 0), "b": (7, 0, 0)}

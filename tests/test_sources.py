@@ -212,3 +212,36 @@ def test_json_lines_numbering_across_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(name, i + 1): body for name, lines in bodies.items() for i, body in enumerate(lines)}
     assert got == want
+
+
+def test_json_lines_in_subfolders(spark, scratch):
+    for day in ("2024-01-01", "2024-01-02"):
+        os.makedirs(os.path.join(scratch, "rides", day))
+        with open(os.path.join(scratch, "rides", day, "a.jsonl"), "w") as f:
+            f.write(GOOD + "\n" + GOOD + "\n")
+    lines = partner.lines_from_files(spark, os.path.join(scratch, "rides"))
+    assert sorted((os.path.basename(os.path.dirname(r.file_path)), r.line_no) for r in lines.collect()) == [
+        ("2024-01-01", 1), ("2024-01-01", 2), ("2024-01-02", 1), ("2024-01-02", 2)]
+
+
+def test_empty_files_skip_hidden_folders_and_follow_globs(spark, scratch):
+    base = os.path.join(scratch, "lake")
+    # Made-up files: empty ones in a write's temporary and staging folders, an
+    # upload still in progress, and two real empty files.
+    for rel in ["_temporary/0/part.xlsx", ".staging/tmp.xlsx", "up.xlsx._COPYING_", "a.xlsx", "b.xls"]:
+        os.makedirs(os.path.dirname(os.path.join(base, rel)), exist_ok=True)
+        open(os.path.join(base, rel), "wb").close()
+    got = sorted(os.path.basename(r.path) for r in read_raw_files(spark, base).collect())
+    assert got == ["a.xlsx", "b.xls"]
+    got = sorted(os.path.basename(r.path) for r in read_raw_files(spark, base, "*.{xlsx,xls}").collect())
+    assert got == ["a.xlsx", "b.xls"]
+
+
+def test_snapshot_diff_counts_an_empty_export(spark):
+    empty = '<?xml version="1.0"?><fleet exported="2024-03-10T06:00:00"></fleet>'
+    files = spark.createDataFrame([("a.xml", dt.datetime(2024, 3, 1, 6), XML),
+                                   ("b.xml", dt.datetime(2024, 3, 10, 6), empty),
+                                   ("c.xml", dt.datetime(2024, 3, 22, 6), XML)], FLEET_FILE_SCHEMA)
+    diff = {(r.exported_at.day, r.taxi_id, r.change)
+            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), files).collect()}
+    assert diff == {(10, t, "delete") for t in ("t1", "t2", "t3")} | {(22, t, "insert") for t in ("t1", "t2", "t3")}

@@ -36,7 +36,10 @@ def rule_checks(df: DataFrame, columns: Iterable[str] | None = None,
 
     ``columns`` are those that must all hold a value (default: every column).
     A comparison with null is not a pass, so each check is wrapped in
-    ``coalesce(..., false)``.
+    ``coalesce(..., false)``.  Comparisons follow Spark's ordering, where
+    NaN is above every number: NaN passes the positive checks and fails the
+    speed limit, so NaN is only rejected as missing by ``incomplete``, which
+    covers every column unless ``columns`` narrows it.
     """
     passes = {
         "incomplete": all_present(df, columns),

@@ -45,9 +45,12 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
     """Apply a batch of changes to a change state (see ``start_change_state``).
 
     Within the batch the change with the greatest sequence per key counts;
-    it applies only when newer than the key's last applied change.
+    it applies only when newer than the key's last applied change.  A change
+    without a key cannot be matched and is ignored; a change whose op is
+    not the delete value (null included) is an upsert.
     """
-    staged = pick_per_key(changes.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
+    keyed = changes.filter(F.col(key).isNotNull())
+    staged = pick_per_key(keyed.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
     staged = staged.select(
         key,
         F.col(seq_col).alias("__new_seq"),
@@ -57,7 +60,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
     joined = state.join(staged, key, "full_outer")
     applies = F.col("__new_seq").isNotNull() & (
         F.col(SEQ_COL).isNull() | (F.col("__new_seq") > F.col(SEQ_COL)))
-    is_delete = F.col("__new_op") == F.lit(delete_value)
+    is_delete = F.coalesce(F.col("__new_op") == F.lit(delete_value), F.lit(False))
     updated = {
         c: F.when(applies & ~is_delete, F.col(f"__new_{c}")).otherwise(F.col(c))
         for c in update_columns

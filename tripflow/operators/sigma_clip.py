@@ -23,6 +23,11 @@ from tripflow.session import work_dir
 # Largest number of groups whose state is broadcast to every task.
 BROADCAST_MAX_GROUPS = 200_000
 
+# Distances from the mean within this fraction of it are rounding, not
+# spread: equal values whose mean is off by one unit in the last place, and
+# whose deviation comes out as exactly zero, all stay.
+ROUNDING_TOLERANCE = 1e-12
+
 
 def _join_state(values: DataFrame, state: DataFrame, groups: int) -> DataFrame:
     side = F.broadcast(state) if groups <= BROADCAST_MAX_GROUPS else state
@@ -54,7 +59,8 @@ def sigma_clip(df: DataFrame, group: str, value: Column, k: float = 3.0,
         n_active = active.count()
         if n_active == 0:
             break
-        inside = F.forall("bounds", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(k) * b["s"])
+        inside = F.forall("bounds", lambda b: F.abs(F.col("x") - b["m"]) <= F.greatest(
+            F.lit(k) * b["s"], F.abs(b["m"]) * F.lit(ROUNDING_TOLERANCE)))
         stats = (_join_state(values, active.select("sg", "bounds"), n_active)
                  .filter(inside)
                  .groupBy(F.col("sg").alias("stats_g")).agg(

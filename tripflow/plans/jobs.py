@@ -279,9 +279,12 @@ def _partner_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(PARTNER_LINE_SCHEMA).parquet(table_path(sf_dir, "partner_rides_json"))
 
 
+def _registry_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.schema(FLEET_FILE_SCHEMA).parquet(table_path(sf_dir, "fleet_registry_xml"))
+
+
 def _vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    files = spark.read.schema(FLEET_FILE_SCHEMA).parquet(table_path(sf_dir, "fleet_registry_xml"))
-    return fleet.vehicles_from_xml(files)
+    return fleet.vehicles_from_xml(_registry_files(spark, sf_dir))
 
 
 def _lake_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -323,7 +326,7 @@ def current_fleet_registry_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_snapshot_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive registry exports."""
-    return fleet.fleet_snapshot_diff(_vehicles(spark, sf_dir))
+    return fleet.fleet_snapshot_diff(_vehicles(spark, sf_dir), _registry_files(spark, sf_dir))
 
 
 def list_lake_files_job(spark: SparkSession, sf_dir: str, suffix: str = ".xlsx") -> DataFrame:

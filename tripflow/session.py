@@ -64,6 +64,12 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tripflow", spark.sparkContext.applicationId, *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a landed source table inside a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")

@@ -24,9 +24,9 @@ def range_predicates(column: str, lower: int, upper: int, num_ranges: int) -> li
     """
     if num_ranges < 1:
         raise ValueError("num_ranges must be at least 1")
-    if num_ranges == 1 or upper <= lower:
+    num_ranges = min(num_ranges, max(upper - lower, 1))
+    if num_ranges == 1:
         return ["1 = 1"]
-    num_ranges = min(num_ranges, upper - lower)
     bounds = [lower + (upper - lower) * i // num_ranges for i in range(1, num_ranges)]
     quoted = f'"{column}"'
     preds = [f"{quoted} < {bounds[0]} OR {quoted} IS NULL"]

@@ -102,17 +102,24 @@ def read_raw_files(spark: SparkSession, path: str, glob: str | None = None) -> D
 
 
 def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[tuple[str, int]]:
-    """(path, modification millis) of the zero-length files under a folder."""
-    import fnmatch
+    """(path, modification millis) of the zero-length files under a folder.
 
+    Like Spark's own listing, files inside hidden or underscore folders
+    (``_temporary``, ``.staging``), hidden files and uploads still in
+    progress are skipped; ``glob`` is a Hadoop glob on the file name.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root_uri = fs.makeQualified(root).toString().rstrip("/")
+    name_filter = jvm.org.apache.hadoop.fs.GlobFilter(glob) if glob else None
     found = []
     it = fs.listFiles(root, True)
     while it.hasNext():
         status = it.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith((".", "_")) and (glob is None or fnmatch.fnmatch(name, glob)):
-            found.append((status.getPath().toString(), status.getModificationTime()))
+        file_path = status.getPath()
+        relative = file_path.toString()[len(root_uri):].strip("/").split("/")
+        hidden = any(part.startswith((".", "_")) for part in relative) or file_path.getName().endswith("._COPYING_")
+        if status.getLen() == 0 and not hidden and (name_filter is None or name_filter.accept(file_path)):
+            found.append((file_path.toString(), status.getModificationTime()))
     return found

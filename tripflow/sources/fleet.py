@@ -53,17 +53,19 @@ def current_fleet_registry(vehicles: DataFrame) -> DataFrame:
     return pick_per_key(rows, ["taxi_id"], ["exported_at"])
 
 
-def fleet_snapshot_diff(vehicles: DataFrame) -> DataFrame:
+def fleet_snapshot_diff(vehicles: DataFrame, exports: DataFrame | None = None) -> DataFrame:
     """Inserts, updates and deletes between consecutive full exports.
 
     (exported_at, taxi_id, change): each export after the first is compared
     with the export just before it; exports are ordered by exported_at.
-    The list of exports is small (one row per export), so ordering it needs
-    no shuffle of vehicle rows; the vehicle rows meet in one keyed full
-    outer join on (export, taxi_id).
+    ``exports`` lists the exports by exported_at (default: those that hold
+    a vehicle); pass the export files so that an export listing no vehicle
+    still counts and deletes every taxi.  The list is small (one row per
+    export), so ordering it needs no shuffle of vehicle rows; the vehicle
+    rows meet in one keyed full outer join on (export, taxi_id).
     """
     rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at")
-    exports = rows.select("exported_at").distinct()
+    exports = (rows if exports is None else exports).select("exported_at").distinct()
     order = exports.select(
         "exported_at",
         F.lag("exported_at").over(Window.orderBy("exported_at")).alias("previous_at"),

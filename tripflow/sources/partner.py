@@ -137,20 +137,23 @@ def malformed_partner_lines(lines: DataFrame) -> DataFrame:
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as (file_path, line_no, landed_at, body) rows.
 
-    Files are read as text in splits, so a large file is read by many
-    tasks.  Line numbers are counted per file without gathering a file:
-    every split's line count and first row id are aggregated (one small row
-    per split), a running sum over a file's splits gives each split's first
-    line number, and a line's number is that plus its position within the
-    split.  landed_at is the file's modification time.
+    Files under ``path`` (searched recursively) are read as text in
+    splits, so a large file is read by many tasks.  Line numbers are counted
+    per file without gathering a file: every split's line count and first
+    row id are aggregated (one small row per split), a running sum over a
+    file's splits gives each split's first line number, and a line's number
+    is that plus its position within the split.  The scanned lines are
+    checkpointed first, so both uses see the same splits and row ids.
+    landed_at is the file's modification time.
     """
-    text = spark.read.text(path).select(
+    work_dir(spark)
+    text = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("row_id"),
-    )
+    ).checkpoint()
     blocks = text.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("block_lines"), F.min("row_id").alias("first_row_id"))
     in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,8 @@ text becomes timestamps, so batch and streaming jobs type rows alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +74,31 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return type_trip_rows(read_raw_trips(spark, path))
 
 
+def portal_csv_schema(header: Sequence[str]) -> T.StructType:
+    """A CSV schema in header order: the declared type for each known column
+    (under its portal or project name), text for any other column."""
+    types = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
+    return T.StructType([T.StructField(h, types.get(PORTAL_HEADER_NAMES.get(h, h), T.StringType()))
+                         for h in header])
+
+
+def normalize_trip_columns(raw: DataFrame) -> DataFrame:
+    """Project names for portal headers, missing export columns as null, and
+    the declared columns first with any other columns after them."""
+    raw = rename_columns(raw, PORTAL_HEADER_NAMES)
+    extra = [c for c in raw.columns if c not in RAW_TRIP_COLUMNS]
+    missing = {
+        c: F.lit(None).cast(RAW_TRIP_SCHEMA[c].dataType)
+        for c in RAW_TRIP_COLUMNS if c not in raw.columns
+    }
+    raw = raw.withColumns(missing) if missing else raw
+    return raw.select(*RAW_TRIP_COLUMNS, *[F.col(f"`{c}`") for c in extra])
+
+
+# The export's header in the portal's own names, in declared order.
+PORTAL_HEADER = [{v: k for k, v in PORTAL_HEADER_NAMES.items()}.get(c, c) for c in RAW_TRIP_COLUMNS]
+
+
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed trip rows from the portal's CSV files, with spaced or snake_case headers.
 
@@ -80,14 +107,4 @@ def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     read as text and passes through.
     """
     header = spark.read.option("header", True).csv(path).columns
-    snake = [PORTAL_HEADER_NAMES.get(h, h) for h in header]
-    types = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
-    declared = T.StructType([T.StructField(h, types.get(s, T.StringType())) for h, s in zip(header, snake)])
-    raw = rename_columns(read_csv(spark, path, schema=declared), dict(zip(header, snake)))
-    extra = [c for c in raw.columns if c not in RAW_TRIP_COLUMNS]
-    missing = {
-        c: F.lit(None).cast(RAW_TRIP_SCHEMA[c].dataType)
-        for c in RAW_TRIP_COLUMNS if c not in raw.columns
-    }
-    raw = raw.withColumns(missing) if missing else raw
-    return type_trip_rows(raw.select(*RAW_TRIP_COLUMNS, *[F.col(f"`{c}`") for c in extra]))
+    return type_trip_rows(normalize_trip_columns(read_csv(spark, path, schema=portal_csv_schema(header))))

@@ -20,7 +20,7 @@ nothing new adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +36,8 @@ from tripflow.operators.merge import (
 )
 from tripflow.schemas import CHANGED_TRIP_COLUMNS, PARTNER_LINE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
-from tripflow.operators.columns import rename_columns
-from tripflow.sources.trips import PORTAL_HEADER_NAMES, type_trip_rows
-
-
-# The portal's CSV export: the declared trip types under the export's header names.
-PORTAL_CSV_SCHEMA = T.StructType([
-    T.StructField({v: k for k, v in PORTAL_HEADER_NAMES.items()}.get(f.name, f.name), f.dataType)
-    for f in RAW_TRIP_SCHEMA.fields
-])
+from tripflow.session import path_exists
+from tripflow.sources.trips import PORTAL_HEADER, normalize_trip_columns, portal_csv_schema, type_trip_rows
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
@@ -59,15 +52,17 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt
 
 
 def trip_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, header: Sequence[str] | None = None) -> DataFrame:
     """Typed trip rows of the trip files as they land.
 
-    ``fmt`` is ``parquet`` or ``csv``; CSV files are the portal's export,
-    whose header names are mapped to the project's names.
+    ``fmt`` is ``parquet`` or ``csv``.  CSV files are the portal's export:
+    ``header`` names their columns in file order (portal or project names;
+    default: the export's 24 columns), known columns get their declared
+    type, and missing export columns are null.
     """
     if fmt == "csv":
-        raw = file_stream(spark, landing_dir, PORTAL_CSV_SCHEMA, fmt, max_files_per_trigger)
-        raw = rename_columns(raw, {h: s for h, s in PORTAL_HEADER_NAMES.items()})
+        schema = portal_csv_schema(header or PORTAL_HEADER)
+        raw = normalize_trip_columns(file_stream(spark, landing_dir, schema, fmt, max_files_per_trigger))
     else:
         raw = file_stream(spark, landing_dir, RAW_TRIP_SCHEMA, fmt, max_files_per_trigger)
     return type_trip_rows(raw)
@@ -217,20 +212,25 @@ def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFra
     A change applies only when its change_seq is greater than the last one
     applied to its trip, so redelivered and superseded changes do nothing.
     Deleted trips stay in the table as tombstones (with their last change)
-    and are left out of the returned rows.
+    and are left out of the returned rows.  Production is created from
+    ``target`` only when ``production_dir`` does not exist yet; a later run,
+    even with a new checkpoint, continues from the table as it is.
     """
     initial = start_change_state(target)
     state_schema = initial.schema
+    if not path_exists(spark, production_dir):
+        write_buckets(initial, production_dir, "trip_id", buckets, replace_all=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            write_buckets(initial, production_dir, "trip_id", buckets, replace_all=True)
-        touched = touched_buckets(batch, "trip_id", buckets)
-        if not touched:
-            return
-        current = read_buckets(spark, production_dir, state_schema, touched)
-        merged = apply_changes(current, batch, update_columns=CHANGED_TRIP_COLUMNS)
-        write_buckets(merged, production_dir, "trip_id", buckets)
+        batch = batch.persist()
+        try:
+            touched = touched_buckets(batch, "trip_id", buckets)
+            if touched:
+                current = read_buckets(spark, production_dir, state_schema, touched)
+                merged = apply_changes(current, batch, update_columns=CHANGED_TRIP_COLUMNS)
+                write_buckets(merged, production_dir, "trip_id", buckets)
+        finally:
+            batch.unpersist()
 
     changes = file_stream(spark, landing_dir, TRIP_CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     run_available(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
@@ -245,11 +245,14 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
     Per batch: the typed rows, minus columns that no row of the batch
     fills, replace the staging table; staging is then merged into the
     production buckets it touches by trip_id, a row replacing the
-    production row only when its record_updated_at is greater.  Returns the
+    production row only when its record_updated_at is greater.  Production
+    starts empty when ``production_dir`` does not exist yet.  Returns the
     production table.
     """
     stream = trip_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     schema = stream.schema
+    if not path_exists(spark, production_dir):
+        write_buckets(spark.createDataFrame([], schema), production_dir, "trip_id", buckets, replace_all=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -268,10 +271,7 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
             batch.unpersist()
         staged = spark.createDataFrame([], schema).unionByName(
             spark.read.parquet(staging_dir), allowMissingColumns=True)
-        if batch_id == 0:
-            current = spark.createDataFrame([], schema)
-        else:
-            current = read_buckets(spark, production_dir, schema, sorted(profile["__buckets"]))
+        current = read_buckets(spark, production_dir, schema, sorted(profile["__buckets"]))
         write_buckets(merge_newer_versions(current, staged), production_dir, "trip_id", buckets)
 
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
