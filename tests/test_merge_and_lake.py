@@ -164,12 +164,13 @@ def test_generic_upsert_matches_composite_keys_null_safely(spark):
         [("a", None, 9), ("a", "x", 2)], "k1 string, k2 string, v int"))
 
 
-def test_change_without_op_is_an_upsert_and_keyless_changes_are_ignored(spark):
+def test_changes_without_key_sequence_or_known_op_are_ignored(spark):
     target = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
-    changes = spark.createDataFrame([("a", None, 5, 9.0), (None, "upsert", 6, 7.0)],
-                                    "k string, op string, seq int, v double")
+    changes = spark.createDataFrame(
+        [("a", None, 5, 9.0), (None, "upsert", 6, 7.0), ("b", "upsert", None, 8.0), ("n", "DELETE", 1, None)],
+        "k string, op string, seq int, v double")
     merged = upsert_changes(target, changes, "k", "seq", "op", ["v"])
-    assert rows(merged) == [("a", 9.0), ("b", 2.0)]
+    assert rows(merged) == [("a", 1.0), ("b", 2.0)]
     assert rows(upsert_changes(merged, changes, "k", "seq", "op", ["v"])) == rows(merged)
 
 

@@ -243,5 +243,23 @@ def test_snapshot_diff_counts_an_empty_export(spark):
                                    ("b.xml", dt.datetime(2024, 3, 10, 6), empty),
                                    ("c.xml", dt.datetime(2024, 3, 22, 6), XML)], FLEET_FILE_SCHEMA)
     diff = {(r.exported_at.day, r.taxi_id, r.change)
-            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), files).collect()}
+            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), fleet.complete_exports(files)).collect()}
     assert diff == {(10, t, "delete") for t in ("t1", "t2", "t3")} | {(22, t, "insert") for t in ("t1", "t2", "t3")}
+    # A truncated export (made up for the test) is not an empty fleet: it is left out.
+    garbled = files.withColumn("body", F.when(F.col("file_path") == "b.xml", F.lit(XML[:120])).otherwise(F.col("body")))
+    diff = {(r.exported_at.day, r.change)
+            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(garbled), fleet.complete_exports(garbled)).collect()}
+    assert diff == set()
+
+
+def test_empty_files_under_a_glob_path(spark, scratch):
+    for day in ("2024-03-01", "2024-03-02"):
+        os.makedirs(os.path.join(scratch, "g", day))
+        open(os.path.join(scratch, "g", day, "e.xlsx"), "wb").close()
+    got = read_raw_files(spark, os.path.join(scratch, "g", "*")).collect()
+    assert sorted(os.path.basename(os.path.dirname(r.path)) for r in got) == ["2024-03-01", "2024-03-02"]
+
+
+def test_range_predicates_use_the_given_quoting():
+    preds = range_predicates("id", 0, 100, 2, "`id`")
+    assert preds == ["`id` < 50 OR `id` IS NULL", "`id` >= 50"]

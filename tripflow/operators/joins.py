@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import work_dir
-
 # Largest number of rows of a lookup side that is copied to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -15,14 +13,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a large frame with a lookup frame.
 
-    The lookup side is checkpointed to the shared folder and counted (one
-    number reaches the driver), so it is computed once for both the count
-    and the join.  It is broadcast only when it has at most
+    The lookup side is counted first (one number reaches the driver; the
+    count runs the lookup's plan once, which is cheap for the small tables
+    this is meant for).  It is broadcast only when it has at most
     ``max_broadcast_rows`` rows, so the large side is never shuffled for
     it.  Above that bound both sides are shuffled on the key, and adaptive
     execution splits skewed keys.
     """
-    work_dir(lookup.sparkSession)
-    lookup = lookup.checkpoint()
     small = lookup.count() <= max_broadcast_rows
     return facts.join(F.broadcast(lookup) if small else lookup, on, how)

@@ -41,15 +41,18 @@ def start_change_state(target: DataFrame) -> DataFrame:
 
 def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
                   seq_col: str = "change_seq", op_col: str = "op",
-                  update_columns: Sequence[str] = (), delete_value: str = "delete") -> DataFrame:
+                  update_columns: Sequence[str] = (), delete_value: str = "delete",
+                  upsert_value: str = "upsert") -> DataFrame:
     """Apply a batch of changes to a change state (see ``start_change_state``).
 
     Within the batch the change with the greatest sequence per key counts;
-    it applies only when newer than the key's last applied change.  A change
-    without a key cannot be matched and is ignored; a change whose op is
-    not the delete value (null included) is an upsert.
+    it applies only when newer than the key's last applied change.  Only
+    changes with a key, a sequence number and an op of ``upsert_value`` or
+    ``delete_value`` take part; others cannot be ordered or applied and are
+    ignored.
     """
-    keyed = changes.filter(F.col(key).isNotNull())
+    keyed = changes.filter(F.col(key).isNotNull() & F.col(seq_col).isNotNull()
+                           & F.col(op_col).isin(upsert_value, delete_value))
     staged = pick_per_key(keyed.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
     staged = staged.select(
         key,
@@ -77,7 +80,8 @@ def finish_change_state(state: DataFrame) -> DataFrame:
 
 def upsert_changes(target: DataFrame, changes: DataFrame, key: str = "trip_id",
                    seq_col: str = "change_seq", op_col: str = "op",
-                   update_columns: Sequence[str] = (), delete_value: str = "delete") -> DataFrame:
+                   update_columns: Sequence[str] = (), delete_value: str = "delete",
+                   upsert_value: str = "upsert") -> DataFrame:
     """Merge a change feed into a target table by update, delete and insert.
 
     Per key the change with the greatest sequence counts.  A delete removes
@@ -85,7 +89,7 @@ def upsert_changes(target: DataFrame, changes: DataFrame, key: str = "trip_id",
     the others, or inserts a row with only the key and those columns.
     """
     state = apply_changes(start_change_state(target), changes, key, seq_col, op_col,
-                          update_columns, delete_value)
+                          update_columns, delete_value, upsert_value)
     return finish_change_state(state)
 
 

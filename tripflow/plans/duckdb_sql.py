@@ -196,7 +196,9 @@ FROM r WHERE rn = 1"""
 
 UPSERT_TRIP_CHANGES_SQL = f"""{WITH_TRIPS},
 target AS (SELECT DISTINCT ON (trip_id) * FROM trips ORDER BY trip_id, record_updated_at DESC),
-staged AS (SELECT DISTINCT ON (trip_id) * FROM trip_changes ORDER BY trip_id, change_seq DESC)
+staged AS (SELECT DISTINCT ON (trip_id) * FROM trip_changes
+           WHERE trip_id IS NOT NULL AND change_seq IS NOT NULL AND op IN ('upsert', 'delete')
+           ORDER BY trip_id, change_seq DESC)
 SELECT t.* REPLACE (
     CASE WHEN s.trip_id IS NULL THEN t.fare ELSE s.fare END AS fare,
     CASE WHEN s.trip_id IS NULL THEN t.tips ELSE s.tips END AS tips,

@@ -326,7 +326,8 @@ def current_fleet_registry_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_snapshot_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive registry exports."""
-    return fleet.fleet_snapshot_diff(_vehicles(spark, sf_dir), _registry_files(spark, sf_dir))
+    files = _registry_files(spark, sf_dir)
+    return fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), fleet.complete_exports(files))
 
 
 def list_lake_files_job(spark: SparkSession, sf_dir: str, suffix: str = ".xlsx") -> DataFrame:

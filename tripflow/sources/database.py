@@ -15,12 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 
-def range_predicates(column: str, lower: int, upper: int, num_ranges: int) -> list[str]:
+def range_predicates(column: str, lower: int, upper: int, num_ranges: int,
+                     quoted: str | None = None) -> list[str]:
     """SQL predicates splitting ``column`` into ``num_ranges`` ranges.
 
     Together they match every row exactly once: the inner boundaries are
     evenly spaced between ``lower`` and ``upper``; the first range also
     takes nulls and everything below, the last everything above.
+    ``quoted`` is the column as the target database quotes it (default:
+    ANSI double quotes).
     """
     if num_ranges < 1:
         raise ValueError("num_ranges must be at least 1")
@@ -28,7 +31,7 @@ def range_predicates(column: str, lower: int, upper: int, num_ranges: int) -> li
     if num_ranges == 1:
         return ["1 = 1"]
     bounds = [lower + (upper - lower) * i // num_ranges for i in range(1, num_ranges)]
-    quoted = f'"{column}"'
+    quoted = quoted or f'"{column}"'
     preds = [f"{quoted} < {bounds[0]} OR {quoted} IS NULL"]
     preds += [f"{quoted} >= {lo} AND {quoted} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
     preds.append(f"{quoted} >= {bounds[-1]}")
@@ -38,9 +41,13 @@ def range_predicates(column: str, lower: int, upper: int, num_ranges: int) -> li
 def read_database_table(spark: SparkSession, url: str, table: str, column: str, lower: int,
                         upper: int, num_ranges: int,
                         properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a database table over JDBC as parallel range queries on ``column``."""
-    return spark.read.jdbc(url, table, predicates=range_predicates(column, lower, upper, num_ranges),
-                           properties=dict(properties or {}))
+    """Read a database table over JDBC as parallel range queries on ``column``.
+
+    The column is quoted the way the database's dialect quotes identifiers.
+    """
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    preds = range_predicates(column, lower, upper, num_ranges, dialect.quoteIdentifier(column))
+    return spark.read.jdbc(url, table, predicates=preds, properties=dict(properties or {}))
 
 
 def read_export_in_ranges(df: DataFrame, column: str, lower: int, upper: int,
@@ -53,7 +60,7 @@ def read_export_in_ranges(df: DataFrame, column: str, lower: int, upper: int,
     key, as a dump by primary key is; an unordered export is better read
     with a single scan, since every range would then read every row group.
     """
-    preds = [p.replace(f'"{column}"', f"`{column}`") for p in range_predicates(column, lower, upper, num_ranges)]
+    preds = range_predicates(column, lower, upper, num_ranges, f"`{column}`")
     return reduce(DataFrame.unionByName, [df.where(p) for p in preds])
 
 

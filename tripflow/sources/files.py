@@ -109,17 +109,21 @@ def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[tuple
     progress are skipped; ``glob`` is a Hadoop glob on the file name.
     """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root_uri = fs.makeQualified(root).toString().rstrip("/")
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     name_filter = jvm.org.apache.hadoop.fs.GlobFilter(glob) if glob else None
     found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        status = it.next()
-        file_path = status.getPath()
-        relative = file_path.toString()[len(root_uri):].strip("/").split("/")
-        hidden = any(part.startswith((".", "_")) for part in relative) or file_path.getName().endswith("._COPYING_")
-        if status.getLen() == 0 and not hidden and (name_filter is None or name_filter.accept(file_path)):
-            found.append((file_path.toString(), status.getModificationTime()))
+    # The path may itself be a glob, as Spark's readers allow.
+    for root_status in fs.globStatus(pattern) or []:
+        root = root_status.getPath()
+        root_uri = root.toString().rstrip("/")
+        it = fs.listFiles(root, True)
+        while it.hasNext():
+            status = it.next()
+            file_path = status.getPath()
+            relative = file_path.toString()[len(root_uri):].strip("/").split("/")
+            hidden = (any(part.startswith((".", "_")) for part in relative if part)
+                      or file_path.getName().endswith("._COPYING_"))
+            if status.getLen() == 0 and not hidden and (name_filter is None or name_filter.accept(file_path)):
+                found.append((file_path.toString(), status.getModificationTime()))
     return found

@@ -47,6 +47,21 @@ def vehicles_from_xml(files: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+# A whole registry export: an optional XML declaration, then one <fleet>
+# root element that is closed (or self-closed) at the end of the text.
+COMPLETE_EXPORT = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<fleet(\s[^>]*)?(/>|>.*</fleet>)\s*$"
+
+
+def complete_exports(files: DataFrame, body: str = "body") -> DataFrame:
+    """Export files whose XML is a whole ``<fleet>`` element.
+
+    The XML reader gives an empty result both for an export that lists no
+    vehicle and for a truncated or garbled file; only the first is an
+    export of an empty fleet.
+    """
+    return files.filter(F.col(body).rlike(COMPLETE_EXPORT))
+
+
 def current_fleet_registry(vehicles: DataFrame) -> DataFrame:
     """Each taxi's record from the latest export that lists it."""
     rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at")
@@ -59,8 +74,9 @@ def fleet_snapshot_diff(vehicles: DataFrame, exports: DataFrame | None = None) -
     (exported_at, taxi_id, change): each export after the first is compared
     with the export just before it; exports are ordered by exported_at.
     ``exports`` lists the exports by exported_at (default: those that hold
-    a vehicle); pass the export files so that an export listing no vehicle
-    still counts and deletes every taxi.  The list is small (one row per
+    a vehicle); pass the complete export files (``complete_exports``) so
+    that an export listing no vehicle still counts and deletes every taxi,
+    while a garbled file does not.  The list is small (one row per
     export), so ordering it needs no shuffle of vehicle rows; the vehicle
     rows meet in one keyed full outer join on (export, taxi_id).
     """

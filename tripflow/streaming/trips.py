@@ -40,10 +40,17 @@ from tripflow.session import path_exists
 from tripflow.sources.trips import PORTAL_HEADER, normalize_trip_columns, portal_csv_schema, type_trip_rows
 
 
+# How old a file may be, relative to the newest file seen, and still be
+# picked up: long enough for late landings and backfills copied with their
+# original modification times.
+MAX_FILE_AGE = "30d"
+
+
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """A landing folder (searched recursively) as a stream of files, oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", True)
+    reader = (spark.readStream.format(fmt).schema(schema)
+              .option("recursiveFileLookup", True).option("maxFileAge", max_file_age))
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
     if max_files_per_trigger:
@@ -76,11 +83,18 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, or no rows of the same schema while nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Append a stream's rows to a Parquet sink, exactly once per row; return the sink."""
     run_available(stream.writeStream.format("parquet").outputMode("append")
                   .option("path", sink).option("checkpointLocation", checkpoint))
-    return stream.sparkSession.read.schema(stream.schema).parquet(sink)
+    return read_or_empty(stream.sparkSession, sink, stream.schema)
 
 
 def ingest_new_files(spark: SparkSession, landing_dir: str, sink: str, checkpoint: str,
@@ -111,7 +125,7 @@ def keep_running_result(aggregated: DataFrame, table: str, checkpoint: str) -> D
     """
     run_available(aggregated.writeStream.outputMode("complete")
                   .foreachBatch(_replace_table(table)).option("checkpointLocation", checkpoint))
-    return aggregated.sparkSession.read.schema(aggregated.schema).parquet(table)
+    return read_or_empty(aggregated.sparkSession, table, aggregated.schema)
 
 
 def stream_rides_per_company(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
@@ -204,6 +218,33 @@ def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
     return [r[0] for r in keys.select(key_bucket(key, buckets).alias("b")).distinct().collect()]
 
 
+def prepare_production(spark: SparkSession, production_dir: str, checkpoint: str, initial: DataFrame,
+                       key: str, buckets: int) -> None:
+    """Create the bucketed production table on the first run, and check it on later ones.
+
+    A table counts as created once Spark has committed it (its ``_SUCCESS``
+    marker), so a first write that failed part way is simply done again.
+    A checkpoint that already records processed files without a committed
+    table means the table was lost: that is an error, not a fresh start.
+    The bucket count is stored with the table, and a run with another
+    count is refused, since keys would land in other buckets.
+    """
+    marker = f"{production_dir}/_buckets"
+    if path_exists(spark, f"{production_dir}/_SUCCESS"):
+        if not path_exists(spark, marker):
+            # Stopped between writing the table and its marker (written last,
+            # since creating the table clears its folder).
+            spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
+        stored = spark.read.parquet(marker).first()["buckets"]
+        if stored != buckets:
+            raise ValueError(f"production uses {stored} buckets, not {buckets}")
+        return
+    if path_exists(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"the checkpoint {checkpoint} has processed files, but {production_dir} holds no table")
+    write_buckets(initial, production_dir, key, buckets, replace_all=True)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
+
+
 def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFrame, production_dir: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -213,13 +254,12 @@ def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFra
     applied to its trip, so redelivered and superseded changes do nothing.
     Deleted trips stay in the table as tombstones (with their last change)
     and are left out of the returned rows.  Production is created from
-    ``target`` only when ``production_dir`` does not exist yet; a later run,
-    even with a new checkpoint, continues from the table as it is.
+    ``target`` on the first run (see ``prepare_production``); later runs,
+    even with a new checkpoint, continue from the table as it is.
     """
     initial = start_change_state(target)
     state_schema = initial.schema
-    if not path_exists(spark, production_dir):
-        write_buckets(initial, production_dir, "trip_id", buckets, replace_all=True)
+    prepare_production(spark, production_dir, checkpoint, initial, "trip_id", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -246,13 +286,12 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
     fills, replace the staging table; staging is then merged into the
     production buckets it touches by trip_id, a row replacing the
     production row only when its record_updated_at is greater.  Production
-    starts empty when ``production_dir`` does not exist yet.  Returns the
-    production table.
+    starts empty on the first run (see ``prepare_production``).  Returns
+    the production table.
     """
     stream = trip_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     schema = stream.schema
-    if not path_exists(spark, production_dir):
-        write_buckets(spark.createDataFrame([], schema), production_dir, "trip_id", buckets, replace_all=True)
+    prepare_production(spark, production_dir, checkpoint, spark.createDataFrame([], schema), "trip_id", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -265,7 +304,8 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
             ).first()
             if profile["__rows"] == 0:
                 return
-            empty = [c for c in batch.columns if profile[c] == 0]
+            # The key and the version are never dropped: the merge needs them.
+            empty = [c for c in batch.columns if profile[c] == 0 and c not in ("trip_id", "record_updated_at")]
             batch.drop(*empty).write.mode("overwrite").parquet(staging_dir)
         finally:
             batch.unpersist()
