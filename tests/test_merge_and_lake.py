@@ -187,3 +187,20 @@ def test_sigma_clip_keeps_equal_values(spark):
     df = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 0.7)] * 7, "g string, x double")
     got = {r.g: (r.kept, r.removed, r.rounds) for r in sigma_clip(df, "g", F.col("x")).collect()}
     assert got == {"a": (3, 0, 0), "b": (7, 0, 0)}
+
+
+def test_per_key_selection_ranks_nulls_last(spark):
+    df = spark.createDataFrame([("r", None, "n"), ("r", 5, "five"), ("r", 7, "seven")], "k string, o int, v string")
+    first = pick_per_key(df, ["k"], ["o"], latest=False).first()
+    last = pick_per_key(df, ["k"], ["o"], latest=True).first()
+    assert (first.v, last.v) == ("five", "seven")
+
+
+def test_combine_sources_guards(spark):
+    import pytest
+    from tripflow.operators.combine import combine_sources
+
+    with pytest.raises(ValueError):
+        combine_sources({})
+    with pytest.raises(ValueError):
+        combine_sources({"a": spark.createDataFrame([(1, "x")], "k int, source string")})

@@ -89,3 +89,29 @@ def test_job_runner_writes_a_result(spark, scratch):
     out = os.path.join(scratch, "top")
     assert run_job.run("top_pickup_areas", data_dir("sf0.001"), out) == 10
     assert spark.read.parquet(out).count() == 10
+
+
+def test_naive_load_stamp_is_utc(spark):
+    df = add_load_ts(spark.createDataFrame([(1,)], "k int"), dt.datetime(2024, 1, 1))
+    secs = df.select(F.unix_seconds("load_ts")).first()[0]
+    assert secs == int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_staging_keeps_requested_columns(spark, scratch):
+    batch = spark.createDataFrame([("a", None, None)], "trip_id string, record_updated_at timestamp, empty string")
+    staged = pipeline.load_staging(batch, "staging_keep_test", os.path.join(scratch, "stg"),
+                                   keep=["trip_id", "record_updated_at"])
+    assert staged.columns == ["trip_id", "record_updated_at"]
+
+
+def test_export_with_no_reports(spark, scratch):
+    df = spark.createDataFrame([("c", 1.0, 1.0, 1)], "company string, fare double, trip_miles double, pickup_community_area int")
+    assert pipeline.export_reports(df, os.path.join(scratch, "exp"), reports={}).count() == 0
+
+
+def test_daily_entry_rejects_negative_retries():
+    import pytest
+    from tripflow.plans.daily import run_daily
+
+    with pytest.raises(ValueError):
+        run_daily("unused", "unused", "unused", retries=-1)

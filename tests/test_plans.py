@@ -84,3 +84,11 @@ def test_profiles_aggregate_once(trips):
     from tripflow.operators.profiling import null_counts
 
     assert shuffles(executed_plan(null_counts(trips))) == 1
+
+
+def test_wide_lookups_are_not_hinted_for_broadcast(spark, trips):
+    from tripflow.operators.joins import join_lookup
+
+    lookup = trips.select("taxi_id", "company", "payment_type").distinct()
+    joined = join_lookup(trips.select("taxi_id"), lookup, "taxi_id", "left", max_broadcast_bytes=100)
+    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()

@@ -263,3 +263,11 @@ def test_empty_files_under_a_glob_path(spark, scratch):
 def test_range_predicates_use_the_given_quoting():
     preds = range_predicates("id", 0, 100, 2, "`id`")
     assert preds == ["`id` < 50 OR `id` IS NULL", "`id` >= 50"]
+
+
+def test_exports_with_comments_or_byte_order_mark_count(spark):
+    tagged = "﻿<?xml version='1.0'?>\n<!-- nightly export (made up for the test) -->\n" + XML.split("\n", 1)[1]
+    assert fleet.complete_exports(spark.createDataFrame([("f", dt.datetime(2024, 1, 1), tagged)],
+                                                        FLEET_FILE_SCHEMA)).count() == 1
+    empty = spark.createDataFrame([("g", dt.datetime(2024, 1, 2), "<fleet exported='x'/>")], FLEET_FILE_SCHEMA)
+    assert fleet.complete_exports(empty).count() == 1

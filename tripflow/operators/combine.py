@@ -15,6 +15,11 @@ def combine_sources(frames_by_name: Mapping[str, DataFrame], source_col: str = "
     Columns are never renamed or converted; a column absent from a source is
     null in its rows.  A narrow union: no shuffle.
     """
+    if not frames_by_name:
+        raise ValueError("no sources to combine")
+    clashing = [name for name, df in frames_by_name.items() if source_col in df.columns]
+    if clashing:
+        raise ValueError(f"sources {clashing} already have a column named {source_col!r}")
     tagged = [df.withColumn(source_col, F.lit(name)) for name, df in frames_by_name.items()]
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     others = [c for c in combined.columns if c != source_col]

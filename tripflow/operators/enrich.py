@@ -39,7 +39,10 @@ def add_load_ts(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """load_ts: one instant shared by every row of a load.
 
     ``current_timestamp`` is fixed once per query by the optimizer; pass
-    ``at`` so that several writes of one load share the same instant.
+    ``at`` so that several writes of one load share the same instant.  A
+    naive ``at`` is taken as UTC.
     """
+    if at is not None and at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
     return df.withColumn("load_ts", stamp)

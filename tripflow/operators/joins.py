@@ -5,20 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a lookup side that is copied to every task.
+# Largest lookup side that is copied to every task: a row count, and an
+# estimated size from the row count and the column types.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+# Rough bytes per value of a column type, for the size estimate.
+TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
+              "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
+DEFAULT_TYPE_BYTES = 64
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough width of one row, from the column types (text counts 64 bytes)."""
+    return sum(TYPE_BYTES.get(f.dataType.typeName(), DEFAULT_TYPE_BYTES) for f in df.schema.fields)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a large frame with a lookup frame.
 
     The lookup side is counted first (one number reaches the driver; the
     count runs the lookup's plan once, which is cheap for the small tables
     this is meant for).  It is broadcast only when it has at most
-    ``max_broadcast_rows`` rows, so the large side is never shuffled for
-    it.  Above that bound both sides are shuffled on the key, and adaptive
+    ``max_broadcast_rows`` rows and an estimated size of at most
+    ``max_broadcast_bytes``, so the large side is never shuffled for it.  Above that bound both sides are shuffled on the key, and adaptive
     execution splits skewed keys.
     """
-    small = lookup.count() <= max_broadcast_rows
+    rows = lookup.count()
+    small = rows <= max_broadcast_rows and rows * estimated_row_bytes(lookup) <= max_broadcast_bytes
     return facts.join(F.broadcast(lookup) if small else lookup, on, how)

@@ -3,6 +3,8 @@ dirty company names and corrected trip versions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def all_null_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if counts[c] == 0]
 
 
-def drop_null_columns(df: DataFrame) -> DataFrame:
-    """The rows without every column that is null in all of them."""
-    empty = all_null_columns(df)
+def drop_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows without every column that is null in all of them, except ``keep``."""
+    empty = [c for c in all_null_columns(df) if c not in keep]
     return df.drop(*empty) if empty else df
 
 

@@ -21,7 +21,11 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], lates
     computed in the same pass and appended as columns.
     """
     others = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(c) for c in order])
+    # Nulls in an order column rank last either way: a flag that sorts a
+    # null below every value for the greatest, above every value for the smallest.
+    flags = [(F.col(c).isNotNull() if latest else F.col(c).isNull()).alias(f"__has_{i}")
+             for i, c in enumerate(order)]
+    rank = F.struct(*[x for pair in zip(flags, [F.col(c) for c in order]) for x in pair])
     row = F.struct(*[F.col(f"`{c}`") for c in others])
     pick = F.max_by(row, rank) if latest else F.min_by(row, rank)
     picked = df.groupBy(*keys).agg(pick.alias("__row"), *extra)

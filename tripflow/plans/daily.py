@@ -19,10 +19,16 @@ from tripflow.session import build_session
 
 
 def run_daily(source: str, root: str, table: str, retries: int = 1, retry_delay: float = 300.0) -> int:
-    """Run the ETL, retrying a failed attempt; return the warehouse row count."""
-    spark = build_session(app_name="tripflow-daily")
+    """Run the ETL, retrying a failed attempt; return the warehouse row count.
+
+    Each attempt gets the active session, or a new one if the last attempt
+    stopped it.
+    """
+    if retries < 0:
+        raise ValueError("retries must be zero or more")
     for attempt in range(retries + 1):
         try:
+            spark = build_session(app_name="tripflow-daily")
             return run_pipeline(spark, source, root, table).count()
         except Exception:
             if attempt == retries:

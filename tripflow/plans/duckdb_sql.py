@@ -8,6 +8,10 @@ Timestamps are returned as instants (TIMESTAMPTZ) and dates as UTC dates.
 
 from __future__ import annotations
 
+from tripflow.operators.cleaning import DEFAULT_OUTLIER_BOUNDS, MAX_MPH
+from tripflow.plans.jobs import DEFAULT_COMPANY, DEFAULT_LANDING_DATE
+from tripflow.plans.lake import LATE_AFTER_DAYS
+
 
 def _parse(col: str) -> str:
     """Wall-clock text in one of the three export layouts, read as UTC."""
@@ -54,7 +58,7 @@ RULES = {
     "miles": "coalesce(trip_miles > 0, false)",
     "fare": "coalesce(fare > 0, false)",
     "seconds": "coalesce(trip_seconds > 0, false)",
-    "speed": "coalesce(trip_miles / nullif(trip_seconds / 3600, 0) <= 100, false)",
+    "speed": f"coalesce(trip_miles / nullif(trip_seconds / 3600, 0) <= {MAX_MPH}, false)",
 }
 ALL_RULES = " AND ".join(RULES.values())
 REASON = "CASE " + " ".join(f"WHEN NOT {v} THEN '{k}'" for k, v in RULES.items()) + " END"
@@ -94,9 +98,8 @@ FROM trips GROUP BY ALL"""
 
 FILTER_OUTLIERS_SQL = f"""{WITH_TRIPS}
 SELECT * FROM trips
-WHERE trip_miles BETWEEN 0.1 AND 200 AND NOT isnan(trip_miles)
-  AND fare BETWEEN 2.5 AND 1000 AND NOT isnan(fare)
-  AND trip_seconds BETWEEN 30 AND 43200"""
+WHERE {" AND ".join(f"{c} BETWEEN {lo} AND {hi}" + (f" AND NOT isnan({c})" if c in _DOUBLES else "")
+                    for c, (lo, hi) in DEFAULT_OUTLIER_BOUNDS.items())}"""
 
 PREVIEW_TRIPS_SQL = f"""{WITH_TRIPS}
 SELECT * FROM trips ORDER BY trip_id, record_updated_at LIMIT 20"""
@@ -142,7 +145,7 @@ SELECT company, CAST(count(*) AS BIGINT) AS total_rides FROM cleaned GROUP BY co
 
 RIDES_FOR_ONE_COMPANY_SQL = f"""{CURATED}
 SELECT company, CAST(count(*) AS BIGINT) AS total_rides FROM curated
-WHERE company = 'Lakefront Checker Cab Association' GROUP BY company"""
+WHERE company = '{DEFAULT_COMPANY}' GROUP BY company"""
 
 LATEST_TRIP_VERSIONS_SQL = f"""{WITH_TRIPS}
 SELECT DISTINCT ON (trip_id) * FROM trips ORDER BY trip_id, record_updated_at DESC"""
@@ -170,7 +173,7 @@ SELECT source_file, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS row
        CAST(count(DISTINCT trip_id) AS BIGINT) AS distinct_trip_ids,
        CAST(count_if(trip_start_timestamp IS NOT NULL AND start_ts IS NULL) AS BIGINT) AS unparsed_start,
        CAST(count_if(CAST(timezone('UTC', start_ts) AS DATE)
-                     <= CAST(timezone('UTC', landed_at) AS DATE) - 2) AS BIGINT) AS late_rows
+                     <= CAST(timezone('UTC', landed_at) AS DATE) - {LATE_AFTER_DAYS}) AS BIGINT) AS late_rows
 FROM t GROUP BY source_file"""
 
 NULL_COLUMNS_PER_FILE_SQL = f"""{WITH_TRIPS}
@@ -217,7 +220,7 @@ SELECT dispatch_id, company, requested_at, pickup_community_area, status, update
 FROM dispatch_trips WHERE status = 'cancelled'"""
 
 LOAD_TRIP_STAGING_SQL = f"""{WITH_TRIPS}
-SELECT * FROM trips WHERE CAST(timezone('UTC', landed_at) AS DATE) = DATE '2024-03-15'"""
+SELECT * FROM trips WHERE CAST(timezone('UTC', landed_at) AS DATE) = DATE '{DEFAULT_LANDING_DATE}'"""
 
 _TRIMMED = "trim(body, ' ' || chr(9) || chr(10) || chr(13))"
 # The trimmed line when it is valid JSON, else null, so JSON functions never see bad text.

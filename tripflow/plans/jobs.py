@@ -3,7 +3,9 @@ landed (one ``<table>.parquet`` per source) and returns its result frame.
 
 Jobs that keep zones, tables or exports write them under the shared
 working folder of the session (see ``tripflow.session.work_dir``); a rerun
-replaces its own outputs.
+replaces its own outputs.  A returned frame that reads a zone stays valid
+until a job that rewrites that zone runs again, so collect or write it
+first.
 """
 
 from __future__ import annotations
@@ -48,8 +50,11 @@ def _curated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, sf_dir: str, quarantine: bool = False) -> DataFrame:
-    return pipeline.run_pipeline(spark, table_path(sf_dir, "trip_records"), job_dir(spark, "etl"),
-                                 WAREHOUSE_TABLE, quarantine=quarantine)
+    # Runs with and without a quarantine keep separate zone folders, so a
+    # quarantine always belongs to the zones next to it.
+    root = job_dir(spark, "etl" if quarantine else "etl_without_quarantine")
+    return pipeline.run_pipeline(spark, table_path(sf_dir, "trip_records"), root, WAREHOUSE_TABLE,
+                                 quarantine=quarantine)
 
 
 def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,7 +269,8 @@ DEFAULT_LANDING_DATE = "2024-03-15"
 def load_trip_staging_job(spark: SparkSession, sf_dir: str, landing_date: str = DEFAULT_LANDING_DATE) -> DataFrame:
     """One landing date's typed rows, without empty columns, loaded into staging."""
     batch = lake.landing_batch(_trips(spark, sf_dir), landing_date)
-    return pipeline.load_staging(batch, STAGING_TABLE, job_dir(spark, "staging", STAGING_TABLE))
+    return pipeline.load_staging(batch, STAGING_TABLE, job_dir(spark, "staging", STAGING_TABLE),
+                                 keep=["trip_id", "record_updated_at"])
 
 
 def drop_null_columns_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from tripflow.operators.profiling import null_columns_per_group
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A row is late when its trip started this many days or more before it landed.
+LATE_AFTER_DAYS = 2
+
 
 def write_partitioned(df: DataFrame, path: str, by: str, max_rows_per_file: int = MAX_ROWS_PER_FILE,
                       spread_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
@@ -59,7 +62,7 @@ def partitions_touched_by_batch(trips: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def ingest_file_audit(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
+def ingest_file_audit(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """One row per landed file: rows, distinct trips, unparsed starts, late rows.
 
     Takes the export as landed (timestamps as text).  A row is late when its

@@ -10,7 +10,7 @@ publishes a folder's files once its job has succeeded.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +41,10 @@ def overwrite_table(df: DataFrame, table: str, location: str | None = None,
     """
     spark = df.sparkSession
     if jdbc_options is not None:
-        df.write.mode("overwrite").format("jdbc").options(**jdbc_options).option("dbtable", table).save()
+        # Truncate instead of drop and create, so the table's indexes, grants
+        # and column types in the database survive the load.
+        (df.write.mode("overwrite").format("jdbc").options(**jdbc_options)
+         .option("dbtable", table).option("truncate", True).save())
         return spark.read.format("jdbc").options(**jdbc_options).option("dbtable", table).load()
     writer = df.write.mode("overwrite").format("parquet")
     if location is not None:
@@ -52,16 +55,17 @@ def overwrite_table(df: DataFrame, table: str, location: str | None = None,
 
 def load_staging(batch: DataFrame, table: str, location: str | None = None,
                  types: Mapping[str, str] | None = None,
-                 jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
+                 jdbc_options: Mapping[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Replace the staging table with one batch: cast, without empty columns.
 
     ``types`` optionally casts columns first (values that do not convert
     become null); columns that no row of the batch fills are then left
-    out.  The table is replaced per batch, so loading a batch again gives
-    the same table.
+    out, except those in ``keep`` (such as the key and version a later
+    merge needs).  The table is replaced per batch, so loading a batch
+    again gives the same table.
     """
     typed = cast_columns(batch, types) if types else batch
-    return overwrite_table(drop_null_columns(typed), table, location, jdbc_options)
+    return overwrite_table(drop_null_columns(typed, keep), table, location, jdbc_options)
 
 
 def load_trip_warehouse(curated: DataFrame, table: str, location: str | None = None,
@@ -110,7 +114,7 @@ def export_reports(warehouse: DataFrame, out_dir: str,
     """
     spark = warehouse.sparkSession
     manifest = []
-    for name, report in (reports or EXPORTED_REPORTS).items():
+    for name, report in (EXPORTED_REPORTS if reports is None else reports).items():
         result = report(warehouse).persist()
         try:
             rows = result.count()

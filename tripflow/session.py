@@ -20,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -39,16 +38,20 @@ def build_session(master: str | None = None, app_name: str = "tripflow",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for this job's outputs, from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present.  In local mode, when it is
-    unset, a fresh folder is made and registered as the checkpoint folder, so
-    tests and single-machine runs work without configuration.
+    The folder is the one ``DataFrame.checkpoint`` writes to, so outputs
+    and checkpoints stay together.  On a cluster the setting must be
+    present.  In local mode, when it is unset, a fresh folder is made and
+    registered as the checkpoint folder, so tests and single-machine runs
+    work without configuration.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        context.setCheckpointDir(configured)
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -47,9 +47,11 @@ def vehicles_from_xml(files: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-# A whole registry export: an optional XML declaration, then one <fleet>
-# root element that is closed (or self-closed) at the end of the text.
-COMPLETE_EXPORT = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<fleet(\s[^>]*)?(/>|>.*</fleet>)\s*$"
+# A whole registry export: an optional byte-order mark, XML declaration,
+# comments and DOCTYPE, then one <fleet> root element that is closed (or
+# self-closed) at the end of the text.
+COMPLETE_EXPORT = (r"(?s)^\ufeff?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
+                   r"<fleet(\s[^>]*)?(/>|>.*</fleet>)\s*(<!--.*?-->\s*)*$")
 
 
 def complete_exports(files: DataFrame, body: str = "body") -> DataFrame:
@@ -73,15 +75,18 @@ def fleet_snapshot_diff(vehicles: DataFrame, exports: DataFrame | None = None) -
 
     (exported_at, taxi_id, change): each export after the first is compared
     with the export just before it; exports are ordered by exported_at.
-    ``exports`` lists the exports by exported_at (default: those that hold
-    a vehicle); pass the complete export files (``complete_exports``) so
-    that an export listing no vehicle still counts and deletes every taxi,
-    while a garbled file does not.  The list is small (one row per
+    Every export that holds a vehicle counts.  ``exports`` adds exports
+    that hold none: pass the complete export files (``complete_exports``)
+    so that an export of an empty fleet deletes every taxi, while a garbled
+    file does not.  The list is small (one row per
     export), so ordering it needs no shuffle of vehicle rows; the vehicle
     rows meet in one keyed full outer join on (export, taxi_id).
     """
     rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at")
-    exports = (rows if exports is None else exports).select("exported_at").distinct()
+    listed = rows.select("exported_at")
+    if exports is not None:
+        listed = listed.unionByName(exports.select("exported_at"))
+    exports = listed.distinct()
     order = exports.select(
         "exported_at",
         F.lag("exported_at").over(Window.orderBy("exported_at")).alias("previous_at"),
