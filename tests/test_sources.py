@@ -271,3 +271,22 @@ def test_exports_with_comments_or_byte_order_mark_count(spark):
                                                         FLEET_FILE_SCHEMA)).count() == 1
     empty = spark.createDataFrame([("g", dt.datetime(2024, 1, 2), "<fleet exported='x'/>")], FLEET_FILE_SCHEMA)
     assert fleet.complete_exports(empty).count() == 1
+
+
+def test_csv_keeps_microseconds_and_standard_quotes(spark, scratch):
+    from tripflow.sources.files import read_csv
+
+    # Made-up row with a quoted, comma-holding company name.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 1, 2, 3, 456789), 'Taxi "Best", Inc', 1.5)],
+                               "ts timestamp, company string, fare double")
+    path = os.path.join(scratch, "csv_quotes")
+    write_csv(df, path)
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert '"Taxi ""Best"", Inc"' in text
+    assert read_csv(spark, path, df.schema).collect() == df.collect()
+    # A standard CSV line written by another tool reads the same way.
+    other = os.path.join(scratch, "csv_other")
+    os.makedirs(other)
+    with open(os.path.join(other, "a.csv"), "w") as f:
+        f.write('ts,company,fare\n2024-03-01T01:02:03.456789Z,"Taxi ""Best"", Inc",1.5\n')
+    assert read_csv(spark, other, df.schema).collect() == df.collect()

@@ -15,10 +15,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              **options: str) -> DataFrame:
     """CSV files with a header line; empty fields read as null.
 
-    With a schema the data is read once.  Without one, types are inferred,
+    Quotes inside quoted values are doubled, as in standard CSV.  With a
+    schema the data is read once.  Without one, types are inferred,
     which costs an extra pass over the files and is meant for exploration.
     """
-    reader = spark.read.option("header", True).options(**options)
+    reader = spark.read.option("header", True).option("escape", '"').options(**options)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
@@ -41,10 +42,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header line.  Overwrite replaces a previous run's files.
 
     Text is written as is: the writer's default trimming of leading and
-    trailing white space is turned off, so padded values survive.
+    trailing white space is turned off, so padded values survive; quotes
+    inside values are doubled, as in standard CSV; timestamps keep their
+    microseconds.  CSV cannot tell an empty text from a missing one: both
+    read back as null.
     """
     (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"')
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
 
 

@@ -52,7 +52,7 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt
     reader = (spark.readStream.format(fmt).schema(schema)
               .option("recursiveFileLookup", True).option("maxFileAge", max_file_age))
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
+        reader = reader.option("header", True).option("enforceSchema", False).option("escape", '"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir).select(*schema.fieldNames())
