@@ -1,7 +1,9 @@
-"""Each trip job returns what its DuckDB statement says, at sf0.01."""
+"""Each trip job returns what its DuckDB statement says, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, duck
@@ -26,3 +28,19 @@ def test_job_matches_sql(spark, con, name):
     job = getattr(jobs, f"{name}_job")
     result = job(spark, data_dir())
     assert_same_rows(result, con, EXPECTED_SQL[name], ordered=name in ORDERED)
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck(ODD)
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no folder of odd tables next to the scale folders")
+@pytest.mark.parametrize("name", BATCH)
+def test_job_matches_sql_on_odd_rows(spark, odd_con, name):
+    # The odd tables hold nulls, repeated rows and repeated keys.
+    job = getattr(jobs, f"{name}_job")
+    assert_same_rows(job(spark, ODD), odd_con, EXPECTED_SQL[name], ordered=name in ORDERED)
