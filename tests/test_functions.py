@@ -36,7 +36,7 @@ def parsed(spark, tz):
 
 def test_parsing_ignores_the_session_time_zone(spark):
     utc = parsed(spark, "UTC")
-    assert parsed(spark, "America/Chicago") == utc == parsed(spark, "Asia/Kolkata")
+    assert parsed(spark, "America/New_York") == utc == parsed(spark, "Asia/Kolkata")
     epoch = lambda *a: int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp())
     assert utc[0] == (epoch(2024, 3, 10, 2, 30), dt.date(2024, 3, 10))
     assert utc[1] == (epoch(2024, 3, 9, 23, 59, 59), dt.date(2024, 3, 9))
