@@ -97,16 +97,22 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float = 0.3, steps: int
     labels = np.array(toxic, float)
     if not len(labels) or labels.min() == labels.max():
         return np.zeros(BUCKETS, np.float32), float(np.where(labels.sum() > 0, 5.0, -5.0))
-    held = vocabulary_of(texts)
-    text, word = held.text, held.word
+    spelling: dict[int, str] = {}
+    pairs = []
+    for start, end in text_chunks(texts):
+        held = vocabulary_of(texts[start:end])
+        spelling.update(zip(held.keys.tolist(), held.spelled(slice(None))))
+        pairs.append((held.text + start, held.keys[held.word]))
+    text = np.concatenate([p[0] for p in pairs])
+    keys, word = np.unique(np.concatenate([p[1] for p in pairs]), return_inverse=True)
     total = np.bincount(text, minlength=len(texts)) + NEUTRAL_WORDS
-    common = np.bincount(word, minlength=len(held.keys)) >= LEAST_TEXTS
+    common = np.bincount(word, minlength=len(keys)) >= LEAST_TEXTS
     if not common.any():
         common[:] = True
     shared = common[word]
     text, word = text[shared], (np.cumsum(common) - 1)[word[shared]]
     share = 1 / total[text]
-    buckets, owner = subwords(held.spelled(common))
+    buckets, owner = subwords([spelling[k] for k in keys[common].tolist()])
     used, buckets = np.unique(buckets, return_inverse=True)
     order = np.argsort(owner, kind="stable")
     buckets, owner = buckets[order], owner[order]
