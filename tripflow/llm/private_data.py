@@ -209,12 +209,12 @@ def redacted_text(text: str | None, spans: list) -> str | None:
 
 def redact(docs: DataFrame) -> DataFrame:
     """Documents with personal data replaced in their texts; all columns stay as they are otherwise."""
-    found = add_spans(docs, fit_span_classifier(docs))
+    found, columns = add_spans(docs, fit_span_classifier(docs)), docs.columns
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [redacted_text(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in docs.columns], names=docs.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in columns], names=columns)
 
     return found.mapInArrow(replace, docs.schema)
 
