@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.storage import written
 
-#: Pivots that a bucket's members are compared with before the rest is compared pair by pair.
-PIVOTS = 2
+#: Different pivots that buckets with the same members use at once.
+PIVOTS = 4
+#: Pivoting goes on while it finds at least one link for so many open buckets.
+BUCKETS_PER_LINK = 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -61,26 +63,33 @@ def group_by_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFram
     sizes = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     members = written(members.join(written(sizes, "shared-buckets"), "bucket", "left_semi"), "bucket-members")
     links, labels = None, None
-    for turn in range(PIVOTS + 1):
+    turn, pivoting = 0, True
+    while True:
         grouped = members.withColumn("component", F.col("node")) if labels is None else (
             members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
         grouped = written(grouped, "grouped-members")
+        draw = F.xxhash64("node", F.pmod("bucket", F.lit(PIVOTS)), F.lit(turn)).alias("draw")
         buckets = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "component")).alias("pivot"))
+                                                 F.min(F.struct(draw, "node", "component")).alias("pivot"))
                    .where("low < high").selectExpr("bucket", "pivot.node AS pivot", "pivot.component AS pivot_component"))
         buckets = written(buckets, "open-buckets")
-        if buckets.isEmpty():
+        still_open = buckets.count()
+        if not still_open:
             break
-        if turn < PIVOTS:
+        if pivoting:
             pairs = grouped.join(buckets, "bucket").where("component != pivot_component").select("node", F.col("pivot").alias("other"))
         else:
             rest = written(grouped.join(buckets.select("bucket"), "bucket", "left_semi"), "open-members")
             pairs = (rest.join(rest.selectExpr("bucket", "node AS other", "component AS other_component"), "bucket")
                      .where("component < other_component").select("node", "other"))
         found = written(confirm(pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()).select("a", "b"), "confirmed-links")
-        if links is None or not found.isEmpty():
+        new = found.count()
+        if new or links is None:
             links = found if links is None else links.unionByName(found)
             labels = connected_components(links)
+        if not pivoting:
+            break
+        turn, pivoting = turn + 1, new * BUCKETS_PER_LINK >= still_open
     if labels is None:
         return members.select("node", F.col("node").alias("component")).limit(0)
     return labels

@@ -87,7 +87,7 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
             of, limit, layer, state, time = of[early], limit[early], layer[early], state[early], time[early]
             mark = _mixed(state ^ _MIX)
             hit = layer + _uniform(mark) <= limit
-            darts.append((of[hit] * size + (_mixed(mark) % np.uint64(size)).astype(np.int64), time[hit], mark[hit]))
+            darts.append((of[hit] * size + (_mixed(mark[hit]) % np.uint64(size)).astype(np.int64), time[hit], mark[hit]))
         slot, time, mark = (np.concatenate(x) for x in zip(*darts))
         order = np.argsort(time, kind="stable")[::-1]  # the earliest dart of a coordinate is written last
         signature.reshape(-1)[slot[order]] = mark[order]
