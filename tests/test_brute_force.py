@@ -26,7 +26,7 @@ def fleet_rows():
                 "file_path": f["file_path"], "exported_at": f["exported_at"].replace(tzinfo=None),
                 "taxi_id": text("taxi_id"), "company": text("company"), "plate": text("plate"),
                 "model_year": int(year) if year and year.lstrip("-").isdigit() else None,
-                "fuel": text("fuel"), "accessible": None if acc is None else acc.lower() == "true",
+                "fuel": text("fuel"), "accessible": None if acc is None else acc == "true",
                 "status": (v.get("status") or "").strip() or None,
             })
     return rows

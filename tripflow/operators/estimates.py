@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tripflow.functions.timestamps import utc_date
 from tripflow.operators.reports import fare_per_mile
 
-# Relative standard deviations of the distinct-count sketches: about a fifth
-# of the error each report tolerates, so the bound holds with a wide margin.
+# Relative standard deviation of the distinct-count sketch: about a fifth of
+# the error the report tolerates, so the bound holds with a wide margin.
 TAXI_COUNT_RSD = 0.01
-TRIP_COUNT_RSD = 0.005
+# Size of the trip sketches, as a power of two.  They list few ids exactly and
+# only then turn to registers, so small dates have no error to speak of.
+TRIP_SKETCH_BITS = 16
 
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -36,11 +38,12 @@ def approx_distinct_taxis_per_company(trips: DataFrame, rsd: float = TAXI_COUNT_
     return approx_distinct_per_group(trips, ["company"], "taxi_id", "approx_taxis", rsd)
 
 
-def approx_distinct_trips_per_day(trips: DataFrame, rsd: float = TRIP_COUNT_RSD) -> DataFrame:
+def approx_distinct_trips_per_day(trips: DataFrame, sketch_bits: int = TRIP_SKETCH_BITS) -> DataFrame:
     """(start_date, approx_trips): estimated distinct trip ids per start date."""
     dated = trips.filter(F.col("start_timestamp").isNotNull()).withColumn(
         "start_date", utc_date("start_timestamp"))
-    return approx_distinct_per_group(dated, ["start_date"], "trip_id", "approx_trips", rsd)
+    return dated.groupBy("start_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", sketch_bits)).alias("approx_trips"))
 
 
 def approx_quantiles_per_group(df: DataFrame, group: Sequence[str], value, quantiles: Sequence[float],

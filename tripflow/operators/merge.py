@@ -46,14 +46,14 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
     """Apply a batch of changes to a change state (see ``start_change_state``).
 
     Within the batch the change with the greatest sequence per key counts;
-    it applies only when newer than the key's last applied change.  Only
-    changes with a key, a sequence number and an op of ``upsert_value`` or
-    ``delete_value`` take part; others cannot be ordered or applied and are
-    ignored.
+    it applies only when newer than the key's last applied change.  Changes
+    without a key or a sequence number take no part.  If the greatest change
+    has an op other than ``upsert_value`` or ``delete_value``, the batch
+    changes nothing for its key.
     """
-    keyed = changes.filter(F.col(key).isNotNull() & F.col(seq_col).isNotNull()
-                           & F.col(op_col).isin(upsert_value, delete_value))
+    keyed = changes.filter(F.col(key).isNotNull() & F.col(seq_col).isNotNull())
     staged = pick_per_key(keyed.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
+    staged = staged.filter(F.col(op_col).isin(upsert_value, delete_value))
     staged = staged.select(
         key,
         F.col(seq_col).alias("__new_seq"),

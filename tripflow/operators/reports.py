@@ -167,3 +167,20 @@ def payment_mix_by_area(trips: DataFrame) -> DataFrame:
     counts = trips.groupBy("pickup_community_area", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
     area_total = F.sum("trips").over(Window.partitionBy("pickup_community_area"))
     return counts.withColumn("share", F.col("trips") / area_total)
+
+
+def late_landing_share_by_company(trips: DataFrame, late_hours: int = 72) -> DataFrame:
+    """(company, trip_rows, late_rows, late_share): rows that land ``late_hours`` or more after the trip's start.
+
+    A row without a start counts as a row, but not as late.
+    """
+    late = F.col("landed_at") >= F.col("start_timestamp") + F.expr(f"INTERVAL {int(late_hours)} HOURS")
+    counts = trips.groupBy("company").agg(F.count(F.lit(1)).alias("trip_rows"), F.count_if(late).alias("late_rows"))
+    return counts.withColumn("late_share", F.col("late_rows") / F.col("trip_rows"))
+
+
+def duration_mismatch_report(trips: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
+    """(company, start_date, mismatched_trips): trips whose reported and derived durations differ by more than the tolerance."""
+    differs = F.abs(F.col("trip_seconds") - F.col("trip_duration")) > tolerance_seconds
+    return trips.filter(differs).groupBy("company", utc_date("start_timestamp").alias("start_date")).agg(
+        F.count(F.lit(1)).alias("mismatched_trips"))

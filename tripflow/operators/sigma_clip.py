@@ -20,22 +20,17 @@ from pyspark.sql import functions as F
 
 from tripflow.session import work_dir
 
-# Largest number of groups whose state is broadcast to every task.
-BROADCAST_MAX_GROUPS = 200_000
-
 # Distances from the mean within this fraction of it are rounding, not
 # spread: equal values whose mean is off by one unit in the last place, and
 # whose deviation comes out as exactly zero, all stay.
 ROUNDING_TOLERANCE = 1e-12
 
 
-def _join_state(values: DataFrame, state: DataFrame, groups: int) -> DataFrame:
-    side = F.broadcast(state) if groups <= BROADCAST_MAX_GROUPS else state
-    return values.join(side, values["g"].eqNullSafe(side["sg"]))
+def _join_state(values: DataFrame, state: DataFrame) -> DataFrame:
+    return values.join(state, values["g"].eqNullSafe(state["sg"]))
 
 
-def sigma_clip(df: DataFrame, group: str, value: Column, k: float = 3.0,
-               max_rounds: int = 1000) -> DataFrame:
+def sigma_clip(df: DataFrame, group: str, value: Column, k: float = 3.0) -> DataFrame:
     """(group, kept, removed, mean, stddev, rounds) after clipping each group.
 
     ``rounds`` counts the rounds that removed at least one row; mean and
@@ -54,14 +49,14 @@ def sigma_clip(df: DataFrame, group: str, value: Column, k: float = 3.0,
         F.array(F.struct(F.col("m"), F.col("s"))).alias("bounds"),
         F.lit(False).alias("done"),
     ).checkpoint()
-    for _ in range(max_rounds):
+    # Ends by itself: each round removes a row of a group or closes the group.
+    while True:
         active = state.filter(~F.col("done"))
-        n_active = active.count()
-        if n_active == 0:
+        if active.isEmpty():
             break
         inside = F.forall("bounds", lambda b: F.abs(F.col("x") - b["m"]) <= F.greatest(
             F.lit(k) * b["s"], F.abs(b["m"]) * F.lit(ROUNDING_TOLERANCE)))
-        stats = (_join_state(values, active.select("sg", "bounds"), n_active)
+        stats = (_join_state(values, active.select("sg", "bounds"))
                  .filter(inside)
                  .groupBy(F.col("sg").alias("stats_g")).agg(
                      F.count(F.lit(1)).alias("n2"), F.avg("x").alias("m2"), F.stddev_pop("x").alias("s2")))

@@ -49,6 +49,11 @@ def _curated(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.write_zone(enrich.enrich_trips(_cleaned(spark, sf_dir)), job_dir(spark, "zones", "curated"))
 
 
+def _loaded_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that the warehouse table is loaded with, without writing any table."""
+    return enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir)))
+
+
 def _warehouse(spark: SparkSession, sf_dir: str, quarantine: bool = False) -> DataFrame:
     # Runs with and without a quarantine keep separate zone folders, so a
     # quarantine always belongs to the zones next to it.
@@ -196,17 +201,17 @@ def adhoc_view_query_job(spark: SparkSession, sf_dir: str, sql: str = ADHOC_SQL)
 
 def avg_fare_per_mile_by_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean fare per mile per company over the loaded trips."""
-    return reports.avg_fare_per_mile_by_company(_warehouse(spark, sf_dir))
+    return reports.avg_fare_per_mile_by_company(_loaded_trips(spark, sf_dir))
 
 
 def top_pickup_areas_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten pickup areas with most loaded trips."""
-    return reports.top_pickup_areas(_warehouse(spark, sf_dir))
+    return reports.top_pickup_areas(_loaded_trips(spark, sf_dir))
 
 
 def rides_per_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loaded trips per company."""
-    return reports.rides_per_company(_warehouse(spark, sf_dir))
+    return reports.rides_per_company(_loaded_trips(spark, sf_dir))
 
 
 DEFAULT_COMPANY = "Lakefront Checker Cab Association"
@@ -214,7 +219,7 @@ DEFAULT_COMPANY = "Lakefront Checker Cab Association"
 
 def rides_for_one_company_job(spark: SparkSession, sf_dir: str, company: str = DEFAULT_COMPANY) -> DataFrame:
     """Loaded trips of one named company, exact text."""
-    return reports.rides_per_company(_warehouse(spark, sf_dir), company)
+    return reports.rides_per_company(_loaded_trips(spark, sf_dir), company)
 
 
 REMOTE_REPORT_SQL = f"""
@@ -259,8 +264,7 @@ def upsert_trip_changes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_trips_by_start_date_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed trips written partitioned by start date, in bounded files."""
     return lake.write_partitioned(lake.with_start_date(_trips(spark, sf_dir)),
-                                  job_dir(spark, "lake", "trips_by_start_date"), "start_date",
-                                  spread_by=["trip_id"])
+                                  job_dir(spark, "lake", "trips_by_start_date"), "start_date")
 
 
 DEFAULT_LANDING_DATE = "2024-03-15"
@@ -346,15 +350,16 @@ def lake_file_inventory_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake_files.lake_file_inventory(_lake_objects(spark, sf_dir))
 
 
-# Range bounds of the dispatch key and the number of parallel reads.
-DISPATCH_KEY_BOUNDS = (10_000_000_000, 10_000_200_000)
+# Number of parallel reads of the dispatch table.
 DISPATCH_RANGES = 8
 
 
 def _dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     export = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
-    lower, upper = DISPATCH_KEY_BOUNDS
-    return read_export_in_ranges(export, "dispatch_id", lower, upper, DISPATCH_RANGES)
+    lower, upper = export.agg(F.min("dispatch_id"), F.max("dispatch_id")).first()
+    if lower is None:
+        return export
+    return read_export_in_ranges(export, "dispatch_id", lower, upper + 1, DISPATCH_RANGES)
 
 
 def read_dispatch_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -401,8 +406,10 @@ def sample_trips_job(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE_
     files (file path and row index), so every occurrence of a repeated row
     is drawn separately and the sample does not depend on partitioning.
     """
+    # The path below the table, so that a copy of the table gives the same sample.
+    file = F.element_at(F.split("_metadata.file_path", r"trip_records\.parquet"), -1)
     raw = read_raw_trips(spark, table_path(sf_dir, "trip_records")).select(
-        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+        "*", file.alias("__file"), F.col("_metadata.row_index").alias("__row"))
     cleaned = cleaning.clean_trips(type_trip_rows(raw))
     return estimates.sample_rows_by_key(cleaned, ["__file", "__row"], fraction, seed).drop("__file", "__row")
 
@@ -459,3 +466,13 @@ def company_daily_revenue_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payment_mix_by_area_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned trips per pickup area and payment type, with each type's share of the area."""
     return reports.payment_mix_by_area(cleaning.clean_trips(_trips(spark, sf_dir)))
+
+
+def late_landing_share_by_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per company, the share of its trip rows that land three or more days after the trip started."""
+    return reports.late_landing_share_by_company(_trips(spark, sf_dir))
+
+
+def duration_mismatch_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips per company and day whose reported duration is off by more than five minutes."""
+    return reports.duration_mismatch_report(_loaded_trips(spark, sf_dir))

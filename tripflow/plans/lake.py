@@ -8,7 +8,7 @@ landing touches, and audit every landed file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +23,21 @@ MAX_ROWS_PER_FILE = 1_000_000
 LATE_AFTER_DAYS = 2
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, max_rows_per_file: int = MAX_ROWS_PER_FILE,
-                      spread_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, by: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Write a frame partitioned by one column, in files of bounded row count.
 
     Only the partitions present in the frame are replaced; all others stay
     as they were, so a rerun for some dates rewrites exactly those dates.
     Rows with a null partition value go to Spark's null partition.
 
-    Rows are range-partitioned on ``by`` and then ``spread_by`` before the
-    write: each task holds a few neighbouring partition values, so the
-    folder gets few files per value, and a value with very many rows is
-    split over several tasks instead of landing in one.
+    Rows are gathered by ``by`` before the write, so the folder gets few files
+    per value.  Adaptive execution sizes the tasks from the data: it joins
+    small ones and splits a value with very many rows.
 
     Returns the written dataset as read back.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, F.col(by), *[F.col(c) for c in spread_by])
+    laid_out = df.hint("rebalance", by)
     (laid_out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows_per_file)
@@ -93,4 +90,6 @@ def daily_cleaning_summary(trips: DataFrame) -> DataFrame:
 
 def landing_batch(trips: DataFrame, landing_date: str) -> DataFrame:
     """Rows whose landed_at falls on the given UTC date (``YYYY-MM-DD``)."""
-    return trips.filter(utc_date("landed_at") == F.lit(landing_date).cast("date"))
+    # Plain bounds on the column, which reach the scan.
+    start = datetime.fromisoformat(landing_date).replace(tzinfo=timezone.utc)
+    return trips.filter((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + timedelta(days=1))))

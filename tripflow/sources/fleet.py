@@ -42,7 +42,7 @@ def vehicles_from_xml(files: DataFrame, body: str = "body") -> DataFrame:
         _text("plate").alias("plate"),
         _text("model_year").try_cast("int").alias("model_year"),
         _text("fuel").alias("fuel"),
-        F.when(accessible.isNotNull(), F.lower(accessible) == "true").alias("accessible"),
+        F.when(accessible.isNotNull(), accessible == "true").alias("accessible"),
         _text("_status").alias("status"),
     )
 

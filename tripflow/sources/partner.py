@@ -165,7 +165,7 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", line_no.cast(T.IntegerType()).alias("line_no"), "landed_at", "body")
 
 
-def discover_json_schema(parsed: DataFrame, max_depth: int = 32) -> DataFrame:
+def discover_json_schema(parsed: DataFrame) -> DataFrame:
     """Field paths present in the well-formed objects, with their value kinds.
 
     (field_path, value_kinds, rows_present, rows_null): a path is a top-level
@@ -179,7 +179,7 @@ def discover_json_schema(parsed: DataFrame, max_depth: int = 32) -> DataFrame:
     level = parsed.filter(F.col("__obj").isNotNull()).select(
         F.lit(None).cast("string").alias("prefix"), F.col("__obj").alias("value"))
     found = None
-    for _ in range(max_depth):
+    while True:
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         fields = level.select("prefix", F.explode(members).alias("key", "v"))
         fields = fields.select(

@@ -41,9 +41,9 @@ from tripflow.sources.trips import PORTAL_HEADER, normalize_trip_columns, portal
 
 
 # How old a file may be, relative to the newest file seen, and still be
-# picked up: long enough for late landings and backfills copied with their
-# original modification times.
-MAX_FILE_AGE = "30d"
+# picked up.  Spark drops older files without an error, so this is beyond the
+# age of any backfill copied with its original modification time.
+MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
