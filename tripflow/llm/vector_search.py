@@ -37,7 +37,7 @@ def nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     squares = (vectors**2).sum(axis=1)
     k = min(k, len(vectors))
     return np.concatenate([np.argpartition(squares - 2 * (part @ vectors.T), k - 1, axis=1)[:, :k]
-                           for part in np.array_split(queries, max(1, len(queries) // 1024))])
+                           for part in np.array_split(queries, max(1, len(queries) // 128))])
 
 
 def balanced_parts(vectors: np.ndarray, neighbours: np.ndarray, parts: int, sweeps: int = 10) -> np.ndarray:
