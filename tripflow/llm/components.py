@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import written
 
 #: Different pivots that buckets with the same members use at once.
-PIVOTS = 4
-#: Pivoting goes on while it finds at least one link for so many open buckets.
+PIVOTS = 16
+#: Pivoting goes on while it finds at least one link for so many open buckets ...
 BUCKETS_PER_LINK = 20
+#: ... and comparing the rest pair by pair would take more comparisons per member than this.
+COMPARISONS_PER_MEMBER = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,39 +51,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     return written(nodes.join(labels, "node", "left").selectExpr("node", "coalesce(component, node) AS component"), "components")
 
 
-def group_by_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_by_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketches: DataFrame, near: str) -> DataFrame:
     """Connected groups of nodes, where nodes that share a bucket may be linked.
 
     ``members`` has bucket and node; ``confirm`` takes distinct pairs (a, b)
-    with a < b and returns those that are linked.  The groups are those that
-    confirming every pair of every bucket would give, but a bucket of many
-    linked nodes costs about one pair per node: its members are compared with
-    one pivot after another, and what is already connected needs no further
-    comparison.  Only pairs that are still in different groups after the last
-    pivot are compared one by one.
+    with a < b and returns those that are linked.  ``sketches`` has node and
+    sketch, and ``near`` is a SQL condition on sketch and other_sketch that
+    holds for all linked nodes and for few others.
+
+    The groups are those that confirming every pair of every bucket would
+    give, but a bucket of many linked nodes costs about one pair per node: its
+    members are compared with one pivot after another, and what is already
+    connected needs no further comparison.  Members that are still in
+    different groups after the last pivot are compared by their sketches
+    while they are joined, so that only pairs that are near come out.
     """
     sizes = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     members = written(members.join(written(sizes, "shared-buckets"), "bucket", "left_semi"), "bucket-members")
     links, labels = None, None
-    turn, pivoting = 0, True
+    turn, new = 0, 0
     while True:
         grouped = members.withColumn("component", F.col("node")) if labels is None else (
             members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
         grouped = written(grouped, "grouped-members")
         draw = F.xxhash64("node", F.pmod("bucket", F.lit(PIVOTS)), F.lit(turn)).alias("draw")
-        buckets = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+        buckets = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
                                                  F.min(F.struct(draw, "node", "component")).alias("pivot"))
-                   .where("low < high").selectExpr("bucket", "pivot.node AS pivot", "pivot.component AS pivot_component"))
+                   .where("low < high").selectExpr("bucket", "size", "pivot.node AS pivot", "pivot.component AS pivot_component"))
         buckets = written(buckets, "open-buckets")
-        still_open = buckets.count()
+        still_open, held, comparisons = buckets.selectExpr("count(*)", "sum(size)", "sum(CAST(size AS DOUBLE) * size)").first()
         if not still_open:
             break
+        pivoting = turn == 0 or (new * BUCKETS_PER_LINK >= still_open and comparisons > COMPARISONS_PER_MEMBER * held)
         if pivoting:
             pairs = grouped.join(buckets, "bucket").where("component != pivot_component").select("node", F.col("pivot").alias("other"))
         else:
-            rest = written(grouped.join(buckets.select("bucket"), "bucket", "left_semi"), "open-members")
-            pairs = (rest.join(rest.selectExpr("bucket", "node AS other", "component AS other_component"), "bucket")
-                     .where("component < other_component").select("node", "other"))
+            rest = grouped.join(buckets.select("bucket"), "bucket", "left_semi").join(sketches, "node")
+            rest = written(rest.select("bucket", "node", "component", "sketch"), "open-members")
+            others = rest.toDF(*(f"other_{c}" for c in rest.columns))
+            pairs = (rest.join(others, F.expr(f"bucket = other_bucket AND component < other_component AND {near}"))
+                     .select("node", F.col("other_node").alias("other")))
         found = written(confirm(pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()).select("a", "b"), "confirmed-links")
         new = found.count()
         if new or links is None:
@@ -89,7 +98,7 @@ def group_by_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFram
             labels = connected_components(links)
         if not pivoting:
             break
-        turn, pivoting = turn + 1, new * BUCKETS_PER_LINK >= still_open
+        turn += 1
     if labels is None:
         return members.select("node", F.col("node").alias("component")).limit(0)
     return labels

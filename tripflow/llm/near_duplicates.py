@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With 20 bands of 4 a pair at the threshold stays undetected once in 40,000 times.
 BANDS, BAND_ROWS = 20, 4
+#: 64-bit numbers of a parity sketch.
+PARITY_WORDS = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BITS = np.uint64(20)
 
@@ -96,8 +98,30 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return signature
 
 
+def parity_sketches(owner: np.ndarray, element: np.ndarray, sets: int) -> np.ndarray:
+    """Per set, 1024 bits, each telling whether an odd number of elements falls on it.
+
+    An element that only one of two sets has changes one bit, so the sketches
+    of two sets never differ in more bits than the sets differ in elements.
+    """
+    size = PARITY_WORDS * 64
+    place = owner * size + (_mixed(element + np.uint64(3)) % np.uint64(size)).astype(np.int64)
+    odd = (np.bincount(place, minlength=sets * size) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(sets, size), axis=1, bitorder="little").view("<i8")
+
+
+def may_be_similar(similarity: float) -> str:
+    """SQL condition on two sketches, each a parity sketch and the size of its set, that all similar sets meet.
+
+    Sets of together n elements and similarity s differ in n (1 - s) / (1 + s).
+    """
+    bits = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(PARITY_WORDS))
+    share = (1 - similarity) / (1 + similarity) + 1e-9
+    return f"{bits} <= (sketch[{PARITY_WORDS}] + other_sketch[{PARITY_WORDS}]) * {share:.12f}D"
+
+
 def document_sketches(docs: DataFrame) -> DataFrame:
-    """Per document, a fingerprint of its shingle set and the keys of its signature's bands.
+    """Per document, a fingerprint of its shingle set, its parity sketch and size, and the keys of its signature's bands.
 
     A text without words has an empty fingerprint and no bands.
     """
@@ -116,12 +140,14 @@ def document_sketches(docs: DataFrame) -> DataFrame:
                 for i in range(BAND_ROWS):
                     bands = _mixed(bands * _MIX + signature[:, :, i])
                 bands = bands[counts > 0].view(np.int64).reshape(-1)
+                parity = np.column_stack([parity_sketches(owner, key, n), counts]).reshape(-1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(a, n), *map(pa.array, prints), pa.array(counts),
+                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (PARITY_WORDS + 1), pa.int32()), pa.array(parity)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((counts > 0) * BANDS)]), pa.int32()), pa.array(bands))],
-                    names=["doc_id", "print1", "print2", "shingles", "bands"])
+                    names=["doc_id", "print1", "print2", "shingles", "sketch", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, print1 long, print2 long, shingles long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, print1 long, print2 long, shingles long, sketch array<long>, bands array<long>")
 
 
 def _stored_sets(docs: DataFrame) -> DataFrame:
@@ -184,7 +210,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
             stored = stored.unionByName(s)
         return _similar_pairs(pairs, stored, similarity)
 
-    groups = group_by_buckets(members, confirm)
+    parity = sketches.select(F.col("doc_id").alias("node"), "sketch").dropDuplicates(["node"])
+    groups = group_by_buckets(members, confirm, parity, may_be_similar(similarity))
     merged = written(copies.join(groups, "node", "left").select(*prints, F.coalesce("component", "node").alias("group_id")), "merged-sets")
     return sketches.select("doc_id", *prints).join(merged, prints).select("doc_id", "group_id").distinct()
 
