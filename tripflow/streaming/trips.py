@@ -11,18 +11,17 @@ nothing new adds nothing.
 * Running counts keep their state in the checkpoint and rewrite their
   small result table after every batch.
 * Merges run in ``foreachBatch`` against a production table stored in
-  hash buckets of the trip id (``bucket=<n>`` folders).  A batch reads only
-  the buckets its keys fall in, merges them, and replaces just those
-  buckets (dynamic partition overwrite); all other buckets are untouched.
-  Both merges are idempotent, so a batch replayed after a failure,
-  even one that had already replaced some buckets, ends in the same table.
+  hash buckets of the trip id.  A batch reads only the buckets its keys fall
+  in, merges them into new folders, and then publishes all of them at once;
+  other buckets are untouched.  A merge that stops earlier changes nothing,
+  and both merges are idempotent, so a replayed batch ends in the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +37,15 @@ from tripflow.schemas import CHANGED_TRIP_COLUMNS, PARTNER_LINE_SCHEMA, RAW_TRIP
 from tripflow.sources.partner import malformed_lines, typed_rides, with_parsed_lines
 from tripflow.session import path_exists
 from tripflow.sources.trips import PORTAL_HEADER, normalize_trip_columns, portal_csv_schema, type_trip_rows
+from tripflow.streaming.production import (
+    DEFAULT_BUCKETS,
+    key_bucket,
+    prepare_production,
+    publish,
+    read_buckets,
+    touched_buckets,
+    write_buckets,
+)
 
 
 # How old a file may be, relative to the newest file seen, and still be
@@ -177,74 +185,6 @@ def stream_partner_rides(spark: SparkSession, landing_dir: str, rides_sink: str,
     return rides, quarantine
 
 
-BUCKET_COL = "bucket"
-
-# Hash buckets of a production table; size them so that one bucket holds
-# roughly a gigabyte (a 10 TB table wants about ten thousand).
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(key: str, buckets: int) -> Column:
-    """The bucket of a key: a stable hash of it modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def write_buckets(df: DataFrame, path: str, key: str, buckets: int, replace_all: bool = False) -> None:
-    """Write rows into their key buckets, replacing only the buckets present
-    (or, with ``replace_all``, the whole table).
-
-    Rows are first shuffled by bucket, so each bucket is written by one
-    task as one file instead of a file from every task.
-    """
-    (df.withColumn(BUCKET_COL, key_bucket(key, buckets))
-     .repartition(F.col(BUCKET_COL))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy(BUCKET_COL)
-     .parquet(path))
-
-
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
-    """A bucketed table, or only some of its buckets (the others are not read)."""
-    stored = T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])
-    table = spark.read.schema(stored).parquet(path)
-    if buckets is not None:
-        table = table.filter(F.col(BUCKET_COL).isin(buckets))
-    return table.drop(BUCKET_COL)
-
-
-def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
-    """The buckets a batch's keys fall in; at most ``buckets`` numbers reach the driver."""
-    return [r[0] for r in keys.select(key_bucket(key, buckets).alias("b")).distinct().collect()]
-
-
-def prepare_production(spark: SparkSession, production_dir: str, checkpoint: str, initial: DataFrame,
-                       key: str, buckets: int) -> None:
-    """Create the bucketed production table on the first run, and check it on later ones.
-
-    A table counts as created once Spark has committed it (its ``_SUCCESS``
-    marker), so a first write that failed part way is simply done again.
-    A checkpoint that already records processed files without a committed
-    table means the table was lost: that is an error, not a fresh start.
-    The bucket count is stored with the table, and a run with another
-    count is refused, since keys would land in other buckets.
-    """
-    marker = f"{production_dir}/_buckets"
-    if path_exists(spark, f"{production_dir}/_SUCCESS"):
-        if not path_exists(spark, marker):
-            # Stopped between writing the table and its marker (written last,
-            # since creating the table clears its folder).
-            spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
-        stored = spark.read.parquet(marker).first()["buckets"]
-        if stored != buckets:
-            raise ValueError(f"production uses {stored} buckets, not {buckets}")
-        return
-    if path_exists(spark, f"{checkpoint}/offsets"):
-        raise RuntimeError(f"the checkpoint {checkpoint} has processed files, but {production_dir} holds no table")
-    write_buckets(initial, production_dir, key, buckets, replace_all=True)
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
-
-
 def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFrame, production_dir: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -268,7 +208,7 @@ def stream_upsert_changes(spark: SparkSession, landing_dir: str, target: DataFra
             if touched:
                 current = read_buckets(spark, production_dir, state_schema, touched)
                 merged = apply_changes(current, batch, update_columns=CHANGED_TRIP_COLUMNS)
-                write_buckets(merged, production_dir, "trip_id", buckets)
+                publish(spark, production_dir, buckets, write_buckets(merged, production_dir, "trip_id", buckets))
         finally:
             batch.unpersist()
 
@@ -312,7 +252,8 @@ def incremental_staging_upsert(spark: SparkSession, landing_dir: str, staging_di
         staged = spark.createDataFrame([], schema).unionByName(
             spark.read.parquet(staging_dir), allowMissingColumns=True)
         current = read_buckets(spark, production_dir, schema, sorted(profile["__buckets"]))
-        write_buckets(merge_newer_versions(current, staged), production_dir, "trip_id", buckets)
+        merged = write_buckets(merge_newer_versions(current, staged), production_dir, "trip_id", buckets)
+        publish(spark, production_dir, buckets, merged)
 
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return read_buckets(spark, production_dir, schema)
