@@ -159,9 +159,20 @@ def test_repeated_lines_stay_once(spark):
             (5, "", None), (6, "again\nagain", "x"), (None, line, "x"), (1, f"{line}\nown line one\n\n", "x")]
     got = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS))
     texts = {r.doc_id: (r.text, r.removed_lines) for r in got.collect()}
-    hashes = {r.line: r.hash for r in fuzzy_lines.line_hash(spark.createDataFrame(
-        [(k, w) for k, text in enumerate((line, near)) for w in text.split()], "line int, word string"), ["line"], "word").collect()}
-    linked = bin((hashes[0] ^ hashes[1]) & (2**64 - 1)).count("1") <= fuzzy_lines.DIFFERING_BITS
-    assert texts == {1: (rows[0][1], 0), 2: ("own line two", 1), 3: ("", 1) if linked else (near, 0), 4: (None, 0), 5: ("", 0), 6: ("again", 1), None: (line, 0)}
+    assert texts == {1: (rows[0][1], 0), 2: ("own line two", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("again", 1), None: (line, 0)}
     assert got.count() == len(rows) and got.columns == ["doc_id", "text", "extra", "removed_lines"]
     assert fuzzy_lines.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_lines_with_a_changed_word_are_removed(spark):
+    # Made-up lines of 5 to 100 words; in each copy, letters of one word change while the lines stay similar enough.
+    rows = []
+    for n in range(5, 101):
+        words = prose(1000 + n, n)
+        most = int(len(" ".join(words)) * (1 - fuzzy_lines.EDIT_SIMILARITY))
+        place = random.Random(n).randrange(n)
+        changed = "#" * min(most, len(words[place])) + words[place][most:]
+        rows += [(n, " ".join(words), "x"), (1000 + n, " ".join([*words[:place], changed, *words[place + 1:]]), "x")]
+    got = {r.doc_id: r.removed_lines for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(got[n] for n in range(5, 101))
+    assert sum(got[1000 + n] for n in range(5, 101)) >= 0.95 * 96
