@@ -97,3 +97,12 @@ def test_no_vectors(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert vector_search.nearest_neighbours(empty, "vec_id = 0").count() == 0
     assert vector_links.link_vectors(empty).count() == 0
+
+
+def test_every_query_gets_all_its_neighbours_from_small_parts(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for k, expected in ((10, 10), (50, 39)):
+        found = vector_search.nearest_neighbours(vectors, "vec_id < 5", k=k, visited=0.01).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(5), expected)

@@ -26,7 +26,7 @@ SAMPLE_VECTORS = 8192
 PARTS = 16
 GRAPH_NEIGHBOURS = 10
 HIDDEN_UNITS = 128
-#: A query visits the most probable parts until they hold this share of the probability.
+#: A query visits the most probable parts until they hold this share of the probability, and enough vectors.
 VISITED_PROBABILITY = 0.95
 #: Candidates that one task compares with the queries of their part.
 BLOCK_VECTORS = 4096
@@ -144,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, parts: in
     are left out.  Of equal vectors only the k + 1 with the smallest ids can be
     among the nearest, so large groups of copies shrink before they are
     compared.  Every vector is in the index; what is approximate is that a
-    query visits only its most probable parts.
+    query visits only its most probable parts, as many as hold k + 1 vectors at least.
     """
     spark = vectors.sparkSession
     held = vectors.where(usable()).where("vec_id IS NOT NULL").select("vec_id", "embedding").distinct()
@@ -164,27 +164,33 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, parts: in
                 home = router.value.probabilities(matrix(batch.column("embedding"), width)).argmax(axis=1)
                 yield batch.append_column("part", pa.array(home, pa.int32()))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                odds = router.value.probabilities(matrix(batch.column("embedding"), width))
-                order = np.argsort(-odds, axis=1, kind="stable")
-                before = np.cumsum(np.take_along_axis(odds, order, axis=1), axis=1) - np.take_along_axis(odds, order, axis=1)
-                query, place = np.nonzero(before < visited)
-                yield batch.take(pa.array(query)).append_column("part", pa.array(order[query, place], pa.int32()))
-
     kind = distinct.schema["embedding"].dataType.simpleString()
     indexed = written(distinct.mapInArrow(assign, f"embedding {kind}, ids array<long>, part int"), "vector-parts")
     asked = vectors.where(usable()).where("vec_id IS NOT NULL").where(is_query).select("vec_id", "embedding").distinct()
     queries = written(asked.groupBy("embedding").agg(F.min("vec_id").alias("query")), "query-vectors")
 
     # Blocks of bounded size on both sides; each block of a part meets each block of queries that visit it.
-    blocks = [(r["part"], -(-r["count"] // BLOCK_VECTORS)) for r in indexed.groupBy("part").count().collect()]
+    counts = indexed.groupBy("part").agg(F.count("*").alias("rows"), F.sum(F.size("ids")).alias("vectors")).collect()
+    blocks = [(r["part"], -(-r["rows"] // BLOCK_VECTORS)) for r in counts]
     query_blocks = max(1, -(-queries.count() // BLOCK_VECTORS))
     block_counts = F.create_map(*(F.lit(x) for pair in blocks for x in pair))
     spread = lambda n: F.pmod(F.xxhash64("embedding"), n).cast("int")
     candidates = (indexed.withColumn("block", spread(block_counts[F.col("part")]))
                   .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    sizes = np.zeros(parts, np.int64)
+    for r in counts:
+        sizes[r["part"]] = r["vectors"]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                odds = router.value.probabilities(matrix(batch.column("embedding"), width))
+                order = np.argsort(-odds, axis=1, kind="stable")
+                before = np.cumsum(np.take_along_axis(odds, order, axis=1), axis=1) - np.take_along_axis(odds, order, axis=1)
+                held = np.cumsum(sizes[order], axis=1) - sizes[order]
+                query, place = np.nonzero((before < visited) | (held <= k))
+                yield batch.take(pa.array(query)).append_column("part", pa.array(order[query, place], pa.int32()))
+
     visits = (queries.mapInArrow(route, f"embedding {kind}, query long, part int").where(F.col("part").isin([p for p, _ in blocks]))
               .withColumn("query_block", spread(F.lit(query_blocks)))
               .withColumn("block", F.explode(F.sequence(F.lit(0), block_counts[F.col("part")] - 1))))
