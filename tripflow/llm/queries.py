@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, tokens, toxicity, url_reputation, vector_links, vector_search, web_archive
+from tripflow.llm import fuzzy_lines, near_duplicates, packing, phrases, private_data, tokens, toxicity, url_reputation, vector_links, vector_search, web_archive
 from tripflow.session import table_path
 
 #: Tokenizer definition that the corpus is measured and packed with, below TOKENIZER_DIR.
@@ -97,3 +97,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and connected groups of all vectors with a cosine of 0.9 or more, whatever their labels."""
     return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together most, for each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
