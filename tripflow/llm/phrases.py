@@ -29,7 +29,7 @@ WORD, BLANK, BREAK = range(3)
 BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Phrases that a task holds before it passes its filters on.
-HELD = 2**22
+HELD = 2**21
 #: Phrases in the filters that are merged together, about.
 MERGED = 2**20
 #: Bits that number the marks of the bitmap of frequent phrases: 16 MB.
@@ -103,13 +103,13 @@ def unmix(number: np.ndarray, later: np.ndarray) -> np.ndarray:
 def add_up(number: np.ndarray, later: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort phrases by number and add the counts of equal ones; sorted runs in the input make it faster."""
     order = np.argsort(number, kind="stable")
-    same = lambda: (number[order][1:] == number[order][:-1]) & (later[order][1:] == later[order][:-1]).all(axis=1)
-    equal = same()
-    if (number[order][1:] == number[order][:-1]).sum() > equal.sum():
+    follows = number[order][1:] == number[order][:-1]
+    if (later[order[1:][follows]] != later[order[:-1][follows]]).any():
         order = np.lexsort((*later.T, number))
-        equal = same()
-    starts = np.flatnonzero(np.append(True, ~equal)) if len(order) else order
-    return number[order[starts]], later[order[starts]], np.add.reduceat(counts[order], starts) if len(order) else counts
+    number, later, counts = number[order], later[order], counts[order]
+    follows = (number[1:] == number[:-1]) & (later[1:] == later[:-1]).all(axis=1)
+    starts = np.flatnonzero(np.append(True, ~follows)[:len(number)])
+    return number[starts], later[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
 def pack_filter(number: np.ndarray, later: np.ndarray, counts: np.ndarray, range_bits: int) -> dict:
