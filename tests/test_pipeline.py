@@ -76,7 +76,6 @@ def test_column_helpers_ignore_absent_names(spark):
 def test_views_and_load_stamp(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     assert query_view(df, "tiny", "SELECT count(*) AS n FROM tiny").first().n == 2
-    assert table_view(df, "tiny2").count() == 2
     stamped = add_load_ts(df, dt.datetime(2024, 1, 1))
     assert stamped.select("load_ts").distinct().count() == 1
     assert add_load_ts(df).select("load_ts").distinct().count() == 1

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import safe_ratio
@@ -93,10 +93,15 @@ def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
-def table_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose every column of a stored table as a replaceable view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def table_view(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Expose every column of a stored table as a view, replacing one of that name.
+
+    The view holds the table's name, not its rows: when the table is loaded
+    again, the view shows the new rows.
+    """
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {quoted}")
+    return spark.table(f"`{name}`")
 
 
 def rejects_by_company(trips: DataFrame) -> DataFrame:

@@ -215,6 +215,25 @@ SELECT s.trip_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, s.fare,
        s.trip_total, s.payment_type, s.company, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 FROM staged s ANTI JOIN target t USING (trip_id) WHERE s.op = 'upsert'"""
 
+# The loaded rows without load_ts: curated as ever, but from the merged production trips.
+RUN_PRODUCTION_ETL_SQL = CURATED.replace(TYPED_TRIPS, UPSERT_TRIP_CHANGES_SQL) + " SELECT * FROM curated"
+
+OVERLAPPING_TAXI_TRIPS_SQL = f"""{WITH_TRIPS},
+latest AS (SELECT DISTINCT ON (trip_id) * FROM trips ORDER BY trip_id, record_updated_at DESC),
+timed AS (SELECT trip_id, taxi_id, start_timestamp, end_timestamp FROM latest WHERE start_timestamp < end_timestamp)
+SELECT a.*, CAST(count(*) AS BIGINT) AS overlapping_trips
+FROM timed a JOIN timed b ON a.taxi_id = b.taxi_id AND a.trip_id <> b.trip_id
+  AND a.start_timestamp < b.end_timestamp AND b.start_timestamp < a.end_timestamp
+GROUP BY ALL"""
+
+NORMALIZE_COMPANY_NAMES_SQL = CURATED + r""",
+spelled AS (SELECT company, count(*) AS n,
+  lower(regexp_replace(regexp_replace(company, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS key
+  FROM trip_records WHERE company IS NOT NULL GROUP BY company),
+usual AS (SELECT DISTINCT ON (key) key, company AS name FROM spelled ORDER BY key, n DESC, company)
+SELECT c.* REPLACE (u.name AS company), c.company AS company_raw
+FROM curated c JOIN spelled s ON c.company = s.company JOIN usual u ON s.key = u.key"""
+
 DROP_NULL_COLUMNS_SQL = """
 SELECT dispatch_id, company, requested_at, pickup_community_area, status, updated_at
 FROM dispatch_trips WHERE status = 'cancelled'"""
@@ -286,6 +305,17 @@ SELECT *, 'portal' AS source FROM trips
 UNION ALL BY NAME SELECT *, 'partner' AS source FROM rides
 UNION ALL BY NAME SELECT *, 'dispatch' AS source FROM dispatch_trips"""
 
+CONFORM_TRIP_SOURCES_SQL = f"""{PARTNER_RIDES}, {TYPED_TRIPS.replace("SELECT", "trips AS (SELECT", 1)}),
+latest AS (SELECT DISTINCT ON (trip_id) * FROM trips ORDER BY trip_id, record_updated_at DESC),
+firsts AS (SELECT DISTINCT ON (ride_id) * FROM rides WHERE ride_id IS NOT NULL ORDER BY ride_id, landed_at, file_path, line_no)
+SELECT 'portal' AS source, trip_id AS source_trip_id, start_timestamp, end_timestamp, trip_miles, fare, tips, trip_total,
+       payment_type, company, pickup_community_area, dropoff_community_area FROM latest
+UNION ALL
+SELECT 'partner', ride_id, start_time, end_time, miles, fare, tip, total, payment_type, vendor, pickup_area, dropoff_area FROM firsts
+UNION ALL
+SELECT 'dispatch', CAST(dispatch_id AS VARCHAR), pickup_at, dropoff_at, trip_miles, fare, NULL, NULL,
+       payment_type, company, pickup_community_area, dropoff_community_area FROM dispatch_trips WHERE status = 'completed'"""
+
 FARE_LINEAR_MODEL_SQL = f"""{CURATED},
 s AS (SELECT count(*) AS n, avg(trip_miles) AS m1, avg(trip_seconds) AS m2, avg(fare) AS my,
              var_pop(trip_miles) AS v11, var_pop(trip_seconds) AS v22,
@@ -364,6 +394,9 @@ EXPECTED_SQL = {
     "company_name_variants": COMPANY_NAME_VARIANTS_SQL,
     "latest_change_per_trip": LATEST_CHANGE_PER_TRIP_SQL,
     "upsert_trip_changes": UPSERT_TRIP_CHANGES_SQL,
+    "overlapping_taxi_trips": OVERLAPPING_TAXI_TRIPS_SQL,
+    "normalize_company_names": NORMALIZE_COMPANY_NAMES_SQL,
+    "conform_trip_sources": CONFORM_TRIP_SOURCES_SQL,
     "drop_null_columns": DROP_NULL_COLUMNS_SQL,
     "load_trip_staging": LOAD_TRIP_STAGING_SQL,
     "read_partner_json": READ_PARTNER_JSON_SQL,

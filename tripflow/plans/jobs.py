@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, enrich, estimates, profiling, reports, versions
-from tripflow.operators.combine import combine_sources
+from tripflow.operators import cleaning, company_names, enrich, estimates, profiling, reports, versions
+from tripflow.operators.as_of import join_as_of
+from tripflow.operators.combine import combine_sources, conform_trips
 from tripflow.operators.merge import upsert_changes
+from tripflow.operators.overlaps import overlapping_intervals
 from tripflow.operators.regression import fare_linear_model
 from tripflow.operators.sigma_clip import sigma_clip
 from tripflow.plans import lake, pipeline
@@ -214,6 +216,18 @@ def rides_per_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.rides_per_company(_loaded_trips(spark, sf_dir))
 
 
+def normalize_company_names_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Curated trips under one name per company: the spelling most trip rows use."""
+    spellings = company_names.usual_spellings(read_raw_trips(spark, table_path(sf_dir, "trip_records")))
+    return company_names.normalize_company_names(_loaded_trips(spark, sf_dir), spellings)
+
+
+def warehouse_table_view_job(spark: SparkSession, sf_dir: str, view: str = "loaded_trips") -> DataFrame:
+    """The stored warehouse table, read through a view that follows it."""
+    load_trip_warehouse_job(spark, sf_dir)
+    return reports.table_view(spark, WAREHOUSE_TABLE, view)
+
+
 DEFAULT_COMPANY = "Lakefront Checker Cab Association"
 
 
@@ -259,6 +273,20 @@ def upsert_trip_changes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.write_zone(merged, job_dir(spark, "production", "merged"))
 
 
+PRODUCTION_WAREHOUSE_TABLE = "warehouse_production_trips"
+
+
+def run_production_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Versions and changes merged into production, then cleaned, enriched and loaded: each trip once."""
+    return pipeline.run_production_pipeline(_trips(spark, sf_dir), _changes(spark, sf_dir),
+                                            job_dir(spark, "production_etl"), PRODUCTION_WAREHOUSE_TABLE)
+
+
+def overlapping_taxi_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips that overlap others of the same taxi in time, which no vehicle can drive."""
+    return overlapping_intervals(versions.latest_trip_versions(_trips(spark, sf_dir)))
+
+
 # Lake layout and staging.
 
 def write_trips_by_start_date_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -377,6 +405,16 @@ def combine_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.write_zone(combined, job_dir(spark, "lake", "combined_raw"))
 
 
+def conform_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Portal trips, partner rides and completed bookings under shared columns, each trip once."""
+    bookings = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
+    return conform_trips({
+        "portal": versions.latest_trip_versions(_trips(spark, sf_dir)),
+        "partner": distinct_partner_rides_job(spark, sf_dir),
+        "dispatch": bookings.filter(F.col("status") == "completed"),
+    })
+
+
 # Estimates and models over cleaned trips.
 
 def approx_distinct_taxis_per_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -446,6 +484,17 @@ def trips_by_fuel_type_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.trips_by_fuel_type(cleaning.clean_trips(_trips(spark, sf_dir)), registry)
 
 
+# What a trip's registry record is called in the result.
+REGISTRY_COLUMNS = {"exported_at": "registry_exported_at", "company": "registry_company", "status": "registry_status",
+                    **{c: c for c in ("plate", "model_year", "fuel", "accessible")}}
+
+
+def trips_with_registry_record_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Curated trips with the taxi's registry record in force when the trip started."""
+    return join_as_of(_loaded_trips(spark, sf_dir), _vehicles(spark, sf_dir), "taxi_id", "start_timestamp",
+                      "exported_at", REGISTRY_COLUMNS)
+
+
 def partner_vs_portal_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Portal trips and distinct partner rides per start date."""
     rides = partner.read_partner_json(_partner_lines(spark, sf_dir))

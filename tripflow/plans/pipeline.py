@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import clean_trips, quarantine_invalid_trips
 from tripflow.operators.columns import cast_columns
-from tripflow.operators.profiling import drop_null_columns
 from tripflow.operators.enrich import add_load_ts, enrich_trips
+from tripflow.operators.merge import upsert_changes
+from tripflow.operators.profiling import drop_null_columns
 from tripflow.operators.reports import avg_fare_per_mile_by_company, rides_per_company, top_pickup_areas
+from tripflow.operators.versions import latest_trip_versions
+from tripflow.schemas import CHANGED_TRIP_COLUMNS
 from tripflow.sources.files import write_csv, write_json
 from tripflow.sources.trips import read_trip_files
 
@@ -96,6 +99,25 @@ def run_pipeline(spark: SparkSession, source: str, root: str, table: str,
     return load_trip_warehouse(curated, table, f"{root}/warehouse/{table}", at, jdbc_options)
 
 
+def run_production_pipeline(trips: DataFrame, changes: DataFrame, root: str, table: str,
+                            at: dt.datetime | None = None,
+                            jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Merge versions and operator changes into production, then clean, enrich and load it.
+
+    The warehouse table gets one row per trip, judged by its merged values only:
+    a correction can bring a trip in or out.  Production, the cleaned and the
+    curated zone are kept under ``root``, and each step starts from the stored
+    result of the one before.  Every output is replaced as a whole, so a run that
+    stopped at any point, or one on the same input, is simply repeated.  Returns
+    the warehouse table.
+    """
+    merged = upsert_changes(latest_trip_versions(trips), changes, update_columns=CHANGED_TRIP_COLUMNS)
+    production = write_zone(merged, f"{root}/production")
+    cleaned = write_zone(clean_trips(production), f"{root}/cleaned")
+    curated = write_zone(enrich_trips(cleaned), f"{root}/curated")
+    return load_trip_warehouse(curated, table, f"{root}/warehouse/{table}", at, jdbc_options)
+
+
 # The three warehouse reports that are exported as files.
 EXPORTED_REPORTS: dict[str, Step] = {
     "avg_fare_per_mile_by_company": avg_fare_per_mile_by_company,

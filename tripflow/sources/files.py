@@ -6,7 +6,7 @@ separate, explicit step for exploring new files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,18 +26,55 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def discover_schema(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Column types found by a distributed inference pass over the files.
+    """Column types found by a distributed pass over the files.
 
-    One row per column: position (1-based), column_name, data_type.
+    One row per column: position (1-based), column_name, data_type.  For CSV see
+    ``text_column_types``; other formats know their types or infer them.
     """
     if fmt == "csv":
-        schema = spark.read.option("header", True).option("inferSchema", True).csv(path).schema
-    else:
-        schema = spark.read.format(fmt).load(path).schema
+        return text_column_types(spark.read.option("header", True).option("escape", '"').csv(path))
+    schema = spark.read.format(fmt).load(path).schema
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+# Types that a column of text can have, in the order they are tried, and the form of their values.
+TEXT_FORMS = {
+    "int": r"^[+-]?[0-9]+$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Inf|Infinity)$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$",
+}
+
+
+def text_column_types(rows: DataFrame) -> DataFrame:
+    """(position, column_name, data_type) of text columns, from their values alone.
+
+    A type fits a column if it fits every non-empty value: int (32 bits), bigint,
+    double (any number, NaN and infinities included) or timestamp (ISO date and
+    time), tried in this order.  Else, or without any value, the column is a
+    string.  One aggregation over the whole input; its state is one count per
+    column and type, so tasks need no order and one odd value anywhere counts.
+    """
+    if not rows.columns:
+        return rows.sparkSession.createDataFrame([], "position int, column_name string, data_type string")
+    names = rows.columns
+    # Positions as names: headers may repeat or hold any character.
+    rows = rows.toDF(*[f"c{i}" for i in range(len(names))])
+
+    def counts(c: str) -> Column:
+        filled = F.col(c) != ""
+        fits = {t: F.coalesce(F.col(c).rlike(form) & F.col(c).try_cast(t).isNotNull(), F.lit(False)) for t, form in TEXT_FORMS.items()}
+        return F.struct(F.count_if(filled).alias("filled"), *[F.count_if(filled & ~fit).alias(t) for t, fit in fits.items()]).alias(c)
+
+    def chosen(c: Column) -> Column:
+        return F.coalesce(F.when(c["filled"] == 0, "string"), *[F.when(c[t] == 0, t) for t in TEXT_FORMS], F.lit("string"))
+
+    return rows.agg(*[counts(c) for c in rows.columns]).select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), chosen(F.col(f"c{i}")).alias("data_type"))
+        for i, name in enumerate(names)])))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header line.  Overwrite replaces a previous run's files.
 
