@@ -166,3 +166,11 @@ def test_sample_does_not_depend_on_partitioning(spark):
         assert sorted(map(tuple, again.collect()), key=str) == first
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_small_groups_are_counted_within_five_percent(spark):
+    rows = spark.range(3000 * 9).selectExpr("CAST(id % 3000 AS STRING) AS company", "sha2(CAST(id AS STRING), 256) AS taxi_id")
+    rows = rows.union(spark.createDataFrame([("none", None)], "company string, taxi_id string"))
+    counts = {r.company: r.approx_taxis for r in estimates.approx_distinct_taxis_per_company(rows).collect()}
+    assert counts.pop("none") == 0
+    assert len(counts) == 3000 and set(counts.values()) == {9}

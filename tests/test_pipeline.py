@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -114,3 +116,15 @@ def test_daily_entry_rejects_negative_retries():
 
     with pytest.raises(ValueError):
         run_daily("unused", "unused", "unused", retries=-1)
+
+
+def test_a_later_application_replaces_the_outputs_of_an_earlier_one(spark, scratch):
+    """Two applications with the same output folder leave one copy of each zone."""
+    code = ("import sys; from tripflow.session import build_session; from tripflow.plans import jobs; "
+            "spark = build_session('local[2]', conf={'spark.tripflow.output.dir': sys.argv[1], 'spark.sql.shuffle.partitions': '2'}); "
+            "print(spark.sparkContext.applicationId, jobs.clean_trips_job(spark, sys.argv[2]).count())")
+    printed = [subprocess.run([sys.executable, "-c", code, f"{scratch}/outputs", data_dir("sf0.001")], cwd=scratch, check=True, timeout=300,
+                              env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True).stdout.split() for _ in range(2)]
+    assert printed[0][0] != printed[1][0] and printed[0][1] == printed[1][1]
+    assert os.listdir(f"{scratch}/outputs") == ["zones"] and os.listdir(f"{scratch}/outputs/zones") == ["cleaned"]
+    assert spark.read.parquet(f"{scratch}/outputs/zones/cleaned").count() == int(printed[0][1])

@@ -60,25 +60,11 @@ def test_upsert_shuffles_each_side_once(spark, trips):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
 
 
-def test_registry_lookup_is_broadcast_after_its_size_check(spark, trips):
+def test_small_registry_is_sent_to_every_task(spark, trips):
     plan = executed_plan(jobs.trips_by_fuel_type_job(spark, data_dir()))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_lookup_is_hinted_for_broadcast_only_below_the_bound(spark, trips):
-    from tripflow.operators.joins import join_lookup
-
-    lookup = trips.select("taxi_id").distinct()
-
-    def hinted(max_rows: int) -> bool:
-        joined = join_lookup(trips.select("taxi_id", "fare"), lookup, "taxi_id", "inner", max_rows)
-        return "broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()
-
-    # Above the bound no hint is added; adaptive execution may still choose a
-    # broadcast from the measured size at run time.
-    assert hinted(10**9) and not hinted(0)
-
-
 def test_profiles_aggregate_once(trips):
     assert shuffles(executed_plan(cleaning.cleaning_rule_counts(trips))) == 1
     from tripflow.operators.profiling import null_counts
@@ -86,9 +72,21 @@ def test_profiles_aggregate_once(trips):
     assert shuffles(executed_plan(null_counts(trips))) == 1
 
 
-def test_wide_lookups_are_not_hinted_for_broadcast(spark, trips):
-    from tripflow.operators.joins import join_lookup
-
-    lookup = trips.select("taxi_id", "company", "payment_type").distinct()
-    joined = join_lookup(trips.select("taxi_id"), lookup, "taxi_id", "left", max_broadcast_bytes=100)
-    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()
+def test_only_repeated_rows_are_shuffled_whole(spark):
+    from tripflow.operators.profiling import duplicate_rows
+
+    rows = spark.range(20_000).selectExpr("id % 19990 AS k", "repeat(CAST(id % 19990 AS STRING), 9) AS v")
+    result = duplicate_rows(rows)
+    assert {(r.k, r["count"]) for r in result.collect()} == {(k, 2) for k in range(10)}
+    metrics = []
+    node = result._jdf.queryExecution().executedPlan()
+    def visit(n):
+        if "Exchange" in n.nodeName() and n.metrics().contains("shuffleRecordsWritten") and "v#" in n.output().mkString(","):
+            metrics.append(n.metrics().apply("shuffleRecordsWritten").value())
+        children = n.children() if n.nodeName() != "AdaptiveSparkPlan" else None
+        for child in ([n.executedPlan()] if children is None else [children.apply(i) for i in range(children.size())]):
+            visit(child)
+        if "QueryStage" in n.nodeName():
+            visit(n.plan())
+    visit(node)
+    assert metrics and max(metrics) <= 100

@@ -237,21 +237,33 @@ def test_empty_files_skip_hidden_folders_and_follow_globs(spark, scratch):
     assert got == ["a.xlsx", "b.xls"]
 
 
-def test_snapshot_diff_counts_an_empty_export(spark):
+def test_a_file_without_vehicles_is_no_export(spark):
     empty = '<?xml version="1.0"?><fleet exported="2024-03-10T06:00:00"></fleet>'
     files = spark.createDataFrame([("a.xml", dt.datetime(2024, 3, 1, 6), XML),
                                    ("b.xml", dt.datetime(2024, 3, 10, 6), empty),
                                    ("c.xml", dt.datetime(2024, 3, 22, 6), XML)], FLEET_FILE_SCHEMA)
     diff = {(r.exported_at.day, r.taxi_id, r.change)
-            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), fleet.complete_exports(files)).collect()}
-    assert diff == {(10, t, "delete") for t in ("t1", "t2", "t3")} | {(22, t, "insert") for t in ("t1", "t2", "t3")}
-    # A truncated export (made up for the test) is not an empty fleet: it is left out.
-    garbled = files.withColumn("body", F.when(F.col("file_path") == "b.xml", F.lit(XML[:120])).otherwise(F.col("body")))
-    diff = {(r.exported_at.day, r.change)
-            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(garbled), fleet.complete_exports(garbled)).collect()}
+            for r in fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files)).collect()}
     assert diff == set()
 
 
+def test_snapshot_diff_over_several_exports(spark):
+    # taxi -> plate in each of four exports; None: not listed.
+    plates = {"a": ["1", "1", "2", "2"], "b": ["1", None, None, "1"], "c": [None, "1", None, "1"], "d": [None, None, None, "1"], "e": ["1", None, "1", None]}
+    rows = [(t, None, p, None, None, None, "active", dt.datetime(2024, 3, i + 1)) for t, own in plates.items() for i, p in enumerate(own) if p]
+    vehicles = spark.createDataFrame(rows, "taxi_id string, company string, plate string, model_year int, fuel string, accessible boolean, status string, exported_at timestamp")
+    want = {(t, i + 1, "insert" if old is None else "delete" if new is None else "update")
+            for t, own in plates.items() for i, (old, new) in enumerate(zip([None, *own], own)) if i and old != new}
+    assert {(r.taxi_id, r.exported_at.day, r.change) for r in fleet.fleet_snapshot_diff(vehicles).collect()} == want
+
+
+def test_last_value_of_a_repeated_key_counts_in_any_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    lines = spark.createDataFrame([("f", 1, dt.datetime(2024, 3, 1), '{"ride_id":"r","ride_id":"q"}')], PARTNER_LINE_SCHEMA)
+    assert [r.ride_id for r in partner.read_partner_json(lines).collect()] == ["q"]
+    assert partner.malformed_partner_lines(lines).isEmpty()
+
+
 def test_empty_files_under_a_glob_path(spark, scratch):
     for day in ("2024-03-01", "2024-03-02"):
         os.makedirs(os.path.join(scratch, "g", day))
@@ -265,12 +277,10 @@ def test_range_predicates_use_the_given_quoting():
     assert preds == ["`id` < 50 OR `id` IS NULL", "`id` >= 50"]
 
 
-def test_exports_with_comments_or_byte_order_mark_count(spark):
-    tagged = "﻿<?xml version='1.0'?>\n<!-- nightly export (made up for the test) -->\n" + XML.split("\n", 1)[1]
-    assert fleet.complete_exports(spark.createDataFrame([("f", dt.datetime(2024, 1, 1), tagged)],
-                                                        FLEET_FILE_SCHEMA)).count() == 1
-    empty = spark.createDataFrame([("g", dt.datetime(2024, 1, 2), "<fleet exported='x'/>")], FLEET_FILE_SCHEMA)
-    assert fleet.complete_exports(empty).count() == 1
+def test_exports_with_comments_are_read(spark):
+    commented = "<?xml version='1.0'?>\n<!-- nightly export (made up for the test) -->\n" + XML.split("\n", 1)[1]
+    files = spark.createDataFrame([("f", dt.datetime(2024, 1, 1), commented)], FLEET_FILE_SCHEMA)
+    assert fleet.vehicles_from_xml(files).count() == 3
 
 
 def test_csv_keeps_microseconds_and_standard_quotes(spark, scratch):

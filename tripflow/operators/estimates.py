@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from tripflow.functions.timestamps import utc_date
 from tripflow.operators.reports import fare_per_mile
 
-# Relative standard deviation of the distinct-count sketch: about a fifth of
-# the error the report tolerates, so the bound holds with a wide margin.
-TAXI_COUNT_RSD = 0.01
-# Size of the trip sketches, as a power of two.  They list few ids exactly and
-# only then turn to registers, so small dates have no error to speak of.
+# Sizes of the distinct-count sketches, as powers of two.  They list few ids
+# exactly and only then turn to registers, so small groups have no error to speak of.
+TAXI_SKETCH_BITS = 14
 TRIP_SKETCH_BITS = 16
 
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
@@ -28,22 +26,22 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_group(df: DataFrame, group: Sequence[str], column: str, name: str,
-                              rsd: float) -> DataFrame:
-    """Estimated distinct non-null values of ``column`` per group."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias(name))
+                              sketch_bits: int) -> DataFrame:
+    """Estimated distinct non-null values of ``column`` per group; 0 where there are none."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits))
+    return df.groupBy(*group).agg(F.coalesce(estimate, F.lit(0)).alias(name))
 
 
-def approx_distinct_taxis_per_company(trips: DataFrame, rsd: float = TAXI_COUNT_RSD) -> DataFrame:
+def approx_distinct_taxis_per_company(trips: DataFrame, sketch_bits: int = TAXI_SKETCH_BITS) -> DataFrame:
     """(company, approx_taxis): estimated distinct taxis per company."""
-    return approx_distinct_per_group(trips, ["company"], "taxi_id", "approx_taxis", rsd)
+    return approx_distinct_per_group(trips, ["company"], "taxi_id", "approx_taxis", sketch_bits)
 
 
 def approx_distinct_trips_per_day(trips: DataFrame, sketch_bits: int = TRIP_SKETCH_BITS) -> DataFrame:
     """(start_date, approx_trips): estimated distinct trip ids per start date."""
     dated = trips.filter(F.col("start_timestamp").isNotNull()).withColumn(
         "start_date", utc_date("start_timestamp"))
-    return dated.groupBy("start_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", sketch_bits)).alias("approx_trips"))
+    return approx_distinct_per_group(dated, ["start_date"], "trip_id", "approx_trips", sketch_bits)
 
 
 def approx_quantiles_per_group(df: DataFrame, group: Sequence[str], value, quantiles: Sequence[float],

@@ -12,6 +12,10 @@ from tripflow.functions.expressions import null_safe_differs
 from tripflow.functions.text import company_key
 
 
+# Leading bits of a row's hash that choose a 64-bit word of marks for repeated rows.
+REPEATED_WORD_BITS = 20
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row holding, under each column's name, the number of its nulls.
 
@@ -24,12 +28,26 @@ def null_counts(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, count_col: str = "count") -> DataFrame:
     """Each whole row that occurs more than once, with its number of occurrences.
 
-    Nulls in a column group together, and so do NaNs.  Tasks count their own
-    rows before the shuffle, so a row repeated very often is combined early.
+    Nulls in a column group together, and so do NaNs.  Two passes over the
+    input: the first counts hashes of the rows, the second groups only rows whose
+    hash may be repeated, so rows that occur once aren't shuffled whole.  Which
+    those are is told by a bitmap of fixed size, which is what every task gets.
+    It tells fewer rows apart once there are tens of millions of repeated ones;
+    the counts are exact in any case.
     """
     if count_col in df.columns:
         raise ValueError(f"the input already has a column named {count_col!r}")
-    counts = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(count_col))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    word = F.shiftrightunsigned(F.xxhash64(*columns), 64 - REPEATED_WORD_BITS)
+    mark = F.expr(f"shiftleft(1L, CAST(__hash & 63 AS INT))")
+    repeated = (df.select(F.xxhash64(*columns).alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1)
+                .groupBy(F.shiftrightunsigned("__hash", 64 - REPEATED_WORD_BITS).alias("__word")).agg(F.bit_or(mark).alias("__marks")))
+    bit = F.xxhash64(*columns).bitwiseAND(63).cast("int")
+    marked = F.getbit(F.col("__marks"), bit) == 1
+    # At most 2^20 rows of two numbers, whatever the input.
+    candidates = df.join(F.broadcast(repeated), (word == F.col("__word")) & marked, "left_semi")
+    counts = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
     return counts.filter(F.col(count_col) > 1)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.expressions import safe_ratio
 from tripflow.functions.timestamps import utc_date
 from tripflow.operators.cleaning import reject_reason
-from tripflow.operators.joins import join_lookup
 
 # Full English day names, Sunday first: the order of the weekday report.
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -115,11 +114,11 @@ def trips_by_fuel_type(trips: DataFrame, registry: DataFrame) -> DataFrame:
 
     Each trip is matched to its taxi's current registry record; trips whose
     taxi is not in the registry form the group with null fuel and
-    accessibility.  The registry holds one row per taxi and is joined as a
-    lookup (see ``join_lookup``).
+    accessibility.  The registry holds one row per taxi; whether it is sent to
+    every task is left to Spark, which knows its size when it runs.
     """
     vehicles = registry.select("taxi_id", "fuel", "accessible")
-    joined = join_lookup(trips.select("taxi_id"), vehicles, "taxi_id", "left")
+    joined = trips.select("taxi_id").join(vehicles, "taxi_id", "left")
     return joined.groupBy("fuel", "accessible").agg(
         F.count(F.lit(1)).alias("trips"), F.count_distinct("taxi_id").alias("taxis"))
 

@@ -56,12 +56,10 @@ def _loaded_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrich.enrich_trips(cleaning.clean_trips(_trips(spark, sf_dir)))
 
 
-def _warehouse(spark: SparkSession, sf_dir: str, quarantine: bool = False) -> DataFrame:
-    # Runs with and without a quarantine keep separate zone folders, so a
-    # quarantine always belongs to the zones next to it.
-    root = job_dir(spark, "etl" if quarantine else "etl_without_quarantine")
-    return pipeline.run_pipeline(spark, table_path(sf_dir, "trip_records"), root, WAREHOUSE_TABLE,
-                                 quarantine=quarantine)
+def _stored_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse table, loaded straight from the landed export; no zone is written."""
+    return pipeline.load_trip_warehouse(_loaded_trips(spark, sf_dir), WAREHOUSE_TABLE,
+                                        job_dir(spark, "warehouse", WAREHOUSE_TABLE))
 
 
 def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def load_trip_warehouse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_daily_trip_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily ETL end to end, quarantine included; returns the warehouse table it leaves."""
-    return _warehouse(spark, sf_dir, quarantine=True)
+    return pipeline.run_pipeline(spark, table_path(sf_dir, "trip_records"), job_dir(spark, "etl"), WAREHOUSE_TABLE)
 
 
 def quarantine_invalid_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -245,13 +243,13 @@ GROUP BY company
 
 def remote_report_query_job(spark: SparkSession, sf_dir: str, sql: str = REMOTE_REPORT_SQL) -> DataFrame:
     """Send report SQL to the warehouse that holds the loaded trips and read the result."""
-    _warehouse(spark, sf_dir)
+    _stored_warehouse(spark, sf_dir)
     return read_warehouse_query(spark, sql)
 
 
 def export_trip_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three warehouse reports written as CSV and JSON; returns the manifest."""
-    return pipeline.export_reports(_warehouse(spark, sf_dir), job_dir(spark, "exports"))
+    return pipeline.export_reports(_stored_warehouse(spark, sf_dir), job_dir(spark, "exports"))
 
 
 # Versions, changes and merges.
@@ -364,8 +362,7 @@ def current_fleet_registry_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_snapshot_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive registry exports."""
-    files = _registry_files(spark, sf_dir)
-    return fleet.fleet_snapshot_diff(fleet.vehicles_from_xml(files), fleet.complete_exports(files))
+    return fleet.fleet_snapshot_diff(_vehicles(spark, sf_dir))
 
 
 def list_lake_files_job(spark: SparkSession, sf_dir: str, suffix: str = ".xlsx") -> DataFrame:

@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Where jobs keep their outputs from run to run.
+OUTPUT_DIR_SETTING = "spark.tripflow.output.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "tripflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the project's recommended settings."""
@@ -62,10 +66,14 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared working folder.
 
-    The folder is specific to the Spark application, so concurrent sessions
-    never write into each other's outputs, while a rerun in the same
-    session replaces its own.
+    With ``spark.tripflow.output.dir`` set, outputs lie below that folder, and a
+    later run of the job replaces those of an earlier one.  Otherwise the folder
+    is specific to the Spark application: sessions never write into each other's
+    outputs, and only a rerun in the same session replaces its own.
     """
+    outputs = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    if outputs:
+        return "/".join([outputs.rstrip("/"), *parts])
     return "/".join([work_dir(spark), "tripflow", spark.sparkContext.applicationId, *parts])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tripflow.functions.expressions import null_safe_differs
 from tripflow.operators.versions import pick_per_key
 from tripflow.schemas import VEHICLE_COLUMNS, VEHICLE_XML_SCHEMA
+from tripflow.session import work_dir
 
 FLEET_XML_SCHEMA = T.StructType([T.StructField("vehicle", T.ArrayType(VEHICLE_XML_SCHEMA))])
 
@@ -47,64 +48,40 @@ def vehicles_from_xml(files: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-# A whole registry export: an optional byte-order mark, XML declaration,
-# comments and DOCTYPE, then one <fleet> root element that is closed (or
-# self-closed) at the end of the text.
-COMPLETE_EXPORT = (r"(?s)^\ufeff?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
-                   r"<fleet(\s[^>]*)?(/>|>.*</fleet>)\s*(<!--.*?-->\s*)*$")
-
-
-def complete_exports(files: DataFrame, body: str = "body") -> DataFrame:
-    """Export files whose XML is a whole ``<fleet>`` element.
-
-    The XML reader gives an empty result both for an export that lists no
-    vehicle and for a truncated or garbled file; only the first is an
-    export of an empty fleet.
-    """
-    return files.filter(F.col(body).rlike(COMPLETE_EXPORT))
-
-
 def current_fleet_registry(vehicles: DataFrame) -> DataFrame:
     """Each taxi's record from the latest export that lists it."""
     rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at")
     return pick_per_key(rows, ["taxi_id"], ["exported_at"])
 
 
-def fleet_snapshot_diff(vehicles: DataFrame, exports: DataFrame | None = None) -> DataFrame:
+def fleet_snapshot_diff(vehicles: DataFrame) -> DataFrame:
     """Inserts, updates and deletes between consecutive full exports.
 
     (exported_at, taxi_id, change): each export after the first is compared
-    with the export just before it; exports are ordered by exported_at.
-    Every export that holds a vehicle counts.  ``exports`` adds exports
-    that hold none: pass the complete export files (``complete_exports``)
-    so that an export of an empty fleet deletes every taxi, while a garbled
-    file does not.  The list is small (one row per
-    export), so ordering it needs no shuffle of vehicle rows; the vehicle
-    rows meet in one keyed full outer join on (export, taxi_id).
-    """
-    rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at")
-    listed = rows.select("exported_at")
-    if exports is not None:
-        listed = listed.unionByName(exports.select("exported_at"))
-    exports = listed.distinct()
-    order = exports.select(
-        "exported_at",
-        F.lag("exported_at").over(Window.orderBy("exported_at")).alias("previous_at"),
-    )
-    later = rows.join(order.filter(F.col("previous_at").isNotNull()), "exported_at")
-    earlier = rows.withColumnRenamed("exported_at", "previous_at").join(
-        order.filter(F.col("previous_at").isNotNull()), "previous_at")
-    attrs = [c for c in VEHICLE_COLUMNS if c != "taxi_id"]
-    newer = later.select("exported_at", "taxi_id", *[F.col(c).alias(f"new_{c}") for c in attrs],
-                         F.lit(True).alias("in_new"))
-    older = earlier.select("exported_at", "taxi_id", *[F.col(c).alias(f"old_{c}") for c in attrs],
-                           F.lit(True).alias("in_old"))
-    both = newer.join(older, ["exported_at", "taxi_id"], "full_outer")
-    changed = F.lit(False)
-    for c in attrs:
-        changed = changed | null_safe_differs(F.col(f"new_{c}"), F.col(f"old_{c}"))
-    change = (F.when(F.col("in_old").isNull(), F.lit("insert"))
-              .when(F.col("in_new").isNull(), F.lit("delete"))
-              .when(changed, F.lit("update")))
-    return both.select("exported_at", "taxi_id", change.alias("change")).filter(F.col("change").isNotNull())
+    with the export just before it.  Exports are what the vehicles' exported_at
+    tell apart; a file without vehicles isn't one.
 
+    The vehicles are parsed once and numbered by export.  Each taxi's own records
+    are then compared in order: a gap in the numbers means that the taxi was
+    missing in between.
+    """
+    work_dir(vehicles.sparkSession)
+    rows = vehicles.filter(F.col("taxi_id").isNotNull()).select(*VEHICLE_COLUMNS, "exported_at").checkpoint()
+    # One row per export.
+    exports = rows.select("exported_at").distinct().select(
+        "exported_at", F.row_number().over(Window.orderBy("exported_at")).alias("number"),
+        F.lead("exported_at").over(Window.orderBy("exported_at")).alias("next_at"))
+    attributes = F.struct(*[c for c in VEHICLE_COLUMNS if c != "taxi_id"])
+    of_taxi = Window.partitionBy("taxi_id").orderBy("number")
+    compared = rows.join(exports, "exported_at").select(
+        "taxi_id", "exported_at", "number", "next_at", attributes.alias("now"),
+        F.lag("number").over(of_taxi).alias("number_before"), F.lag(attributes).over(of_taxi).alias("before"),
+        F.lead("number").over(of_taxi).alias("number_after"))
+    seen_before = F.coalesce(F.col("number_before") == F.col("number") - 1, F.lit(False))
+    seen_after = F.coalesce(F.col("number_after") == F.col("number") + 1, F.lit(False))
+    change = (F.when((F.col("number") > 1) & ~seen_before, F.lit("insert"))
+              .when(seen_before & null_safe_differs(F.col("now"), F.col("before")), F.lit("update")))
+    gone = F.when(F.col("next_at").isNotNull() & ~seen_after, F.lit("delete"))
+    return compared.select("taxi_id", F.explode(F.array(
+        F.struct("exported_at", change.alias("change")), F.struct(F.col("next_at").alias("exported_at"), gone.alias("change")),
+    )).alias("c")).filter(F.col("c.change").isNotNull()).select("c.exported_at", "taxi_id", "c.change")

@@ -14,6 +14,8 @@ breaks the array or displaces the hash, and the line is rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +47,17 @@ RIDE_FIELDS = [
     ("notes", "$.notes", "string"),
 ]
 
-# JSON kinds a declared type accepts.
-ACCEPTED_KINDS = {
-    "string": ("string",),
-    "timestamp": ("string",),
-    "double": ("integer", "number"),
-    "int": ("integer",),
-    "boolean": ("boolean",),
+# Whole numbers as variant types: text without '.', 'e' or 'E' gives an integer
+# type, or a decimal of scale 0 when it is too wide for a long.
+INTEGER_TYPES = r"TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-9]\d),0\)"
+
+# Variant types of the JSON kind that a declared type accepts.
+ACCEPTED_TYPES = {
+    "string": "STRING",
+    "timestamp": "STRING",
+    "double": INTEGER_TYPES + r"|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT",
+    "int": INTEGER_TYPES,
+    "boolean": "BOOLEAN",
 }
 
 
@@ -69,7 +75,7 @@ def kind_of_type(t: Column) -> Column:
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-9]\d),0\))$"), F.lit("integer"))
+            .when(t.rlike(f"^({INTEGER_TYPES})$"), F.lit("integer"))
             .otherwise(F.lit("number")))
 
 
@@ -78,45 +84,42 @@ def json_kind(v: Column) -> Column:
     return kind_of_type(F.schema_of_variant(v))
 
 
-def parse_object(body: Column) -> Column:
-    """The line as a VARIANT object, or null unless it is exactly one JSON object."""
-    text = F.btrim(body, F.lit(JSON_WHITESPACE))
-    tag = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    ok = (F.try_variant_get(wrapped, "$[1]", "string") == tag) & (json_kind(first) == "object")
-    return F.when(F.coalesce(ok, F.lit(False)), first)
-
-
-def typed_value(v: Column, kind: Column, dtype: str) -> Column:
+def typed_value(v: Column, dtype: str) -> Column:
     """A field value of the declared type: null when missing, JSON null, or of another kind."""
     if dtype == "timestamp":
         value = parse_utc_wall_time(F.try_variant_get(v, "$", "string"), PARTNER_TIME_PATTERNS)
     else:
         value = F.try_variant_get(v, "$", dtype)
-    return F.when(kind.isin(*ACCEPTED_KINDS[dtype]), value)
+    return F.when(F.schema_of_variant(v).rlike(f"^({ACCEPTED_TYPES[dtype]})$"), value)
 
 
 def with_parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines plus ``__obj``, the parsed object (null for a malformed line)."""
-    return lines.withColumn("__obj", parse_object(F.col("body")))
+    """Lines plus ``__obj``, the parsed object, or null unless the line is exactly one JSON object.
+
+    An object may repeat a key; its last value counts.  Spark reads that choice
+    from the session, so it is set there.
+
+    Exploding an array of one keeps Spark from copying the parser into later
+    filters on ``__obj``, where it would run several times for each line.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.btrim("body", F.lit(JSON_WHITESPACE))
+    tag = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
+    first = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")
+    whole = ((F.try_variant_get(F.col("__wrapped"), "$[1]", "string") == F.col("__tag"))
+             & F.schema_of_variant(first).startswith("OBJECT"))
+    return lines.withColumns({"__tag": tag, "__wrapped": wrapped}).select(
+        *lines.columns, F.explode(F.array(F.when(F.coalesce(whole, F.lit(False)), first))).alias("__obj"))
 
 
 def typed_rides(parsed: DataFrame) -> DataFrame:
     """Typed ride rows of the well-formed lines of ``with_parsed_lines``."""
     keep = ["file_path", "line_no", "landed_at"]
-    good = parsed.filter(F.col("__obj").isNotNull())
-    # Each field is extracted and its kind found once, in a projection of its
-    # own, before the typed values are derived from them.
-    fields = good.select(*keep, *[
-        F.try_variant_get(F.col("__obj"), path, "variant").alias(f"__v_{name}")
-        for name, path, _ in RIDE_FIELDS])
-    kinds = fields.select(*keep, *[
-        c for name, _, _ in RIDE_FIELDS
-        for c in (F.col(f"__v_{name}"), json_kind(F.col(f"__v_{name}")).alias(f"__k_{name}"))])
-    return kinds.select(*keep, *[
-        typed_value(F.col(f"__v_{name}"), F.col(f"__k_{name}"), dtype).alias(name)
-        for name, _, dtype in RIDE_FIELDS])
+    # Each field is extracted once, in a projection of its own.
+    fields = parsed.filter(F.col("__obj").isNotNull()).select(*keep, *[
+        F.try_variant_get(F.col("__obj"), path, "variant").alias(name) for name, path, _ in RIDE_FIELDS])
+    return fields.select(*keep, *[typed_value(F.col(name), dtype).alias(name) for name, _, dtype in RIDE_FIELDS])
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -169,30 +172,32 @@ def discover_json_schema(parsed: DataFrame) -> DataFrame:
     """Field paths present in the well-formed objects, with their value kinds.
 
     (field_path, value_kinds, rows_present, rows_null): a path is a top-level
-    key, or parent.key inside an object value, to any depth.  Objects are
-    unnested one level per step by exploding them as maps; each step only
-    continues with the object values of the previous one, and is
-    checkpointed so that the next step does not parse the lines again.
-    The per-step results are combined in one aggregation.
+    key, or parent.key inside an object value, to any depth.
+
+    Objects of the same shape (keys and types, to any depth) have the same
+    paths and kinds, so the lines are first counted per shape, with one object as
+    its example.  Only the examples are then unnested, one level per step, and
+    only their object values are carried on to the next one.
     """
     work_dir(parsed.sparkSession)
-    level = parsed.filter(F.col("__obj").isNotNull()).select(
-        F.lit(None).cast("string").alias("prefix"), F.col("__obj").alias("value"))
-    found = None
-    while True:
+    level = (parsed.filter(F.col("__obj").isNotNull()).groupBy(F.schema_of_variant("__obj").alias("shape"))
+             .agg(F.first("__obj").alias("value"), F.count(F.lit(1)).alias("n"))
+             .select(F.lit(None).cast("string").alias("prefix"), "value", "n").checkpoint())
+    counts = []
+    while not level.isEmpty():
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
-        fields = level.select("prefix", F.explode(members).alias("key", "v"))
-        fields = fields.select(
+        fields = level.select("prefix", "n", F.explode(members).alias("key", "v")).select(
             F.when(F.col("prefix").isNull(), F.col("key"))
             .otherwise(F.concat_ws(".", "prefix", "key")).alias("field_path"),
-            F.col("v"), json_kind(F.col("v")).alias("kind")).checkpoint()
-        found = fields if found is None else found.unionByName(fields)
+            "n", "v", json_kind(F.col("v")).alias("kind"))
+        counts.append(fields.groupBy("field_path", "kind").agg(F.sum("n").alias("n")))
         level = fields.filter(F.col("kind") == "object").select(
-            F.col("field_path").alias("prefix"), F.col("v").alias("value"))
-        if level.isEmpty():
-            break
-    return found.groupBy("field_path").agg(
+            F.col("field_path").alias("prefix"), F.col("v").alias("value"), "n").checkpoint()
+    if not counts:
+        return parsed.sparkSession.createDataFrame(
+            [], "field_path string, value_kinds array<string>, rows_present long, rows_null long")
+    return reduce(DataFrame.union, counts).groupBy("field_path").agg(
         F.array_sort(F.collect_set("kind")).alias("value_kinds"),
-        F.count(F.lit(1)).alias("rows_present"),
-        F.count_if(F.col("kind").isNull()).alias("rows_null"),
+        F.sum("n").alias("rows_present"),
+        F.coalesce(F.sum(F.when(F.col("kind").isNull(), F.col("n"))), F.lit(0)).alias("rows_null"),
     )
