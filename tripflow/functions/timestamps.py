@@ -31,6 +31,11 @@ def parse_utc_wall_time(text: Column | str, patterns: Sequence[str] = TRIP_TIME_
     return F.coalesce(*[F.try_to_timestamp(stamped, F.lit(p + " Z")) for p in patterns])
 
 
+def local_wall_time(ts: Column | str, time_zone: str) -> Column:
+    """The wall-clock time of an instant in a time zone, kept as a UTC instant."""
+    return F.from_utc_timestamp(ts, time_zone)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

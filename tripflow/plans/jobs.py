@@ -10,17 +10,20 @@ first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, company_names, enrich, estimates, profiling, reports, versions
+from tripflow.operators import cleaning, company_names, enrich, estimates, history, profiling, reports, versions
 from tripflow.operators.as_of import join_as_of
 from tripflow.operators.combine import combine_sources, conform_trips
 from tripflow.operators.merge import upsert_changes
 from tripflow.operators.overlaps import overlapping_intervals
+from tripflow.operators.privacy import publish_private_trips
 from tripflow.operators.regression import fare_linear_model
 from tripflow.operators.sigma_clip import sigma_clip
-from tripflow.plans import lake, pipeline
+from tripflow.plans import all_sources, lake, pipeline
 from tripflow.schemas import (
     CHANGED_TRIP_COLUMNS,
     DISPATCH_SCHEMA,
@@ -412,6 +415,41 @@ def conform_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     })
 
 
+def match_bookings_to_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Completed bookings with the portal trip that reports the same ride."""
+    bookings = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
+    return all_sources.match_bookings_to_trips(bookings, versions.latest_trip_versions(_trips(spark, sf_dir)))
+
+
+ALL_RIDES_TABLE = "warehouse_all_rides"
+
+
+def run_all_sources_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Portal trips, partner rides and bookings cleaned, enriched and loaded into one table, each ride once."""
+    bookings = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
+    return all_sources.run_all_sources_pipeline(
+        run_production_etl_job(spark, sf_dir), distinct_partner_rides_job(spark, sf_dir), bookings,
+        match_bookings_to_trips_job(spark, sf_dir), job_dir(spark, "all_sources_etl"), ALL_RIDES_TABLE)
+
+
+# Open data, figures over time and forecasts.
+
+def publish_private_trips_job(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
+    """Trips as open data: every published time and place is shared by at least k of them."""
+    published = publish_private_trips(versions.latest_trip_versions(_trips(spark, sf_dir)), k)
+    return pipeline.write_zone(published, job_dir(spark, "open_data", "trips"))
+
+
+def revenue_as_reported_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips and fares of each day as they were known after every landing."""
+    return history.revenue_as_reported(_trips(spark, sf_dir))
+
+
+def forecast_area_pickups_job(spark: SparkSession, sf_dir: str, first_date: dt.date | None = None) -> DataFrame:
+    """Expected and actual pickups of each area for every hour of a week."""
+    return history.forecast_area_pickups(versions.latest_trip_versions(_trips(spark, sf_dir)), first_date)
+
+
 # Estimates and models over cleaned trips.
 
 def approx_distinct_taxis_per_company_job(spark: SparkSession, sf_dir: str) -> DataFrame:
