@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, toxicity
 from tripflow.llm.queries import vocabulary
-from tripflow.llm.storage import written
+from tripflow.llm.storage import keeps_columns, written
 from tripflow.session import table_path
 
 #: Documents with at least this probability of being toxic are rejected.
 MOST_TOXIC = 0.5
 
+#: Runs an operator on documents and returns just their columns, whatever their names.
+own_columns = keeps_columns("doc_id", "text")
+
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The changed documents with the columns of ``docs``; their length follows the text."""
@@ -29,12 +32,12 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model fitted on the labelled ones finds toxic."""
     sample = toxicity.labelled_sample(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.score_texts(docs, *sample).where(F.col("toxicity") < MOST_TOXIC).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return own_columns(lambda texts: toxicity.score_texts(texts, *sample).where(F.col("toxicity") < MOST_TOXIC))(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first occurrence of every line and of lines much like it."""
-    return _like(docs, fuzzy_lines.drop_repeated_lines(docs))
+    return _like(docs, own_columns(fuzzy_lines.drop_repeated_lines)(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

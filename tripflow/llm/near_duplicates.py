@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import group_by_buckets
-from tripflow.llm.storage import text_chunks, written
+from tripflow.llm.storage import keeps_columns, release_memory, text_chunks, written
 from tripflow.llm.words import words_of
 
 SHINGLE_WORDS = 5
@@ -146,6 +146,7 @@ def document_sketches(docs: DataFrame) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (PARITY_WORDS + 1), pa.int32()), pa.array(parity)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((counts > 0) * BANDS)]), pa.int32()), pa.array(bands))],
                     names=["doc_id", "print1", "print2", "shingles", "sketch", "bands"])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, print1 long, print2 long, shingles long, sketch array<long>, bands array<long>")
 
@@ -216,6 +217,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     return sketches.select("doc_id", *prints).join(merged, prints).select("doc_id", "group_id").distinct()
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keep the document with the smallest doc_id of each group, in one row; rows without doc_id stay."""
     groups = near_duplicate_groups(docs, similarity)

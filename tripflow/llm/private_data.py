@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.storage import keeps_columns
+
 KINDS = ("email", "ip", "card", "phone")
 STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
@@ -207,6 +209,7 @@ def redacted_text(text: str | None, spans: list) -> str | None:
     return "".join([*parts, text[end:]])
 
 
+@keeps_columns("text")
 def redact(docs: DataFrame) -> DataFrame:
     """Documents with personal data replaced in their texts; all columns stay as they are otherwise."""
     found, columns = add_spans(docs, fit_span_classifier(docs)), docs.columns

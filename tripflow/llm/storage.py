@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.session import work_dir
 
@@ -40,3 +44,27 @@ def text_chunks(texts: list[str], most_chars: int = 1_000_000) -> Iterator[tuple
         held += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def keeps_columns(*needed: str, adds: Sequence[str] = ()) -> Callable:
+    """Let an operator on documents see only columns that it knows; any others come back as they were.
+
+    The others get neutral names while it runs, so no name of theirs can clash
+    with one that the operator uses.  The columns that it ``adds`` come last and
+    replace earlier ones of these names.
+    """
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            names = {c if c in needed else f"other_column_{i}": c for i, c in enumerate(docs.columns)}
+            result = operator(docs.toDF(*names), *args, **options)
+            return result.select(*(F.col(own).alias(c) for own, c in names.items() if c not in adds), *adds)
+        return run
+    return decorate
+
+
+def release_memory() -> None:
+    """Return memory that is no longer used to the system: Spark keeps its Python processes for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripflow.llm.storage import text_chunks
+from tripflow.llm.storage import release_memory, text_chunks
 from tripflow.llm.words import SPACE, byte_keys, byte_widths, character_kinds
 
 NO_RANK = np.int32(2**31 - 1)
@@ -31,7 +31,7 @@ CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
 #: Longer words are merged with a heap, whose time does not grow with the square of the length.
 SHORT_WORD = 64
 #: A worker forgets its encoded words when it holds this many.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -270,6 +270,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str, column:
         for start, end in text_chunks(texts):
             ids, offsets = coder.encode(texts[start:end])
             yield batch.slice(start, end - start), coder, ids, offsets
+    release_memory()
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import text_chunks
+from tripflow.llm.storage import keeps_columns, release_memory, text_chunks
 from tripflow.llm.words import Words, words_of
 
 BUCKETS = 2**18
@@ -35,7 +35,7 @@ LEAST_TEXTS = 5
 #: Neutral words that join every average, so that one odd word doesn't decide about a short text.
 NEUTRAL_WORDS = 20
 #: A worker forgets its scored words when it holds this many.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -185,6 +185,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEX
     return [r["text"] for r in rows], [int(r["toxic"]) for r in rows]
 
 
+@keeps_columns("text", adds=["toxicity"])
 def score_texts(docs: DataFrame, texts: list[str], toxic: list[int]) -> DataFrame:
     """Fit a model on labelled texts and add ``toxicity``, a probability, to every document.
 
@@ -193,7 +194,6 @@ def score_texts(docs: DataFrame, texts: list[str], toxic: list[int]) -> DataFram
     probability of a text that says nothing.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(texts, toxic))
-    kept = [f for f in docs.schema if f.name != "toxicity"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*model.value)
@@ -201,6 +201,7 @@ def score_texts(docs: DataFrame, texts: list[str], toxic: list[int]) -> DataFram
             held = [t or "" for t in batch.column("text").to_pylist()]
             found = [scorer(held[a:b]) for a, b in text_chunks(held)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *found]))], names=[*batch.schema.names, "toxicity"])
+        release_memory()
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(score, f"{schema}, toxicity double")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(score, f"{schema}, toxicity double")

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import written
+from tripflow.llm.storage import keeps_columns, written
 
 #: Public suffixes of two labels; any other suffix is the last label.
 TWO_LABEL_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "co.in", "co.kr", "co.za", "com.br", "com.mx", "com.ar", "com.tr", "com.cn"]
@@ -97,6 +97,7 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
         "host", "a / (a + b) AS bad_share", f"a / (a + b) - {CAUTION}D * sqrt(a * b / (a + b + 1)) / (a + b) AS bad_share_bound")
 
 
+@keeps_columns("url", adds=["host", "path", "rule", "verdict", "bad_share"])
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_bad: float = MOST_BAD) -> DataFrame:
     """Add host, path, rule, verdict and the host's bad_share to pages.
 
@@ -106,9 +107,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_ba
     exceeds ``most_bad``.  A null url has an empty host, whose labels count
     like any other's.  Repeated pages are judged alike, each in its own row.
     """
-    added = ["host", "path", "rule", "verdict", "bad_share"]
     host, path = url_parts(F.col("url"))
-    pages = pages.drop(*added).withColumns({"host": host, "path": path})
+    pages = pages.withColumns({"host": host, "path": path})
     labelled = outcomes.where("bad IN (0, 1)").select(url_parts(F.col("url"))[0].alias("host"), F.lit(1).alias("pages"), F.col("bad").cast("long").alias("bad"))
     hosts = (pages.select("host", F.lit(0).alias("pages"), F.lit(0).cast("long").alias("bad")).union(labelled)
              .groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad")))

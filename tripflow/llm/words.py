@@ -27,6 +27,10 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
+#: Bytes whose powers are kept from text to text.
+KEPT_POWERS = 2**21
+
+
 class ByteKeys:
     """Keys of many slices of one byte string, from running sums over its bytes.
 
@@ -41,15 +45,18 @@ class ByteKeys:
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def __call__(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self.powers) <= len(raw):
-            steps = np.full(max(len(raw) + 1, 2**20), self.base, np.uint64)
+        powers, inverses = self.powers, self.inverses
+        if len(powers) <= len(raw):
+            steps = np.full(max(len(raw) + 1, KEPT_POWERS), self.base, np.uint64)
             steps[0] = 1
-            self.powers = np.cumprod(steps)
+            powers = np.cumprod(steps)
             steps[1:] = pow(self.base, -1, 2**64)
-            self.inverses = np.cumprod(steps)
+            inverses = np.cumprod(steps)
+            # Those of a very long text go with it.
+            self.powers, self.inverses = powers[:KEPT_POWERS].copy(), inverses[:KEPT_POWERS].copy()
         sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(self.marks[raw] * self.powers[:len(raw)], out=sums[1:])
-        keys = (sums[ends] - sums[starts]) * self.inverses[starts]
+        np.cumsum(self.marks[raw] * powers[:len(raw)], out=sums[1:])
+        keys = (sums[ends] - sums[starts]) * inverses[starts]
         return keys ^ (keys >> np.uint64(32))
 
 
