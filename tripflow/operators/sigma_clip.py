@@ -7,9 +7,8 @@ round removes nothing.
 The rows never gather per group.  The values are projected and
 checkpointed once; each round is one aggregation over them, filtered by
 every bound the group's earlier rounds set.  Only the per-group state
-(count, mean, deviation and the list of bounds) is carried between rounds,
-and it is sent to the tasks as a broadcast when the number of groups is
-small, else joined by key.  A group stops as soon as a round leaves its
+(count, mean, deviation and the list of bounds) is carried between rounds
+and joined by key.  A group stops as soon as a round leaves its
 count unchanged, and later rounds skip it.
 """
 
