@@ -39,7 +39,7 @@ def duplicate_rows(df: DataFrame, count_col: str = "count") -> DataFrame:
         raise ValueError(f"the input already has a column named {count_col!r}")
     columns = [F.col(f"`{c}`") for c in df.columns]
     word = F.shiftrightunsigned(F.xxhash64(*columns), 64 - REPEATED_WORD_BITS)
-    mark = F.expr(f"shiftleft(1L, CAST(__hash & 63 AS INT))")
+    mark = F.expr("shiftleft(1L, CAST(__hash & 63 AS INT))")
     repeated = (df.select(F.xxhash64(*columns).alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1)
                 .groupBy(F.shiftrightunsigned("__hash", 64 - REPEATED_WORD_BITS).alias("__word")).agg(F.bit_or(mark).alias("__marks")))
