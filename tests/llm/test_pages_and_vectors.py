@@ -31,6 +31,16 @@ def test_runs_merge_in_order():
         assert merged == sorted(merged, key=lambda m: (runs[m[0]][m[1]], m[0], m[1])) and len(merged) == sum(map(len, runs))
 
 
+def test_records_are_read_at_their_positions():
+    # Made-up payloads: empty, small, and larger than what is unpacked at a time.
+    payloads = [b"", b"x", random.Random(1).randbytes(3 * web_archive.WINDOW), b"y" * 100_000, *(b"%d" % i for i in range(500))]
+    records = [web_archive.warc_record(i, None, "1970-01-01T00:00:00Z", p, None) for i, p in enumerate(payloads)]
+    found = list(web_archive.read_records(b"".join([*records[:2], web_archive.EMPTY_MEMBER, *records[2:]])))
+    assert [block.partition(b"\r\n\r\n")[2] for _, block, _, _ in found] == payloads
+    assert [size for *_, size in found] == [len(r) for r in records]
+    assert found[0][2] == 0 and found[2][2] == sum(map(len, records[:2])) + len(web_archive.EMPTY_MEMBER)
+
+
 def test_archived_pages_read_back(spark):
     long_page = "<p>é WARC/1.1\r\n\r\n</p>" * 100
     rows = [(1, "http://b.example/x", long_page), (7, "http://a.example/", long_page), (3, "http://a.example/ ü\n", "short"), (4, None, "short"), (5, "no address", None)]

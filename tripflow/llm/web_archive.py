@@ -23,8 +23,10 @@ from tripflow.llm.storage import shared_folder, written
 
 #: Smaller payloads are stored again, as a reference would save little.
 LEAST_SHARED_BYTES = 1000
-#: Payload bytes per archive file, on average.
-ARCHIVE_BYTES = 64_000_000
+#: Payload bytes that are written together, unless a single page is larger, and how often one file takes as much.
+BUNDLE_BYTES, BUNDLES_PER_ARCHIVE = 4_000_000, 16
+#: Bytes of an archive that are unpacked at a time.
+WINDOW = 8192
 #: Index entries that one task merges.
 MERGED_TOGETHER = 200_000
 REVISIT_PROFILE = "http://netpreservation.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,11 +67,14 @@ def url_key(url: str | None) -> str:
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
     """Header, block, position and size of every record in an archive of gzip members."""
-    position = 0
+    view, position = memoryview(content), 0
     while position < len(content):
-        unpacker = zlib.decompressobj(31)
-        data = unpacker.decompress(memoryview(content)[position:])
-        size = len(content) - position - len(unpacker.unused_data)
+        # What lies behind a member is copied, so it gets little at a time.
+        unpacker, parts, read = zlib.decompressobj(31), [], position
+        while not unpacker.eof and read < len(content):
+            parts.append(unpacker.decompress(view[read:read + WINDOW]))
+            read = min(read + WINDOW, len(content))
+        data, size = b"".join(parts), read - position - len(unpacker.unused_data)
         if data:
             head, _, rest = data.partition(b"\r\n\r\n")
             header = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
@@ -141,24 +146,33 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     same = ["digest", "mark", "bytes"]
     kept = marks.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy(*same).agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     revisits = marks.join(written(kept, "shared-payloads"), same).where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    size = marks.agg(F.avg("bytes")).first()[0] or 1
+
+    def bundle(records: list[bytes]) -> pa.RecordBatch:
+        # The text writer ends each row with a zero byte, which is the last record's own.
+        joined = b"".join(records if records[-1][-1] == 0 else [*records, EMPTY_MEMBER])
+        return pa.RecordBatch.from_arrays([pa.array([joined[:-1]], pa.binary())], names=["records"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, held = [], 0
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                record = warc_record(row["page_id"], row["url"], row["captured"], row["payload"], row["refers_to"])
-                # The text writer ends each row with a zero byte, which is the record's own last one.
-                record = record if record[-1] == 0 else record + EMPTY_MEMBER
-                yield pa.RecordBatch.from_arrays([pa.array([record[:-1]], pa.binary())], names=["record"])
+                records.append(warc_record(row["page_id"], row["url"], row["captured"], row["payload"], row["refers_to"]))
+                held += len(row["payload"])
+                if held >= BUNDLE_BYTES:
+                    yield bundle(records)
+                    records, held = [], 0
+        if records:
+            yield bundle(records)
 
-    (pages.join(revisits, "page_id", "left").mapInArrow(pack, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / size))).text(folder))
+    (pages.join(revisits, "page_id", "left").mapInArrow(pack, "records binary").select(F.col("records").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", BUNDLES_PER_ARCHIVE).text(folder))
 
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Read all archives below ``folder`` and return their records in global order.
 
     Ordered by url_key, captured and page_id over all partitions, so the rows of one URL are its history.
+    A record without a URL has an empty key; a folder without archives gives no rows.
     """
     def sorted_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64() if t == "long" else pa.string()) for n, t in (c.split() for c in ENTRY.split(", "))])
