@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -100,6 +102,44 @@ def test_personal_data_spans():
     assert [(s.kind, s.strict) for s in loose] == [("phone", False), ("email", False)]
 
 
+def test_strict_spans_agree_with_plain_patterns():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind: str, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits[::-1])) % 10 == 0
+        return kind == "email" or (max(map(int, found.split("."))) <= 255 if kind == "ip" else 9 <= len(digits) <= 15)
+
+    draw = random.Random(6)
+    parts = ["@", "@", ".", ".", "a", "b.c", "_", "+", "-", " ", "é", "1", "25", "256", "10.1.2.3", "x@y.zz", "4111", "1111 1111 1111", "("]
+    for _ in range(4000):
+        text = "".join(draw.choice(parts) for _ in range(draw.randrange(25)))
+        expected = {(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if valid(kind, m[0])}
+        assert {(s.kind, s.start, s.end) for s in private_data.find_spans(text) if s.strict} == expected, text
+
+
+def test_long_runs_take_time_in_proportion():
+    seconds = []
+    for size in (500_000, 2_000_000):
+        started = time.perf_counter()
+        for text in ("a" * size, "7" * size, "a@" * (size // 2), "212 555 0175, " * (size // 50)):
+            private_data.find_spans(text)
+        seconds.append(time.perf_counter() - started)
+    assert seconds[1] < 12 * seconds[0]
+
+
+def test_classifier_tells_numbers_from_personal_data(spark):
+    # Made-up numbers: card and phone numbers after words for them, and order numbers that fail the checks.
+    texts = [f"my card 4111 1111 1111 1111 and phone +1 212 555 {1000 + i}" for i in range(50)]
+    texts += [f"order={i}4111111111111112/7 part +{i % 10}7.55-{i % 7}1/a" for i in range(10, 60)]
+    planted = ["mail joe (at) example (dot) com", "call 212 555 0175", "order #212.555.0175/3", "card 4111 1111 1111 1112"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(planted + texts)], DOCS)
+    found = private_data.add_spans(docs, private_data.fit_span_classifier(docs)).where(f"doc_id < {len(planted)}")
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found.collect()} == {0: ["email"], 1: ["phone"], 2: [], 3: []}
+
+
 def test_personal_data_is_redacted(spark):
     rows = [(i, f"mail me: someone{i}@example.com now", "x") for i in range(20)] + [(90, None, None), (91, "", None), (92, "call 212 555 0175", "x")]
     got = {r.doc_id: r.text for r in private_data.redact(spark.createDataFrame(rows, DOCS)).collect()}

@@ -2,19 +2,23 @@
 
 Strict patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers; what they find always counts.  Looser patterns find further
-candidates, such as written-out e-mail addresses.  Labelers vote on every
-candidate, each from its own view: the form, lists of known parts, the words
-before it, and the characters around it.  Expectation-maximisation over the
-votes of the whole corpus estimates how reliable each labeler is, and the
-resulting probabilities train a logistic classifier, which decides about the
-looser candidates.
-
-Votes take few values, so the corpus comes down to a small table of counts.
+candidates, such as written-out e-mail addresses.  Numbers that look like
+personal data but fail a check, such as the one on card numbers, never count,
+but show what other numbers look like.  Labelers vote on all of these, each
+from its own view: the form, lists of known parts, the words before it, and
+the characters around it.  Expectation-maximisation over the votes of the whole
+corpus estimates how reliable each labeler is, and the resulting probabilities
+train a logistic classifier, which sees a span's traits and surroundings, but
+not the vote on its form, and decides about the looser candidates.
+
+Votes and traits take few values, so the corpus comes down to a small table of
+counts.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,9 +30,11 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import keeps_columns
 
 KINDS = ("email", "ip", "card", "phone")
+#: What stands before the @ of an e-mail address, and the rest from there on.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -47,16 +53,43 @@ CONTEXT_FOR = re.compile(r"\b(?:e-?mail|mail|contact|write|phone|tel|call|fax|mo
 CONTEXT_AGAINST = re.compile(r"\b(?:version|release|isbn|order|invoice|part|serial|section|figure|sample|example)\b", re.I)
 CONTEXT_CHARACTERS = 40
 LABELERS = ("form", "list", "context", "edges")
+#: Traits of a span: its digits, three to a class, and whether anything stands between them.
+TRAITS = ("digits", "grouped")
+DIGIT_CLASSES = 8
 
 
 class Span(NamedTuple):
-    """Code points [start, end) of a text, and the votes on it: 1 for, -1 against, 0 no opinion."""
+    """Code points [start, end) of a text, and the votes on it: 1 for, -1 against, 0 no opinion.
+
+    The first vote is on the form: 1 for strict spans, -1 for those that failed a check.
+    """
 
     kind: str
     start: int
     end: int
     strict: bool
     votes: tuple[int, ...]
+    traits: tuple[int, ...]
+
+    @property
+    def refuted(self) -> bool:
+        return self.votes[0] < 0
+
+
+def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost e-mail addresses that don't overlap, in time in proportion to the text.
+
+    Starts from each @, since a pattern for whole addresses would try every
+    place in a long run of letters.
+    """
+    free = 0
+    for domain in MAIL_DOMAIN.finditer(text):
+        at = domain.start()
+        free = max(free, text.rfind("@", free, at) + 1)
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        if start < at:
+            yield start, domain.end()
+            free = domain.end()
 
 
 def passes_luhn(digits: str) -> bool:
@@ -75,7 +108,12 @@ def _valid(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
-def _votes(kind: str, text: str, start: int, end: int, strict: bool) -> tuple[int, ...]:
+def _refuted(kind: str, found: str) -> bool:
+    """Whether an invalid match looks enough like its kind to learn from."""
+    return kind != "card" or 12 <= len(re.sub("[^0-9]", "", found)) <= 19
+
+
+def _span(kind: str, text: str, start: int, end: int, form: int) -> Span:
     found = text[start:end]
     digits = re.sub("[^0-9]", "", found)
     if kind == "email":
@@ -90,28 +128,39 @@ def _votes(kind: str, text: str, start: int, end: int, strict: bool) -> tuple[in
     context = -1 if CONTEXT_AGAINST.search(before) else 1 if CONTEXT_FOR.search(before) else 0
     around = text[max(0, start - 1):start] + text[end:end + 1]
     edges = -1 if any(c.isalnum() or c in "/=_#" for c in around) else 1
-    return (1 if strict else -1 if kind == "card" else 0), (1 if listed else -1), context, edges
+    traits = min(len(digits) // 3, DIGIT_CLASSES - 1), int(len(digits) < len(found.lstrip("+")))
+    return Span(kind, start, end, form > 0, (form, 1 if listed else -1, context, edges), traits)
 
 
 def find_spans(text: str) -> list[Span]:
-    """Strict spans and looser candidates that touch none of them, by start and then kind."""
-    taken: list[tuple[int, int]] = []
-    found = []
+    """Strict spans, and looser and refuted candidates that touch none of them or each other, by start and then kind."""
+    found, others = [], []
     has_digit = re.search("[0-9]", text) is not None
     for kind in KINDS:
-        if "@" in text if kind == "email" else has_digit and (kind != "phone" or "+" in text):
+        if kind == "email":
+            found += [(kind, *place, 1) for place in mail_addresses(text)]
+        elif has_digit and (kind != "phone" or "+" in text):
             for match in STRICT[kind].finditer(text):
                 if _valid(kind, match[0]):
-                    taken.append(match.span())
-                    found.append((kind, *match.span(), True))
+                    found.append((kind, *match.span(), 1))
+                elif _refuted(kind, match[0]):
+                    others.append((kind, *match.span(), -1))
+    loose = []
     for kind in KINDS:
         if re.search(r"[(\[](?:at|AT)[)\]]", text) if kind == "email" else has_digit and (kind != "ip" or ":" in text):
-            for start, end in (m.span() for m in LOOSE[kind].finditer(text)):
-                if all(end <= a or b <= start for a, b in taken):
-                    taken.append((start, end))
-                    found.append((kind, start, end, False))
+            for match in LOOSE[kind].finditer(text):
+                loose.append((kind, *match.span(), -1 if kind == "card" and not _valid(kind, match[0]) else 0))
+    if loose or others:
+        taken = bytearray(len(text))
+        for _, start, end, _ in found:
+            taken[start:end] = b"\1" * (end - start)
+        for candidate in loose + others:
+            _, start, end, _ = candidate
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                found.append(candidate)
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    return [Span(kind, a, b, strict, _votes(kind, text, a, b, strict)) for kind, a, b, strict in found]
+    return [_span(kind, text, start, end, form) for kind, start, end, form in found]
 
 
 def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -136,18 +185,22 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 20
     return sure
 
 
-def features(kinds: list[str], votes: np.ndarray) -> np.ndarray:
-    """Votes for and against, the kind, and the kind with the vote of the lists."""
+def features(kinds: list[str], votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    """What the classifier sees: votes but that on the form, the kind, and the kind with the vote of the lists and with each trait."""
     kind = np.array([[k == name for name in KINDS] for k in kinds], float).reshape(len(kinds), len(KINDS))
-    return np.concatenate([votes > 0, votes < 0, kind, kind * votes[:, 1:2], np.ones((len(kinds), 1))], axis=1).astype(float)
+    known = np.concatenate([traits[:, :1] == np.arange(DIGIT_CLASSES), traits[:, 1:] > 0], axis=1)
+    by_kind = (kind[:, :, None] * known[:, None, :]).reshape(len(kinds), len(KINDS) * known.shape[1])
+    votes = votes[:, 1:]
+    return np.concatenate([votes > 0, votes < 0, kind, kind * votes[:, :1], by_kind, np.ones((len(kinds), 1))], axis=1).astype(float)
 
 
-def train_classifier(kinds: list[str], votes: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
+def train_classifier(kinds: list[str], votes: np.ndarray, traits: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression on the estimated probabilities, by Newton's method."""
-    if not len(kinds):
-        return np.zeros(features(["email"], np.zeros((1, len(LABELERS)))).shape[1])
-    known, target = features(kinds, votes), estimate_reliability(votes, counts)
+    known = features(kinds, votes, traits)
     weights = np.zeros(known.shape[1])
+    if not len(kinds):
+        return weights
+    target = estimate_reliability(votes, counts)
     share = counts / counts.sum()
     for _ in range(steps):
         guess = 1 / (1 + np.exp(-np.clip(known @ weights, -30, 30)))
@@ -159,25 +212,30 @@ def train_classifier(kinds: list[str], votes: np.ndarray, counts: np.ndarray, st
 
 
 def fit_span_classifier(docs: DataFrame) -> np.ndarray:
-    """Weights of the span classifier, from the labelers' votes on all texts of ``docs``."""
-    names = ["kind", *LABELERS]
+    """Weights of the span classifier, from the labelers' votes on all texts of ``docs``.
+
+    Null and empty texts add nothing, repeated rows count as often as they
+    occur, and without any candidate all weights are zero.
+    """
+    names = ["kind", *LABELERS, *TRAITS]
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(s.kind, *s.votes) for text in batch.column("text").to_pylist() if text for s in find_spans(text)]
+            rows = [(s.kind, *s.votes, *s.traits) for text in batch.column("text").to_pylist() if text for s in find_spans(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int32() if i else pa.string()) for i in range(len(names))], names=names)
 
-    cast = docs.select("text").mapInArrow(vote, "kind string, " + ", ".join(f"{n} int" for n in LABELERS))
-    rows = cast.groupBy(*names).count().orderBy(*names).collect()  # one row per combination of votes
-    return train_classifier([r["kind"] for r in rows], np.array([r[1:-1] for r in rows], float).reshape(-1, len(LABELERS)),
-                            np.array([r["count"] for r in rows], float))
+    cast = docs.select("text").mapInArrow(vote, "kind string, " + ", ".join(f"{n} int" for n in names[1:]))
+    rows = cast.groupBy(*names).count().orderBy(*names).collect()  # one row per combination of votes and traits
+    numbers = np.array([r[1:] for r in rows], float).reshape(-1, len(names))
+    return train_classifier([r["kind"] for r in rows], numbers[:, :len(LABELERS)], numbers[:, len(LABELERS):-1], numbers[:, -1])
 
 
 def add_spans(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``spans``, the personal data in each text, to all columns of ``docs``.
 
     A span has kind, start, end (code points, end exclusive) and strict,
-    false where the classifier accepted a looser candidate.  A null or empty
+    false where the classifier accepted a looser candidate; what failed a
+    check is never among them.  A null or empty
     text has none.  An earlier column ``spans`` is replaced.
     """
     kept = [f for f in docs.schema if f.name != "spans"]
@@ -186,8 +244,10 @@ def add_spans(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [find_spans(t) if t else [] for t in batch.column("text").to_pylist()]
-            loose = [s for spans in found for s in spans if not s.strict]
-            score = features([s.kind for s in loose], np.array([s.votes for s in loose], float).reshape(-1, len(LABELERS))) @ weights
+            loose = [s for spans in found for s in spans if not s.strict and not s.refuted]
+            votes = np.array([s.votes for s in loose], float).reshape(-1, len(LABELERS))
+            traits = np.array([s.traits for s in loose], float).reshape(-1, len(TRAITS))
+            score = features([s.kind for s in loose], votes, traits) @ weights
             accepted = {id(s) for s, x in zip(loose, score) if x > 0}
             rows = [[{"kind": s.kind, "start": s.start, "end": s.end, "strict": s.strict} for s in spans if s.strict or id(s) in accepted] for spans in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], names=[*batch.schema.names, "spans"])
