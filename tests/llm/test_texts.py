@@ -7,6 +7,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -162,18 +163,21 @@ def test_near_duplicates_agree_with_all_pairs(spark):
             for k in range(copy):
                 changed[17 * k + 5] = f"neu{base}{copy}{k}"
             rows.append((len(rows), " ".join(changed), "x"))
+    # Refrains: the same shingles, but not equally often.
+    refrain = " ".join(prose(77, 12))
+    rows += [(300 + n, " ".join([refrain] * n), "x") for n in (1, 2, 3, 9, 10)]
     rows += [(500, None, "x"), (501, "", "x"), (502, "Two words", "x"), (503, "two  WORDS!", "x"), (rows[3][0], rows[3][1], "x"), (None, rows[0][1], "x")]
     docs = spark.createDataFrame(rows, DOCS)
     sets = {}
     for doc_id, text, _ in rows:
         if doc_id is not None:
             words = (text or "").lower().replace("!", "").split()
-            sets[doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+            sets[doc_id] = Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
     group = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total():
                     group[a] = group[b] = min(group[a], group[b])
     got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert got == group
@@ -204,6 +208,23 @@ def test_repeated_lines_stay_once(spark):
     assert fuzzy_lines.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_long_lines_are_compared_by_words(spark):
+    # Made-up lines; words go in and out at both ends, so that everything between them moves.
+    rows, expected = [], set()
+    for n, changes in [(900, 10), (900, 200), (5000, 100), (60_000, 20), (60_000, 20_000)]:
+        words = prose(n, n)
+        other = ["new", *words[:-2], "end"]
+        for place in random.Random(n).sample(range(1, n - 1), changes):
+            other[place] = f"other{place}"
+        rows.append((len(rows), -1, " ".join(words), " ".join(other)))
+        if changes < 0.05 * n:
+            expected.add(len(rows) - 1)
+    solid = "".join(prose(5, 600))
+    rows.append((len(rows), -1, solid, "xy" + solid[:-5]))
+    got = fuzzy_lines.within_edits(spark.createDataFrame(rows, "a long, b long, text_a string, text_b string"))
+    assert {r.a for r in got.collect()} == {*expected, len(rows) - 1}
+
+
 def test_lines_with_a_changed_word_are_removed(spark):
     # Made-up lines of 5 to 100 words; in each copy, letters of one word change while the lines stay similar enough.
     rows = []

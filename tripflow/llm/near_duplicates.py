@@ -7,9 +7,10 @@ one coordinate of the signature, which keeps its earliest.  A set of weight W
 only looks at darts that arrive before a time in proportion to 1 / W, so a
 signature of k coordinates takes about k log k darts however large the set is.
 
+The elements are a document's word shingles, weighted by how often they occur.
 Signatures are cut into bands, documents that share a band are candidates, and
-candidates count as near duplicates if the similarity of their whole shingle
-sets reaches the threshold.
+candidates count as near duplicates if the weighted similarity of all their
+shingles reaches the threshold.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
 
 
-def shingle_sets(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text as (text, 44-bit key), ordered by text and key.
+def shingle_counts(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text as (text, 44-bit key, occurrences), ordered by text and key.
 
     A text with fewer words has one shingle of all of them; one without words has none.
     """
@@ -60,8 +61,24 @@ def shingle_sets(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarr
     padded = np.concatenate([held.key, np.zeros(words, np.uint64)])
     for i in range(words):
         keys = keys * _MIX + np.where(i < size, _mixed(padded[starts + i]), np.uint64(0))
-    joined = np.unique((held.text[starts].astype(np.uint64) << np.uint64(44)) | (_mixed(keys) >> _TEXT_BITS))
-    return (joined >> np.uint64(44)).astype(np.int64), joined & np.uint64(2**44 - 1)
+    joined, times = np.unique((held.text[starts].astype(np.uint64) << np.uint64(44)) | (_mixed(keys) >> _TEXT_BITS), return_counts=True)
+    return (joined >> np.uint64(44)).astype(np.int64), joined & np.uint64(2**44 - 1), times
+
+
+def occurrences(owner: np.ndarray, element: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, 44-bit key) for every single occurrence, ordered by both.
+
+    The first occurrences of an element have equal keys in all sets, and so have
+    the second ones, so the similarity of these plain sets is that of the
+    weighted ones.
+    """
+    number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner, element = np.repeat(owner, times), np.repeat(element, times)
+    again = number > 0
+    if again.any():
+        element[again] = _mixed(element[again] * _MIX + number[again].astype(np.uint64)) >> _TEXT_BITS
+        element = np.sort((owner.astype(np.uint64) << np.uint64(44)) | element) & np.uint64(2**44 - 1)
+    return owner, element
 
 
 def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, sets: int, size: int) -> np.ndarray:
@@ -121,7 +138,7 @@ def may_be_similar(similarity: float) -> str:
 
 
 def document_sketches(docs: DataFrame) -> DataFrame:
-    """Per document, a fingerprint of its shingle set, its parity sketch and size, and the keys of its signature's bands.
+    """Per document, a fingerprint of its shingles, their parity sketch and number, and the keys of its signature's bands.
 
     A text without words has an empty fingerprint and no bands.
     """
@@ -129,13 +146,13 @@ def document_sketches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in text_chunks(texts):
-                owner, key = shingle_sets(texts[a:b])
-                n = b - a
+                n, counted = b - a, shingle_counts(texts[a:b])
+                signature = dart_signatures(*counted, n, BANDS * BAND_ROWS).reshape(n, BANDS, BAND_ROWS)
+                owner, key = occurrences(*counted)
                 counts = np.bincount(owner, minlength=n)
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(key + np.uint64(salt)))]) for salt in (1, 2)]
                 prints = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-                signature = dart_signatures(owner, key, np.ones(len(key)), n, BANDS * BAND_ROWS).reshape(n, BANDS, BAND_ROWS)
                 bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
                 for i in range(BAND_ROWS):
                     bands = _mixed(bands * _MIX + signature[:, :, i])
@@ -152,12 +169,12 @@ def document_sketches(docs: DataFrame) -> DataFrame:
 
 
 def _stored_sets(docs: DataFrame) -> DataFrame:
-    """(node, set): each document's shingle keys, sorted, as 32-bit numbers."""
+    """(node, set): the keys of each document's occurrences of shingles, sorted, as 32-bit numbers."""
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in text_chunks(texts):
-                owner, key = shingle_sets(texts[a:b])
+                owner, key = occurrences(*shingle_counts(texts[a:b]))
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=b - a))])
                 stored = (key >> np.uint64(12)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a),
@@ -167,7 +184,7 @@ def _stored_sets(docs: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
+    """The pairs (a, b) whose shingles have at least this weighted Jaccard similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -185,8 +202,8 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) of every document; the group is the smallest doc_id reachable by near duplicates.
 
-    Documents are linked if their sets of word shingles reach the similarity.
-    Equal sets are one node from the start, so exact copies cost nothing
+    Documents are linked if their word shingles, each as often as it occurs,
+    reach the similarity.  Equal sets are one node from the start, so exact copies cost nothing
     further.  Texts without words, null ones included, are copies of each
     other.  Rows without doc_id are left out, and repeated rows of one doc_id
     count once.
