@@ -8,11 +8,13 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, tokens, toxicity
+from tripflow.session import work_dir
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -225,6 +227,14 @@ def test_long_lines_are_compared_by_words(spark):
     assert {r.a for r in got.collect()} == {*expected, len(rows) - 1}
 
 
+def test_line_removal_leaves_one_table_behind(spark):
+    rows = [(i, "\n".join(" ".join(prose(i % 7 + n, 20)) for n in range(3)), "x") for i in range(30)]
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before] == ["repeated-lines"]
+
+
 def test_lines_with_a_changed_word_are_removed(spark):
     # Made-up lines of 5 to 100 words; in each copy, letters of one word change while the lines stay similar enough.
     rows = []
