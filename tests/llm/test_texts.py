@@ -227,6 +227,31 @@ def test_long_lines_are_compared_by_words(spark):
     assert {r.a for r in got.collect()} == {*expected, len(rows) - 1}
 
 
+def test_edits_count_in_characters_at_every_length(spark):
+    # Made-up lines; one letter changes in every fourth word, which are few edits whatever the length.
+    rows = []
+    for n in (40, 400, 4000, 40_000):
+        words = prose(n, n)
+        other = [f"#{w[1:]}" if i % 4 == 0 else w for i, w in enumerate(words)]
+        most = int(len(" ".join(words)) * (1 - fuzzy_lines.EDIT_SIMILARITY))
+        rows += [(n, 1, " ".join(words), " ".join(other)), (n, 2, " ".join(words), " ".join(words)[most + 1:]), (n, 3, " ".join(words), " ".join(words)[most:])]
+    got = fuzzy_lines.within_edits(spark.createDataFrame(rows, "a long, b long, text_a string, text_b string"))
+    assert {(r.a, r.b) for r in got.collect()} == {(n, b) for n in (40, 400, 4000, 40_000) for b in (1, 3)}
+
+
+def test_edit_distance_of_short_texts():
+    rng = random.Random(3)
+    for _ in range(2000):
+        a, b = ("".join(rng.choices("abc", k=rng.randint(0, 14))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            left = [i]
+            for j, y in enumerate(b, 1):
+                left.append(min(row[j] + 1, left[-1] + 1, row[j - 1] + (x != y)))
+            row = left
+        assert [fuzzy_lines.distance_within(a, b, most) for most in range(1, 12)] == [row[-1] <= most for most in range(1, 12)]
+
+
 def test_line_removal_leaves_one_table_behind(spark):
     rows = [(i, "\n".join(" ".join(prose(i % 7 + n, 20)) for n in range(3)), "x") for i in range(30)]
     folder = Path(work_dir(spark).removeprefix("file:"))

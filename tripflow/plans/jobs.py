@@ -418,7 +418,9 @@ def conform_trip_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def match_bookings_to_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Completed bookings with the portal trip that reports the same ride."""
     bookings = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
-    return all_sources.match_bookings_to_trips(bookings, versions.latest_trip_versions(_trips(spark, sf_dir)))
+    # Only these columns take part, and choosing the latest version shuffles all that it is given.
+    trips = _trips(spark, sf_dir).select("trip_id", "taxi_id", "start_timestamp", "record_updated_at")
+    return all_sources.match_bookings_to_trips(bookings, versions.latest_trip_versions(trips))
 
 
 ALL_RIDES_TABLE = "warehouse_all_rides"
