@@ -12,9 +12,11 @@ import pytest
 
 from conftest import data_dir
 from tripflow.operators.history import forecast_area_pickups, revenue_as_reported
+from tripflow.operators import versions
 from tripflow.operators.matching import match_nearest
 from tripflow.operators.privacy import publish_private_trips
 from tripflow.plans import jobs
+from tripflow.schemas import DISPATCH_SCHEMA, RAW_TRIP_SCHEMA
 
 NOON = dt.datetime(2024, 3, 1, 12)
 DAY = dt.timedelta(days=1)
@@ -172,3 +174,13 @@ def test_forecast_ignores_later_trips(spark):
                  for t in (trips, trips.filter("start_timestamp < TIMESTAMP '2024-04-03 05:00:00'"))]
     assert forecasts[0] == forecasts[1] and forecasts[0]
     assert forecast_area_pickups(trips.limit(0)).isEmpty()
+
+
+def test_matching_shuffles_only_the_columns_it_needs(spark, scratch, monkeypatch):
+    for name, schema in (("trip_records", RAW_TRIP_SCHEMA), ("dispatch_trips", DISPATCH_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    seen = []
+    latest = versions.latest_trip_versions
+    monkeypatch.setattr(versions, "latest_trip_versions", lambda trips: seen.append(set(trips.columns)) or latest(trips))
+    assert jobs.match_bookings_to_trips_job(spark, scratch).count() == 0
+    assert seen == [{"trip_id", "taxi_id", "start_timestamp", "record_updated_at"}]
