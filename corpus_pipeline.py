@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 written to the shared folder before the next one reads it, so a lost executor
-or a failed stage repeats no earlier work.
+or a failed stage repeats no earlier work.  It is deleted once the next one is there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, toxicity
 from tripflow.llm.queries import vocabulary
-from tripflow.llm.storage import keeps_columns, written
+from tripflow.llm.storage import discard, keeps_columns, written
 from tripflow.session import table_path
 
 #: Documents with at least this probability of being toxic are rejected.
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table of documents and return the pieces of the packed sequences."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        former, docs = docs, written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(former)
     return docs

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tripflow.llm import fuzzy_lines, near_duplicates, private_data, toxicity, url_reputation
+from tripflow.session import work_dir
 
 OTHERS = ["spans", "_gone", "_lines", "version_", "bad_share_bound", "toxicity", "removed_lines", "a.b", "node", "line", "set", "with space", "component", "_rule", "host"]
 # Made-up texts and addresses.
@@ -43,3 +45,13 @@ def test_pipeline_stages_return_the_columns_of_the_documents(spark, scratch):
         assert result.columns == docs.columns
         for row in result.collect():
             assert all(row[other] == f"{other} {row.doc_id}" for other in OTHERS), name
+
+
+def test_pipeline_keeps_the_last_table_only(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda spark, docs, folder: docs) for name in ("first step", "second step", "third step")])
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert corpus_pipeline.run(spark, scratch).count() == 2
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before] == ["third-step"]
+    assert Path(scratch, "documents.parquet").exists()
