@@ -39,6 +39,15 @@ def start_change_state(target: DataFrame) -> DataFrame:
     return target.withColumns({SEQ_COL: F.lit(None).cast("bigint"), DELETED_COL: F.lit(False)})
 
 
+def newest_changes(changes: DataFrame, key: str = "trip_id", seq_col: str = "change_seq", op_col: str = "op",
+                   update_columns: Sequence[str] = (), delete_value: str = "delete",
+                   upsert_value: str = "upsert") -> DataFrame:
+    """The change of each key that counts in a batch (see ``apply_changes``), with only the columns a merge needs."""
+    keyed = changes.filter(F.col(key).isNotNull() & F.col(seq_col).isNotNull())
+    newest = pick_per_key(keyed.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
+    return newest.filter(F.col(op_col).isin(upsert_value, delete_value))
+
+
 def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
                   seq_col: str = "change_seq", op_col: str = "op",
                   update_columns: Sequence[str] = (), delete_value: str = "delete",
@@ -51,10 +60,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: str = "trip_id",
     has an op other than ``upsert_value`` or ``delete_value``, the batch
     changes nothing for its key.
     """
-    keyed = changes.filter(F.col(key).isNotNull() & F.col(seq_col).isNotNull())
-    staged = pick_per_key(keyed.select(key, seq_col, op_col, *update_columns), [key], [seq_col])
-    staged = staged.filter(F.col(op_col).isin(upsert_value, delete_value))
-    staged = staged.select(
+    staged = newest_changes(changes, key, seq_col, op_col, update_columns, delete_value, upsert_value).select(
         key,
         F.col(seq_col).alias("__new_seq"),
         F.col(op_col).alias("__new_op"),
