@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck
 from conftest import data_dir
 from test_brute_force import fleet_rows
+from test_cleaning import base_row
 from tripflow.operators.as_of import join_as_of
 from tripflow.operators.company_names import normalize_company_names, usual_spellings
 from tripflow.operators.overlaps import overlapping_intervals
 from tripflow.operators.reports import table_view
 from tripflow.plans import jobs, pipeline
 from tripflow.plans.duckdb_sql import RUN_PRODUCTION_ETL_SQL
+from tripflow.schemas import RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA
 from tripflow.sources.files import discover_schema, text_column_types, write_csv
+from tripflow.sources.trips import type_trip_rows
 
 NOON = dt.datetime(2024, 3, 1, 12)
 
@@ -91,6 +94,18 @@ def test_production_run_matches_sql_and_survives_a_stop(spark, scratch, monkeypa
         assert rows == loaded.select("trip_id").distinct().count()
 
 
+def test_production_keeps_deleted_trips_for_matching(spark, scratch):
+    day = dt.datetime(2024, 1, 8)
+    trips = type_trip_rows(spark.createDataFrame(
+        [base_row(trip_id=t, taxi_id=x, record_updated_at=day) for t, x in (("a", "x"), ("b", "y"))], RAW_TRIP_SCHEMA))
+    changes = [(1, "a", "delete", 1, day, None, None, None, None, None), (2, "new", "upsert", 1, day, 9.0, 1.0, 10.0, "New Cab", "Cash")]
+    loaded = pipeline.run_production_pipeline(trips, spark.createDataFrame(changes, TRIP_CHANGE_SCHEMA), scratch, "tombstone_trips")
+    assert [r.trip_id for r in loaded.collect()] == ["b"]
+    found = {r.trip_id: (r.taxi_id, r.start_timestamp) for r in pipeline.published_trips(spark, scratch).collect()}
+    starts = {r.trip_id: (r.taxi_id, r.start_timestamp) for r in trips.collect()}
+    assert found == {**starts, "new": (None, None)}
+
+
 def test_a_view_follows_its_table(spark, scratch):
     for n in (3, 5):
         pipeline.overwrite_table(spark.range(n).withColumn("v", F.lit("a")), "viewed_rows", f"{scratch}/viewed")

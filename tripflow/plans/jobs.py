@@ -429,9 +429,11 @@ ALL_RIDES_TABLE = "warehouse_all_rides"
 def run_all_sources_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Portal trips, partner rides and bookings cleaned, enriched and loaded into one table, each ride once."""
     bookings = spark.read.schema(DISPATCH_SCHEMA).parquet(table_path(sf_dir, "dispatch_trips"))
+    portal = run_production_etl_job(spark, sf_dir)
+    # Production already holds the latest versions; choosing them again would shuffle all trips once more.
+    matches = all_sources.match_bookings_to_trips(bookings, pipeline.published_trips(spark, job_dir(spark, "production_etl")))
     return all_sources.run_all_sources_pipeline(
-        run_production_etl_job(spark, sf_dir), distinct_partner_rides_job(spark, sf_dir), bookings,
-        match_bookings_to_trips_job(spark, sf_dir), job_dir(spark, "all_sources_etl"), ALL_RIDES_TABLE)
+        portal, distinct_partner_rides_job(spark, sf_dir), bookings, matches, job_dir(spark, "all_sources_etl"), ALL_RIDES_TABLE)
 
 
 # Open data, figures over time and forecasts.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators.cleaning import clean_trips, quarantine_invalid_trips
 from tripflow.operators.columns import cast_columns
 from tripflow.operators.enrich import add_load_ts, enrich_trips
-from tripflow.operators.merge import upsert_changes
+from tripflow.operators.merge import apply_changes, finish_change_state, start_change_state
 from tripflow.operators.profiling import drop_null_columns
 from tripflow.operators.reports import avg_fare_per_mile_by_company, rides_per_company, top_pickup_areas
 from tripflow.operators.versions import latest_trip_versions
@@ -107,17 +107,27 @@ def run_production_pipeline(trips: DataFrame, changes: DataFrame, root: str, tab
     The warehouse table gets one row per trip, judged by its merged values only:
     a correction can bring a trip in or out.  Production, the cleaned and the
     curated zone are kept under ``root``, and each step starts from the stored
-    result of the one before.  Every output is replaced as a whole, so a run that
+    result of the one before.  In production deleted trips stay as tombstones,
+    which ``published_trips`` reads too.  Every output is replaced as a whole, so a run that
     stopped at any point, or one on the same input, is simply repeated.  Returns
     the warehouse table.
     """
-    merged = upsert_changes(latest_trip_versions(trips), changes, update_columns=CHANGED_TRIP_COLUMNS)
+    merged = apply_changes(start_change_state(latest_trip_versions(trips)), changes, update_columns=CHANGED_TRIP_COLUMNS)
     production = write_zone(merged, f"{root}/production")
-    cleaned = write_zone(clean_trips(production), f"{root}/cleaned")
+    cleaned = write_zone(clean_trips(finish_change_state(production)), f"{root}/cleaned")
     curated = write_zone(enrich_trips(cleaned), f"{root}/curated")
     return load_trip_warehouse(curated, table, f"{root}/warehouse/{table}", at, jdbc_options)
 
 
+def published_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Taxi and start of every trip as last published, from the production that ``run_production_pipeline`` stored.
+
+    Changes don't touch these columns, so deleted trips have them as well; trips
+    known only from a change have neither.
+    """
+    return spark.read.schema("trip_id string, taxi_id string, start_timestamp timestamp").parquet(f"{root}/production")
+
+
 # The three warehouse reports that are exported as files.
 EXPORTED_REPORTS: dict[str, Step] = {
     "avg_fare_per_mile_by_company": avg_fare_per_mile_by_company,
