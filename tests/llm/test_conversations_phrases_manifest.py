@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.llm import chat_format, merkle_manifest, phrases
+from tripflow.llm.words import byte_keys
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, tree string, place long"
 
@@ -139,3 +141,13 @@ def test_manifest_of_odd_tables(spark):
     assert passed == {(1, True): 2, (2, True): 1, (2, False): 1, (None, True): 1, (9, False): 1}
     nothing = merkle_manifest.build_manifest(docs.limit(0))
     assert [r.verified for r in merkle_manifest.check_documents(docs, nothing).collect()] == [False] * 5
+
+
+def test_keys_of_a_long_text_take_little_memory():
+    raw = np.frombuffer(b"word " * 800_000, np.uint8)
+    starts = np.arange(0, len(raw), 5)
+    tracemalloc.start()
+    keys = byte_keys()(raw, starts, starts + 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(keys)) == 1 and most < 16 * len(raw)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import text_chunks, written
+from tripflow.llm.storage import release_memory, releases_memory, text_chunks, written
 from tripflow.llm.words import byte_keys
 
 WORD, BLANK, BREAK = range(3)
@@ -69,15 +69,20 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             yield from ((lang, own[a:b]) for a, b in text_chunks(own, 4_000_000))
 
 
+def _word_counts(lang: str, texts: list[str]) -> pa.RecordBatch:
+    ids, _, starts, ends, raw = _words(texts)
+    found, first, counts = np.unique(ids, return_index=True, return_counts=True)
+    words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    return pa.RecordBatch.from_arrays([
+        pa.repeat(lang, len(found) + 1), pa.concat_arrays([pa.array(found.view(np.int64)), pa.nulls(1, pa.int64())]),
+        pa.array([*words, None], pa.binary()).cast(pa.string()), pa.array(np.append(counts, len(ids)))], ["lang", "w1", "word", "n"])
+
+
+@releases_memory
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the words of each language; a row without a word has the number of all."""
     for lang, texts in _texts_by_language(batches):
-        ids, _, starts, ends, raw = _words(texts)
-        found, first, counts = np.unique(ids, return_index=True, return_counts=True)
-        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        yield pa.RecordBatch.from_arrays([
-            pa.repeat(lang, len(found) + 1), pa.concat_arrays([pa.array(found.view(np.int64)), pa.nulls(1, pa.int64())]),
-            pa.array([*words, None], pa.binary()).cast(pa.string()), pa.array(np.append(counts, len(ids)))], ["lang", "w1", "word", "n"])
+        yield _word_counts(lang, texts)
 
 
 def mix(phrases: np.ndarray) -> np.ndarray:
@@ -153,36 +158,44 @@ def _marked(numbers: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def _phrase_filters(length: int, marks: np.ndarray, range_bits: int):
     """Task function: quotient filters of the phrases of ``length`` words whose inner phrases are marked."""
 
-    def packed(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for lang, parts in held.items():
-            phrases = np.concatenate(parts)
-            number, later, counts = add_up(mix(phrases), phrases[:, 1:], np.ones(len(phrases), np.int64))
-            ranges = number >> np.uint64(64 - range_bits) if range_bits else np.zeros(len(number), np.uint64)
-            cuts = np.flatnonzero(np.diff(ranges, prepend=ranges[:1] + np.uint64(1)))
-            for a, b in zip(cuts, np.append(cuts[1:], len(number))):
-                rows.append({"lang": lang, "range": int(ranges[a]), **pack_filter(number[a:b], later[a:b], counts[a:b], range_bits)})
-        held.clear()
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("lang", pa.string()), ("range", pa.int64()), ("held", pa.int64()), ("width", pa.int32()),
-                *((name, pa.binary()) for name in ("holders", "remainders", "later_words", "counts", "large_counts"))]))
-
+    def packed(lang: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+        phrases = np.concatenate(parts)
+        parts.clear()
+        number, later, counts = add_up(mix(phrases), phrases[:, 1:], np.ones(len(phrases), np.int64))
+        del phrases
+        ranges = number >> np.uint64(64 - range_bits) if range_bits else np.zeros(len(number), np.uint64)
+        cuts = np.flatnonzero(np.diff(ranges, prepend=ranges[:1] + np.uint64(1)))
+        rows = [{"lang": lang, "range": int(ranges[a]), **pack_filter(number[a:b], later[a:b], counts[a:b], range_bits)}
+                for a, b in zip(cuts, np.append(cuts[1:], len(number)))]
+        return pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("lang", pa.string()), ("range", pa.int64()), ("held", pa.int64()), ("width", pa.int32()),
+            *((name, pa.binary()) for name in ("holders", "remainders", "later_words", "counts", "large_counts"))]))
+
+    def phrases_of(texts: list[str]) -> np.ndarray:
+        ids, pieces, *_ = _words(texts)
+        if len(ids) < length:
+            return np.zeros((0, length), np.uint64)
+        inner = np.lib.stride_tricks.sliding_window_view(ids, length - 1)
+        good = (pieces[length - 2:] == pieces[:len(inner)]) & _marked(inner[:, 0] if length == 2 else mix(inner), marks)
+        starts = np.flatnonzero(good[:-1] & good[1:] & (pieces[length - 1:] == pieces[:len(inner) - 1]))
+        return ids[starts[:, None] + np.arange(length)]
+
+    @releases_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
         waiting = 0
         for lang, texts in _texts_by_language(batches):
-            ids, pieces, *_ = _words(texts)
-            inner = np.lib.stride_tricks.sliding_window_view(ids, length - 1) if len(ids) >= length else np.zeros((0, length - 1), np.uint64)
-            whole = pieces[length - 2:] == pieces[:len(inner)] if len(inner) else np.zeros(0, bool)
-            good = whole & _marked(inner[:, 0] if length == 2 else mix(inner), marks)
-            starts = np.flatnonzero(good[:-1] & good[1:] & (pieces[length - 1:] == pieces[:max(len(inner) - 1, 0)])) if len(inner) else np.zeros(0, np.int64)
-            held.setdefault(lang, []).append(ids[starts[:, None] + np.arange(length)])
-            waiting += len(starts)
+            found = phrases_of(texts)
+            waiting += len(found)
+            held.setdefault(lang, []).append(found)
+            del found
             if waiting >= HELD:
-                yield from packed(held)
+                while held:
+                    yield packed(*held.popitem())
+                release_memory()
                 waiting = 0
-        yield from packed(held)
+        while held:
+            yield packed(*held.popitem())
 
     return run
 
