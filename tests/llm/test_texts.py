@@ -7,13 +7,14 @@ import random
 import re
 import time
 import zlib
-from collections import Counter
+from collections import Counter, deque
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, tokens, toxicity
+from tripflow.llm import fuzzy_lines, near_duplicates, packing, private_data, storage, tokens, toxicity
 from tripflow.session import work_dir
 
 DOCS = "doc_id long, text string, extra string"
@@ -272,3 +273,22 @@ def test_lines_with_a_changed_word_are_removed(spark):
     got = {r.doc_id: r.removed_lines for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert not any(got[n] for n in range(5, 101))
     assert sum(got[1000 + n] for n in range(5, 101)) >= 0.95 * 96
+
+
+def test_tasks_let_go_of_their_texts_before_they_return_memory(monkeypatch):
+    class Tasks:
+        """Stands for a table and hands out the function that Spark would run on its batches."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, task, schema):
+            return task
+
+    left = []
+    before = pa.total_allocated_bytes()
+    monkeypatch.setattr(storage, "release_memory", lambda: left.append(pa.total_allocated_bytes() - before))
+    texts = [" ".join(prose(i, 50)) for i in range(20)]
+    batches = (pa.record_batch({"doc_id": list(range(20)), "text": texts}) for _ in range(2))
+    deque(near_duplicates.document_sketches(Tasks())(batches), maxlen=0)
+    assert left == [0]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import written
+from tripflow.llm.storage import releases_memory, written
 from tripflow.llm.tokens import encoded_batches
 
 SEQUENCE_TOKENS = 1024
@@ -86,6 +86,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, ids, offsets in encoded_batches(batches, shared.value):
             # Each text's ids move on by the end ids before them.
@@ -136,6 +137,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     ranked = (keyed.withColumn("_rank", F.row_number().over(within)).join(bases, ["length", "_spread"])
               .withColumn("_rank", F.col("_rank") + F.col("_base") - 1).drop("_spread", "_base"))
 
+    @releases_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = lengths * limit + ranks
         for batch in batches:

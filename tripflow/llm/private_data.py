@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import keeps_columns
+from tripflow.llm.storage import keeps_columns, releases_memory
 
 KINDS = ("email", "ip", "card", "phone")
 #: What stands before the @ of an e-mail address, and the rest from there on.
@@ -219,6 +219,7 @@ def fit_span_classifier(docs: DataFrame) -> np.ndarray:
     """
     names = ["kind", *LABELERS, *TRAITS]
 
+    @releases_memory
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(s.kind, *s.votes, *s.traits) for text in batch.column("text").to_pylist() if text for s in find_spans(text)]
@@ -241,6 +242,7 @@ def add_spans(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     kept = [f for f in docs.schema if f.name != "spans"]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("strict", pa.bool_())]))
 
+    @releases_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [find_spans(t) if t else [] for t in batch.column("text").to_pylist()]
@@ -274,6 +276,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """Documents with personal data replaced in their texts; all columns stay as they are otherwise."""
     found, columns = add_spans(docs, fit_span_classifier(docs)), docs.columns
 
+    @releases_memory
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [redacted_text(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]

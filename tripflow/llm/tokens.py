@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripflow.llm.storage import release_memory, text_chunks
+from tripflow.llm.storage import releases_memory, text_chunks
 from tripflow.llm.words import SPACE, byte_keys, byte_widths, character_kinds
 
 NO_RANK = np.int32(2**31 - 1)
@@ -270,7 +270,6 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str, column:
         for start, end in text_chunks(texts):
             ids, offsets = coder.encode(texts[start:end])
             yield batch.slice(start, end - start), coder, ids, offsets
-    release_memory()
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -282,6 +281,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @releases_memory
     def encode(batches):
         for rows, coder, ids, offsets in encoded_batches(batches, shared.value):
             yield pa.RecordBatch.from_arrays([
@@ -304,6 +304,7 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @releases_memory
     def digest(batches):
         for rows, coder, ids, offsets in encoded_batches(batches, shared.value):
             names, listed, bounds = coder.decimals, ids.tolist(), offsets.tolist()

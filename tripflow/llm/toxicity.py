@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import keeps_columns, release_memory, text_chunks
+from tripflow.llm.storage import keeps_columns, releases_memory, text_chunks
 from tripflow.llm.words import Words, words_of
 
 BUCKETS = 2**18
@@ -195,13 +195,13 @@ def score_texts(docs: DataFrame, texts: list[str], toxic: list[int]) -> DataFram
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(texts, toxic))
 
+    @releases_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*model.value)
         for batch in batches:
             held = [t or "" for t in batch.column("text").to_pylist()]
             found = [scorer(held[a:b]) for a, b in text_chunks(held)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *found]))], names=[*batch.schema.names, "toxicity"])
-        release_memory()
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(score, f"{schema}, toxicity double")
