@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from tripflow.llm import components, url_reputation, vector_links, vector_search, web_archive
+from tripflow.llm import components, storage, url_reputation, vector_links, vector_search, web_archive
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -23,6 +23,26 @@ def test_components_agree_with_a_plain_search(spark):
     assert {r.node: r.component for r in got.collect()} == group
 
 
+def test_changed_copies_are_compared_with_their_original_first(spark):
+    # Copies 0 to 39 each miss one of ten buckets, and only their original, 50, is close enough to them.
+    rows = [(bucket, node) for bucket in range(10) for node in [*range(40), 50] if node % 10 != bucket or node == 50]
+    nodes = spark.createDataFrame([(n, 0) for _, n in rows[:1]], "node long, sketch long")
+    turns = []
+
+    def confirm(pairs):
+        turns.append({(r.a, r.b) for r in pairs.collect()})
+        return pairs.where("b = 50")
+
+    got = components.group_by_buckets(spark.createDataFrame(rows, "bucket long, node long"), confirm, nodes, "true")
+    assert {(r.node, r.component) for r in got.collect()} == {(n, 0) for n in [*range(40), 50]}
+    assert turns == [{(n, 50) for n in range(40)}]
+
+
+def test_small_tables_take_few_files(spark):
+    table = storage.written(spark.range(0, 100, 1, 50), "numbers", 100)
+    assert table.count() == 100 and len(table.inputFiles()) <= storage.FEWEST_FILES
+
+
 def test_runs_merge_in_order():
     draw = random.Random(3)
     for k in range(8):
