incremental_staging_upsert: load each batch into staging without caching it

Symptom: Every batch of trip files was copied into Spark's cache, scanned there for empty columns, then scanned again to write staging, and later merges asked again whether it had rows.
Evidence: Over 1.39 million trip rows, caching and counting took 36 of 153 CPU seconds in the event log, and each read of staging also ran six tasks without rows.
Fix: The first 1,000 rows show which columns have values; only if some show none is the batch counted in full. Staging is read with its declared schema, and the list of waiting batches is read once per merge.
Effect: at 1 GB of input CPU 1224 -> 1000 s, shuffle 6.12 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 6.91 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5510 -> 3776 s, shuffle 36.23 -> 36.23 GB, spill 12.69 -> 12.70 GB, read 76.60 -> 43.72 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1208 -> 890 s, shuffle 6.12 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 6.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -114,12 +114,12 @@ def read_waiting(spark: SparkSession, path: str, schema: T.StructType, names: li
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def merge_is_due(spark: SparkSession, path: str, batch_dir: str | None = None) -> bool:
+def merge_is_due(spark: SparkSession, path: str, waiting: list[str], batch_dir: str | None = None) -> bool:
     """Whether a batch is merged into the buckets now: the table is small, or enough batches wait.
 
-    ``batch_dir`` is the folder that holds the batch, if any; its size counts too.
+    ``waiting`` names the batches that wait (see ``waiting_batches``).  ``batch_dir`` is the folder that holds the batch, if any; its size counts too.
     """
-    if len(waiting_batches(spark, path)) >= MOST_WAITING:
+    if len(waiting) >= MOST_WAITING:
         return True
     size = 0
     for name in (f"{path}/data", f"{path}/waiting", batch_dir):
