@@ -143,6 +143,29 @@ def test_column_types_come_from_all_values(spark, scratch):
     assert sorted(map(tuple, discover_schema(spark, f"{scratch}/types").collect())) == want
 
 
+def test_column_types_of_odd_rows(spark):
+    def types(values, schema):
+        return [tuple(r) for r in text_column_types(spark.createDataFrame(values, schema)).collect()]
+
+    assert types([], "a string, b string") == types([(None, ""), ("", None)], "a string, b string") == [(1, "a", "string"), (2, "b", "string")]
+    # Limits of 32 and 64 bits, twice each, and a number that is followed by a time.
+    limits = [("-2147483648", "-2147483649", "9223372036854775807", "9223372036854775808", "1.5")] * 2
+    later = [("2147483647", None, "-9223372036854775808", "", "2024-03-01T10:00:00")]
+    assert types(limits + later, "a string, b string, c string, d string, e string") == [
+        (1, "a", "int"), (2, "b", "bigint"), (3, "c", "bigint"), (4, "d", "double"), (5, "e", "string")]
+    # Headers that repeat keep their order.
+    twice = text_column_types(spark.createDataFrame([("1", "x")], "a string, b string").toDF("a", "a")).collect()
+    assert [tuple(r) for r in twice] == [(1, "a", "int"), (2, "a", "string")]
+
+
+def test_more_columns_need_no_more_type_tests(spark):
+    def tests(columns):
+        rows = spark.createDataFrame([("1",) * columns], ", ".join(f"c{i} string" for i in range(columns)))
+        return text_column_types(rows)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    assert 0 < tests(1) == tests(5)
+
+
 def test_column_types_of_the_trip_export(spark, scratch):
     """Python's own parsers agree with the types found in the trip export."""
     table = pq.read_table(data_dir("sf0.001") + "/trip_records.parquet")

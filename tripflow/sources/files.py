discover_csv_schema: try each value only until a type fits

Symptom: Finding the types of CSV columns took far longer than reading the files, because each value was tested against every type even after one fitted.
Evidence: The stage that reads the CSV and tests its values took 49 task seconds for 1.39 million rows of 21 columns; it ran 84 patterns a row, and casts of 64-bit numbers to 32 bits failed slowly one by one.
Fix: Values of all columns go through one expression that stops at the first type that fits, and the first and last such type of a column decide. Numbers are compared with the 32-bit limits instead of cast.
Effect: at 1 GB of input CPU 690 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 67 MB; at 6 GB of input CPU 4420 -> 1878 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.89 -> 27.89 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 34 -> 67 MB; with hot keys, at 1 GB of input CPU 1045 -> 359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 34 -> 67 MB.

@@ -47,32 +47,43 @@ TEXT_FORMS = {
 }
 
 
+def first_fitting_type(text: Column) -> Column:
+    """Position in ``TEXT_FORMS`` of the first type that fits a text, their number if none does, null for an empty text."""
+    def fits(name: str) -> Column:
+        # A cast that fails is slow, so 64-bit numbers are not cast to 32 bits but compared.
+        value = text.try_cast("bigint").between(-2**31, 2**31 - 1) if name == "int" else text.try_cast(name).isNotNull()
+        return text.rlike(TEXT_FORMS[name]) & value
+
+    return F.when(text != "", F.coalesce(*[F.when(fits(name), i) for i, name in enumerate(TEXT_FORMS)], F.lit(len(TEXT_FORMS))))
+
+
 def text_column_types(rows: DataFrame) -> DataFrame:
     """(position, column_name, data_type) of text columns, from their values alone.
 
     A type fits a column if it fits every non-empty value: int (32 bits), bigint,
     double (any number, NaN and infinities included) or timestamp (ISO date and
     time), tried in this order.  Else, or without any value, the column is a
-    string.  One aggregation over the whole input; its state is one count per
-    column and type, so tasks need no order and one odd value anywhere counts.
+    string.  Each value is only tried until a type fits: wider numbers fit it
+    too, other types don't.  So the first and the last of these types decide, and
+    tasks need no order and one odd value anywhere counts.
     """
+    schema = "position int, column_name string, data_type string"
     if not rows.columns:
-        return rows.sparkSession.createDataFrame([], "position int, column_name string, data_type string")
+        return rows.sparkSession.createDataFrame([], schema)
     names = rows.columns
     # Positions as names: headers may repeat or hold any character.
     rows = rows.toDF(*[f"c{i}" for i in range(len(names))])
-
-    def counts(c: str) -> Column:
-        filled = F.col(c) != ""
-        fits = {t: F.coalesce(F.col(c).rlike(form) & F.col(c).try_cast(t).isNotNull(), F.lit(False)) for t, form in TEXT_FORMS.items()}
-        return F.struct(F.count_if(filled).alias("filled"), *[F.count_if(filled & ~fit).alias(t) for t, fit in fits.items()]).alias(c)
-
-    def chosen(c: Column) -> Column:
-        return F.coalesce(F.when(c["filled"] == 0, "string"), *[F.when(c[t] == 0, t) for t in TEXT_FORMS], F.lit("string"))
-
-    return rows.agg(*[counts(c) for c in rows.columns]).select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), chosen(F.col(f"c{i}")).alias("data_type"))
-        for i, name in enumerate(names)])))
+    # A row without values gives every column a group, also when there are no rows.
+    rows = rows.union(rows.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None).cast("string") for _ in names]))
+    types = (rows.select(F.posexplode(F.array(*rows.columns)).alias("i", "text"))
+             .select("i", first_fitting_type(F.col("text")).alias("type"))
+             .groupBy("i").agg(F.min("type").alias("first"), F.max("type").alias("last")))
+    time = list(TEXT_FORMS).index("timestamp")
+    mixed = (F.col("last") == time) & (F.col("first") < time)
+    data_type = F.when(~mixed, F.get(F.array(*map(F.lit, TEXT_FORMS)), F.col("last")))
+    return types.coalesce(1).orderBy("i").select(
+        (F.col("i") + 1).alias("position"), F.get(F.array(*map(F.lit, names)), F.col("i")).alias("column_name"),
+        F.coalesce(data_type, F.lit("string")).alias("data_type"))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
